@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import (
     HISTORY_DAYS, SALES_EPOCH, SERIES_KEYS, bounded_broadcast, day_number, event_flag,
     snap_flag)
-from tillcast.operators.staging import explode_cells, sales_cells
+from tillcast.operators.staging import (
+    STAGE_CALENDAR_SQL, STAGE_SELL_PRICES_SQL, STAGE_WEATHER_SQL, UNPIVOT_SALES_SQL,
+    explode_cells, sales_cells)
 
 FACT_COLUMNS = [
     "sale_id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "day_id", "sales",
@@ -159,3 +161,45 @@ def training_frame(features: DataFrame) -> DataFrame:
     repeated; the forecasting steps decide what to do with them.
     """
     return features.where(F.col("sales").isNotNull()).select(*TRAINING_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the fact
+# and feature functions above.  Each constant computes what its name says.
+
+DAILY_SALES_FACT_SQL = f"""
+WITH s AS ({UNPIVOT_SALES_SQL}), c AS ({STAGE_CALENDAR_SQL}),
+     p AS ({STAGE_SELL_PRICES_SQL}), w AS ({STAGE_WEATHER_SQL})
+SELECT s.id AS sale_id, s.item_id, s.dept_id, s.cat_id, s.store_id, s.state_id,
+       s.day AS day_id, s.sales, c.calendar_date, c.wm_yr_wk, c.weekday, c.wday, c.month,
+       c.year, c.event_name_1, c.event_type_1, c.event_name_2, c.event_type_2,
+       c.snap_ca, c.snap_tx, c.snap_wi, p.sell_price, w.temperature_max, w.precipitation_sum
+FROM s
+LEFT JOIN c ON s.day = 'd_' || CAST(date_diff('day', DATE '2011-01-29', c.calendar_date) + 1
+                                    AS VARCHAR)
+LEFT JOIN p ON p.store_id = s.store_id AND p.item_id = s.item_id AND p.wm_yr_wk = c.wm_yr_wk
+LEFT JOIN w ON w.state_id = s.state_id AND w.weather_date = c.calendar_date
+"""
+
+DEMAND_FEATURES_SQL = f"""
+WITH f AS ({DAILY_SALES_FACT_SQL})
+SELECT sale_id, item_id, dept_id, cat_id, store_id, state_id, calendar_date, day_id, sales,
+       sell_price, temperature_max, precipitation_sum, event_name_1, event_type_1,
+       snap_ca, snap_tx, snap_wi, month, year, wday,
+       lag(sales, 7) OVER w AS sales_lag_7,
+       lag(sales, 14) OVER w AS sales_lag_14,
+       lag(sales, 28) OVER w AS sales_lag_28,
+       avg(sales) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7d,
+       avg(sales) OVER (w ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS rolling_avg_28d,
+       stddev_samp(sales) OVER (w ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
+           AS rolling_std_28d,
+       CAST(CASE WHEN event_name_1 IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) AS has_event,
+       CAST(CASE state_id WHEN 'CA' THEN snap_ca WHEN 'TX' THEN snap_tx
+                          WHEN 'WI' THEN snap_wi ELSE 0 END AS BIGINT) AS snap_applicable
+FROM f
+WINDOW w AS (PARTITION BY item_id, store_id ORDER BY calendar_date NULLS FIRST)
+"""
+
+TRAINING_FRAME_SQL = f"""
+SELECT calendar_date, item_id, store_id, sales FROM ({DEMAND_FEATURES_SQL})
+WHERE sales IS NOT NULL
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tillcast.functions.columns import SERIES_KEYS
 from tillcast.operators.forecast import arima
 from tillcast.operators.forecast.prepare import (
-    adjust_steps, clean_spikes, decompose_series, detect_seasonality, infer_frequency,
+    REGULARIZE_SERIES_SQL, adjust_steps, clean_spikes, decompose_series, detect_seasonality, infer_frequency,
     regularize_series)
 
 KEYS = list(SERIES_KEYS)
@@ -290,3 +290,18 @@ def select_arima_order(models: DataFrame) -> DataFrame:
     """The order chosen per series: p, d, q, whether a drift term is used, AIC."""
     drift = (F.col("d") == 1) & (F.col("constant") != 0)
     return models.select(*KEYS, "p", "d", "q", drift.alias("drift"), "aic", "sigma2", "status")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# baseline forecast above.
+
+SEASONAL_NAIVE_FORECAST_SQL = f"""
+WITH r AS ({REGULARIZE_SERIES_SQL}),
+l AS (SELECT item_id, store_id, MAX(calendar_date) AS last_date FROM r GROUP BY 1, 2),
+h AS (SELECT l.*, CAST(t.h AS BIGINT) AS horizon FROM l, range(1, 29) t(h))
+SELECT h.item_id, h.store_id, h.horizon,
+       CAST(h.last_date + CAST(h.horizon AS INTEGER) AS DATE) AS forecast_date,
+       r.value AS forecast_value
+FROM h LEFT JOIN r ON r.item_id = h.item_id AND r.store_id = h.store_id
+  AND r.calendar_date = CAST(h.last_date - 6 + CAST((h.horizon - 1) % 7 AS INTEGER) AS DATE)
+"""

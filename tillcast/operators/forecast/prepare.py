@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import SERIES_KEYS
+from tillcast.operators.facts import TRAINING_FRAME_SQL
 
 KEYS = list(SERIES_KEYS)
 
@@ -323,3 +324,85 @@ def decompose_series(stepped: DataFrame, seasonality: DataFrame) -> DataFrame:
         (F.col("adjusted") - F.col("trend") - F.col("seasonal_7") - F.col("seasonal_365"))
         .alias("residual"),
         "adjusted")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the steps
+# above.  Each constant computes what its name says.
+
+INFER_FREQUENCY_SQL = f"""
+WITH d AS (SELECT DISTINCT item_id, store_id, calendar_date FROM ({TRAINING_FRAME_SQL})
+           WHERE calendar_date IS NOT NULL),
+g AS (SELECT *, date_diff('day', lag(calendar_date) OVER (PARTITION BY item_id, store_id
+                                                          ORDER BY calendar_date),
+                          calendar_date) AS gap FROM d),
+c AS (SELECT item_id, store_id, count(*) AS n_dates,
+             count(*) FILTER (WHERE gap = 1) AS n1, count(*) FILTER (WHERE gap = 7) AS n7,
+             count(*) FILTER (WHERE gap BETWEEN 28 AND 31) AS n30,
+             count(*) FILTER (WHERE gap BETWEEN 89 AND 92) AS n90,
+             count(*) FILTER (WHERE gap BETWEEN 365 AND 366) AS n365
+      FROM g GROUP BY item_id, store_id)
+SELECT item_id, store_id,
+       CASE WHEN n1 >= n7 AND n1 >= n30 AND n1 >= n90 AND n1 >= n365 THEN 'daily'
+            WHEN n7 >= n30 AND n7 >= n90 AND n7 >= n365 THEN 'weekly'
+            WHEN n30 >= n90 AND n30 >= n365 THEN 'monthly'
+            WHEN n90 >= n365 THEN 'quarterly' ELSE 'yearly' END AS frequency,
+       n_dates
+FROM c
+"""
+
+REGULARIZE_SERIES_SQL = f"""
+WITH o AS (SELECT item_id, store_id, calendar_date, AVG(sales) AS value
+           FROM ({TRAINING_FRAME_SQL}) WHERE calendar_date IS NOT NULL GROUP BY 1, 2, 3),
+n AS (SELECT *, lead(calendar_date) OVER w AS d1, lead(value) OVER w AS v1 FROM o
+      WINDOW w AS (PARTITION BY item_id, store_id ORDER BY calendar_date)),
+g AS (SELECT item_id, store_id, calendar_date AS d0, value AS v0, d1, v1,
+             CAST(unnest(generate_series(calendar_date, COALESCE(d1 - 1, calendar_date),
+                                         INTERVAL 1 DAY)) AS DATE) AS calendar_date
+      FROM n)
+SELECT item_id, store_id, calendar_date,
+       CASE WHEN calendar_date = d0 THEN v0
+            ELSE v0 + (v1 - v0) * (date_diff('day', d0, calendar_date)
+                                   / date_diff('day', d0, d1)) END AS value,
+       calendar_date <> d0 AS imputed
+FROM g
+"""
+
+CLEAN_SPIKES_SQL = f"""
+WITH r AS ({REGULARIZE_SERIES_SQL}),
+m AS (SELECT *, median(value) OVER (PARTITION BY item_id, store_id ORDER BY calendar_date
+                                    ROWS BETWEEN 14 PRECEDING AND 14 FOLLOWING) AS med
+      FROM r),
+a AS (SELECT *, median(abs(value - med)) OVER (PARTITION BY item_id, store_id) AS mad FROM m),
+s AS (SELECT *, COALESCE(mad > 0 AND abs(value - med) > 7.413 * mad, false) AS spike FROM a)
+SELECT item_id, store_id, calendar_date, value,
+       CASE WHEN spike THEN med ELSE value END AS cleaned, spike
+FROM s
+"""
+
+ADJUST_STEPS_SQL = f"""
+WITH c AS ({CLEAN_SPIKES_SQL}),
+s AS (SELECT *, row_number() OVER w AS rn,
+             count(*) OVER (PARTITION BY item_id, store_id) AS cnt,
+             avg(cleaned) OVER (w ROWS BETWEEN CURRENT ROW AND 27 FOLLOWING) AS ma,
+             avg(cleaned) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS mb,
+             var_samp(cleaned) OVER (w ROWS BETWEEN CURRENT ROW AND 27 FOLLOWING) AS va,
+             var_samp(cleaned) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS vb
+      FROM c WINDOW w AS (PARTITION BY item_id, store_id ORDER BY calendar_date)),
+k AS (SELECT *, ma - mb AS delta, sqrt((va + vb) / 28) AS se FROM s),
+cand AS (SELECT *, COALESCE(rn > 28 AND cnt - rn >= 27 AND se > 0 AND abs(delta) > 6 * se,
+                            false) AS is_c FROM k),
+m AS (SELECT *,
+        max(CASE WHEN is_c THEN abs(delta) END) OVER (w ROWS BETWEEN 28 PRECEDING
+                                                        AND 28 FOLLOWING) AS near_max,
+        max(CASE WHEN is_c THEN abs(delta) END) OVER (w ROWS BETWEEN 28 PRECEDING
+                                                        AND 1 PRECEDING) AS before_max
+      FROM cand WINDOW w AS (PARTITION BY item_id, store_id ORDER BY calendar_date)),
+st AS (SELECT *, is_c AND abs(delta) >= near_max
+                 AND (before_max IS NULL OR before_max < abs(delta)) AS step FROM m)
+SELECT item_id, store_id, calendar_date, cleaned,
+       cleaned + COALESCE(SUM(CASE WHEN step THEN delta END) OVER (
+           PARTITION BY item_id, store_id ORDER BY calendar_date
+           ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS adjusted,
+       step, CASE WHEN step THEN delta END AS step_delta
+FROM st
+"""

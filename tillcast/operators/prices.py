@@ -49,3 +49,32 @@ def price_index_by_dept(prices: DataFrame, sales_wide: DataFrame) -> DataFrame:
     return joined.groupBy("dept_id", "wm_yr_wk").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.avg("price").alias("avg_price"),
         F.avg(F.try_divide(F.col("price"), F.col("base"))).alias("price_index"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the price
+# reports above.  Each constant computes what its name says.
+
+_WEEK_PRICES = """
+wp AS (SELECT store_id, item_id, CAST(wm_yr_wk AS BIGINT) AS wm_yr_wk,
+              MIN(sell_price) AS price
+       FROM sell_prices WHERE sell_price IS NOT NULL GROUP BY 1, 2, 3)"""
+
+PRICE_CHANGE_LOG_SQL = f"""
+WITH {_WEEK_PRICES},
+l AS (SELECT *, lag(price) OVER (PARTITION BY store_id, item_id ORDER BY wm_yr_wk)
+                AS old_price FROM wp)
+SELECT store_id, item_id, wm_yr_wk, old_price, price AS new_price,
+       CASE WHEN old_price <> 0 THEN price / old_price - 1 END AS pct_change
+FROM l WHERE old_price IS NOT NULL AND price <> old_price
+"""
+
+PRICE_INDEX_BY_DEPT_SQL = f"""
+WITH {_WEEK_PRICES},
+d AS (SELECT item_id, MIN(dept_id) AS dept_id FROM sales_wide WHERE dept_id IS NOT NULL
+      GROUP BY item_id),
+b AS (SELECT *, first_value(price) OVER (PARTITION BY store_id, item_id ORDER BY wm_yr_wk)
+                AS base FROM wp)
+SELECT d.dept_id, b.wm_yr_wk, count(*) AS n_pairs, AVG(b.price) AS avg_price,
+       AVG(CASE WHEN b.base <> 0 THEN b.price / b.base END) AS price_index
+FROM b JOIN d ON b.item_id = d.item_id GROUP BY d.dept_id, b.wm_yr_wk
+"""

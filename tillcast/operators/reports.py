@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import SNAP_STATES, date_of_day
+from tillcast.operators.facts import DAILY_SALES_FACT_SQL, DEMAND_FEATURES_SQL
+from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL
 
 
 def _revenue(sales="sales", price="sell_price"):
@@ -284,3 +286,191 @@ def calendar_events_long(calendar: DataFrame) -> DataFrame:
         "calendar_date", F.lit(2).cast("long").alias("slot"),
         F.col("event_name_2").alias("event_name"), F.col("event_type_2").alias("event_type"))
     return first.unionByName(second)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# reports above.  Each constant computes what its name says.
+
+_FACT = f"fact AS ({DAILY_SALES_FACT_SQL})"
+
+SALES_KPIS_SQL = f"""
+WITH {_FACT}, r AS (SELECT * FROM fact WHERE calendar_date IS NOT NULL)
+SELECT CAST(COALESCE(SUM(sales), 0) AS DOUBLE) AS total_units,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT item_id, store_id FROM r WHERE sales > 0))
+            AS BIGINT) AS active_series
+FROM r
+"""
+
+SALES_TREND_SQL = f"""
+WITH {_FACT},
+m AS (SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS period_start,
+             SUM(sales) AS units
+      FROM fact WHERE calendar_date IS NOT NULL GROUP BY 1)
+SELECT period_start, units, units - lag(units) OVER (ORDER BY period_start) AS change FROM m
+"""
+
+DAILY_SALES_BY_STATE_SQL = f"""
+WITH {_FACT}
+SELECT state_id, calendar_date, SUM(sales) AS units FROM fact GROUP BY state_id, calendar_date
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH {_FACT},
+lv AS (
+  SELECT 'item' AS level, item_id AS key, sales, sell_price FROM fact
+  UNION ALL SELECT 'dept', dept_id, sales, sell_price FROM fact
+  UNION ALL SELECT 'store', store_id, sales, sell_price FROM fact)
+SELECT level, key, SUM(sales) AS units, SUM(sales) / count(*) AS mean_daily,
+       COALESCE(SUM(CASE WHEN sell_price IS NOT NULL THEN sales * sell_price END), 0.0)
+           AS revenue
+FROM lv GROUP BY level, key
+"""
+
+WEATHER_CORRELATION_SQL = f"""
+WITH {_FACT},
+d AS (SELECT state_id, calendar_date, SUM(sales) AS units, AVG(temperature_max) AS temp,
+             AVG(precipitation_sum) AS precip
+      FROM fact WHERE state_id IS NOT NULL AND calendar_date IS NOT NULL
+      GROUP BY state_id, calendar_date),
+s AS (SELECT state_id,
+        count(temp) AS n_temp, regr_sxy(units, temp) AS sxy_t, regr_sxx(units, temp) AS sxx_t,
+        regr_syy(units, temp) AS syy_t,
+        count(precip) AS n_precip, regr_sxy(units, precip) AS sxy_p,
+        regr_sxx(units, precip) AS sxx_p, regr_syy(units, precip) AS syy_p
+      FROM d GROUP BY state_id)
+SELECT state_id, n_temp,
+       CASE WHEN n_temp >= 2 AND sxx_t > 0 AND syy_t > 0 THEN sxy_t / sqrt(sxx_t * syy_t) END
+           AS r_temp,
+       n_precip,
+       CASE WHEN n_precip >= 2 AND sxx_p > 0 AND syy_p > 0 THEN sxy_p / sqrt(sxx_p * syy_p) END
+           AS r_precip
+FROM s
+"""
+
+FEATURE_TRENDS_SQL = f"""
+WITH feat AS ({DEMAND_FEATURES_SQL})
+SELECT calendar_date, SUM(sales) AS sum_sales, SUM(sales_lag_7) AS sum_sales_lag_7,
+       SUM(sales_lag_14) AS sum_sales_lag_14, SUM(sales_lag_28) AS sum_sales_lag_28,
+       SUM(rolling_avg_7d) AS sum_rolling_avg_7d, SUM(rolling_avg_28d) AS sum_rolling_avg_28d
+FROM feat GROUP BY calendar_date
+"""
+
+HIERARCHY_DAILY_TOTALS_SQL = f"""
+WITH u AS (
+  SELECT state_id, store_id, cat_id, dept_id, item_id, sales,
+         CAST(DATE '2011-01-29' + CAST(CAST(substr(day, 3) AS INTEGER) - 1 AS INTEGER)
+              AS DATE) AS calendar_date
+  FROM ({UNPIVOT_SALES_SQL})),
+k AS (
+  SELECT 'total' AS level, 'all' AS key, calendar_date, sales FROM u
+  UNION ALL SELECT 'state', COALESCE(state_id, ''), calendar_date, sales FROM u
+  UNION ALL SELECT 'store', COALESCE(store_id, ''), calendar_date, sales FROM u
+  UNION ALL SELECT 'cat', COALESCE(cat_id, ''), calendar_date, sales FROM u
+  UNION ALL SELECT 'dept', COALESCE(dept_id, ''), calendar_date, sales FROM u
+  UNION ALL SELECT 'state_cat', COALESCE(state_id, '') || '|' || COALESCE(cat_id, ''),
+                   calendar_date, sales FROM u
+  UNION ALL SELECT 'state_dept', COALESCE(state_id, '') || '|' || COALESCE(dept_id, ''),
+                   calendar_date, sales FROM u
+  UNION ALL SELECT 'store_cat', COALESCE(store_id, '') || '|' || COALESCE(cat_id, ''),
+                   calendar_date, sales FROM u
+  UNION ALL SELECT 'store_dept', COALESCE(store_id, '') || '|' || COALESCE(dept_id, ''),
+                   calendar_date, sales FROM u
+  UNION ALL SELECT 'item', COALESCE(item_id, ''), calendar_date, sales FROM u
+  UNION ALL SELECT 'item_state', COALESCE(item_id, '') || '|' || COALESCE(state_id, ''),
+                   calendar_date, sales FROM u
+  UNION ALL SELECT 'item_store', COALESCE(item_id, '') || '|' || COALESCE(store_id, ''),
+                   calendar_date, sales FROM u)
+SELECT level, key, calendar_date, SUM(sales) AS units FROM k GROUP BY level, key, calendar_date
+"""
+
+WEEKLY_STORE_REVENUE_SQL = f"""
+WITH {_FACT}
+SELECT store_id, wm_yr_wk, SUM(sales) AS units,
+       COALESCE(SUM(CASE WHEN sell_price IS NOT NULL THEN sales * sell_price END), 0.0)
+           AS revenue,
+       COALESCE(SUM(CASE WHEN sell_price IS NULL THEN sales END), 0.0) AS unpriced_units
+FROM fact WHERE wm_yr_wk IS NOT NULL GROUP BY store_id, wm_yr_wk
+"""
+
+WEEKLY_SERIES_SALES_SQL = f"""
+WITH {_FACT}
+SELECT item_id, store_id, wm_yr_wk, count(*) AS n_rows, SUM(sales) AS units,
+       MIN(sell_price) AS min_price, MAX(sell_price) AS max_price,
+       COALESCE(SUM(CASE WHEN sell_price IS NOT NULL THEN sales * sell_price END), 0.0)
+           AS revenue
+FROM fact WHERE wm_yr_wk IS NOT NULL GROUP BY item_id, store_id, wm_yr_wk
+"""
+
+STORE_YOY_GROWTH_SQL = f"""
+WITH wk AS ({WEEKLY_STORE_REVENUE_SQL})
+SELECT a.store_id, a.wm_yr_wk, a.units, b.units AS prev_units,
+       CASE WHEN b.units <> 0 THEN a.units / b.units - 1 END AS growth
+FROM wk a LEFT JOIN wk b ON a.store_id = b.store_id AND b.wm_yr_wk = a.wm_yr_wk - 100
+"""
+
+STATE_ROLLING_UNITS_SQL = f"""
+WITH d AS ({DAILY_SALES_BY_STATE_SQL})
+SELECT a.state_id, a.calendar_date, a.units, SUM(b.units) AS rolling_28d,
+       count(*) AS n_days
+FROM d a JOIN d b ON a.state_id = b.state_id
+  AND b.calendar_date BETWEEN a.calendar_date - INTERVAL 27 DAY AND a.calendar_date
+WHERE a.state_id IS NOT NULL AND a.calendar_date IS NOT NULL
+GROUP BY a.state_id, a.calendar_date, a.units
+"""
+
+TOP_ITEMS_BY_REVENUE_SQL = f"""
+WITH {_FACT},
+r AS (SELECT store_id, item_id, SUM(sales * sell_price) AS revenue
+      FROM fact WHERE sell_price IS NOT NULL GROUP BY store_id, item_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY store_id
+                                   ORDER BY revenue DESC, item_id COLLATE C ASC) AS rank
+      FROM r)
+SELECT store_id, CAST(rank AS BIGINT) AS rank, item_id, revenue FROM k WHERE rank <= 10
+"""
+
+PRICE_COVERAGE_SQL = f"""
+WITH {_FACT}
+SELECT store_id, count(*) AS n_sale_rows, count(*) FILTER (WHERE sell_price IS NULL)
+           AS n_unpriced,
+       count(*) FILTER (WHERE sell_price IS NULL) / count(*) AS unpriced_share
+FROM fact WHERE sales > 0 GROUP BY store_id
+"""
+
+WEEKDAY_MONTH_PROFILE_SQL = f"""
+WITH {_FACT}
+SELECT state_id, month, wday, count(*) AS n_rows, AVG(sales) AS mean_units
+FROM fact WHERE calendar_date IS NOT NULL GROUP BY state_id, month, wday
+"""
+
+EVENT_UPLIFT_SQL = f"""
+WITH {_FACT}, d AS (SELECT * FROM fact WHERE calendar_date IS NOT NULL),
+e AS (SELECT event_name_1 AS event_name, cat_id, MIN(event_type_1) AS event_type,
+             count(*) AS n_rows, AVG(sales) AS avg_event
+      FROM d WHERE event_name_1 IS NOT NULL GROUP BY event_name_1, cat_id),
+b AS (SELECT cat_id, AVG(sales) AS avg_base FROM d
+      WHERE event_name_1 IS NULL AND event_name_2 IS NULL GROUP BY cat_id)
+SELECT e.event_name, e.event_type, e.cat_id, e.n_rows, e.avg_event, b.avg_base,
+       CASE WHEN b.avg_base <> 0 THEN e.avg_event / b.avg_base - 1 END AS uplift
+FROM e LEFT JOIN b ON e.cat_id IS NOT DISTINCT FROM b.cat_id
+"""
+
+SNAP_UPLIFT_SQL = f"""
+WITH feat AS ({DEMAND_FEATURES_SQL}),
+a AS (SELECT state_id, cat_id,
+        count(*) FILTER (WHERE snap_applicable = 1) AS n_snap,
+        AVG(sales) FILTER (WHERE snap_applicable = 1) AS avg_snap,
+        count(*) FILTER (WHERE snap_applicable = 0) AS n_other,
+        AVG(sales) FILTER (WHERE snap_applicable = 0) AS avg_other
+      FROM feat WHERE state_id IN ('CA', 'TX', 'WI') AND snap_applicable IS NOT NULL
+      GROUP BY state_id, cat_id)
+SELECT *, CASE WHEN avg_other <> 0 THEN avg_snap / avg_other - 1 END AS uplift FROM a
+"""
+
+CALENDAR_EVENTS_LONG_SQL = f"""
+WITH c AS ({STAGE_CALENDAR_SQL})
+SELECT calendar_date, CAST(1 AS BIGINT) AS slot, event_name_1 AS event_name,
+       event_type_1 AS event_type FROM c WHERE event_name_1 IS NOT NULL
+UNION ALL
+SELECT calendar_date, CAST(2 AS BIGINT), event_name_2, event_type_2 FROM c
+WHERE event_name_2 IS NOT NULL
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import HISTORY_DAYS, SALES_EPOCH, date_of_day, history_end
-from tillcast.operators.staging import sales_cells
+from tillcast.operators.staging import UNPIVOT_SALES_SQL, sales_cells
 
 
 def _positions(n: int) -> Column:
@@ -38,6 +38,19 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _with_sale_bounds(cells: DataFrame) -> DataFrame:
+    """Add ``first`` and ``last``: positions of the first and last positive cell.
+
+    Derived arrays are materialized as columns before lambdas use them:
+    Spark would otherwise re-evaluate the whole derived array for every
+    element a lambda visits.
+    """
+    positive = cells.withColumn(
+        "_positive", F.transform("cells", lambda x: F.coalesce(x > 0, F.lit(False))))
+    return positive.withColumn("first", _first_true(F.col("_positive"))).withColumn(
+        "last", _last_true(F.col("_positive"))).drop("_positive")
+
+
 def _one_per_id(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Collapse identical copies of an id to one row."""
     return rows.groupBy("id").agg(*[F.first(c).alias(c) for c in columns])
@@ -50,18 +63,19 @@ def series_profile(sales_wide: DataFrame, n_days: int = HISTORY_DAYS,
     Only ids with at least one value appear.  ``mean_after_launch`` averages
     the valued days from the first positive sale on.
     """
-    cells = sales_cells(sales_wide, n_days)
     c = F.col("cells")
-    valued = F.filter(c, lambda x: x.isNotNull())
-    positive = F.transform(c, lambda x: F.coalesce(x > 0, F.lit(False)))
-    first, last = _first_true(positive), _last_true(positive)
-    after = F.filter(F.slice(c, F.coalesce(first, F.lit(1)), F.lit(n_days)),
-                     lambda x: x.isNotNull())
+    cells = _with_sale_bounds(sales_cells(sales_wide, n_days))
+    first, last = F.col("first"), F.col("last")
+    cells = cells.select(
+        "id", "first", "last", F.filter(c, lambda x: x.isNotNull()).alias("valued"),
+        F.size(F.filter(c, lambda x: x == 0)).cast("long").alias("n_zero"),
+        F.filter(F.slice(c, F.coalesce(first, F.lit(1)), F.lit(n_days)),
+                 lambda x: x.isNotNull()).alias("after"))
+    after = F.col("after")
     rows = cells.select(
         "id",
-        F.size(valued).cast("long").alias("n_days"),
-        F.size(F.filter(c, lambda x: x == 0)).cast("long").alias("n_zero"),
-        _sum(valued).alias("total_units"),
+        F.size("valued").cast("long").alias("n_days"), "n_zero",
+        _sum(F.col("valued")).alias("total_units"),
         date_of_day(first, epoch).alias("first_sale_date"),
         date_of_day(last, epoch).alias("last_sale_date"),
         F.when(first.isNotNull(), _sum(after) / F.size(after)).alias("mean_after_launch"),
@@ -80,19 +94,21 @@ def demand_classification(sales_wide: DataFrame, n_days: int = HISTORY_DAYS,
     (population) of the positive sales.  The cut-offs are the usual 1.32 and
     0.49.  An id without a positive sale is ``no_demand``.
     """
-    cells = sales_cells(sales_wide, n_days)
     c = F.col("cells")
-    positive = F.transform(c, lambda x: F.coalesce(x > 0, F.lit(False)))
-    first = _first_true(positive)
-    after = F.filter(F.slice(c, F.coalesce(first, F.lit(1)), F.lit(n_days)),
-                     lambda x: x.isNotNull())
-    pos = F.filter(c, lambda x: x > 0)
-    n_pos = F.size(pos)
-    mean = _sum(pos) / n_pos
-    var = F.aggregate(pos, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n_pos
-    rows = cells.where(F.size(F.filter(c, lambda x: x.isNotNull())) > 0).select(
+    cells = _with_sale_bounds(sales_cells(sales_wide, n_days))
+    first = F.col("first")
+    stage = cells.where(F.size(F.filter(c, lambda x: x.isNotNull())) > 0).select(
+        "id", "first",
+        F.size(F.filter(F.slice(c, F.coalesce(first, F.lit(1)), F.lit(n_days)),
+                        lambda x: x.isNotNull())).alias("n_after"),
+        F.filter(c, lambda x: x > 0).alias("pos"))
+    stage = stage.withColumn("n_pos", F.size("pos")).withColumn(
+        "mean", _sum(F.col("pos")) / F.col("n_pos"))
+    mean, n_pos = F.col("mean"), F.col("n_pos")
+    var = F.aggregate("pos", F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n_pos
+    rows = stage.select(
         "id",
-        F.when(first.isNotNull(), F.size(after) / n_pos).alias("adi"),
+        F.when(first.isNotNull(), F.col("n_after") / n_pos).alias("adi"),
         F.when(first.isNotNull(), var / (mean * mean)).alias("cv2"))
     adi, cv2 = F.col("adi"), F.col("cv2")
     klass = (F.when(adi.isNull(), F.lit("no_demand"))
@@ -112,17 +128,15 @@ def stockout_runs(sales_wide: DataFrame, min_days: int = 14, n_days: int = HISTO
     a value ends it.  Only runs that start after the first positive sale and
     end before the last one are reported.
     """
-    cells = sales_cells(sales_wide, n_days)
-    c = F.col("cells")
+    cells = _with_sale_bounds(sales_cells(sales_wide, n_days)).withColumn(
+        "zero", F.transform("cells", lambda x: F.coalesce(x == 0, F.lit(False))))
     idx = _positions(n_days)
-    zero = F.transform(c, lambda x: F.coalesce(x == 0, F.lit(False)))
-    positive = F.transform(c, lambda x: F.coalesce(x > 0, F.lit(False)))
+    zero = F.col("zero")
     starts = F.filter(idx, lambda i: F.element_at(zero, i) & (
         (i == 1) | ~F.element_at(zero, F.greatest(i - 1, F.lit(1)))))
     ends = F.filter(idx, lambda i: F.element_at(zero, i) & (
         (i == n_days) | ~F.element_at(zero, F.least(i + 1, F.lit(n_days)))))
-    first, last = _first_true(positive), _last_true(positive)
-    runs = cells.select("id", first.alias("first"), last.alias("last"),
+    runs = cells.select("id", "first", "last",
                         F.explode(F.arrays_zip(starts.alias("s"), ends.alias("e"))).alias("run"))
     found = runs.where((F.col("run.e") - F.col("run.s") + 1 >= min_days)
                        & (F.col("run.s") > F.col("first")) & (F.col("run.e") < F.col("last")))
@@ -139,16 +153,77 @@ def dormant_series(sales_wide: DataFrame, window: int = 28, n_days: int = HISTOR
     A missing or null day counts as no sale.  ``days_since`` runs from the
     last sale to the final day of the history.
     """
-    cells = sales_cells(sales_wide, n_days)
     c = F.col("cells")
-    positive = F.transform(c, lambda x: F.coalesce(x > 0, F.lit(False)))
-    recent = F.slice(positive, n_days - window + 1, window)
-    last = _last_true(positive)
+    cells = _with_sale_bounds(sales_cells(sales_wide, n_days))
     end = F.lit(history_end(epoch, n_days)).cast("date")
-    rows = cells.where(F.exists(positive, lambda x: x) & ~F.exists(recent, lambda x: x)).select(
-        "id", date_of_day(last, epoch).alias("last_sale_date"),
+    sold = F.col("last").isNotNull()
+    quiet = F.col("last") < n_days - window + 1
+    rows = cells.where(sold & quiet).select(
+        "id", date_of_day(F.col("last"), epoch).alias("last_sale_date"),
         _sum(F.filter(c, lambda x: x.isNotNull())).alias("total_units"))
     one = _one_per_id(rows, ["last_sale_date", "total_units"])
     return one.select("id", "last_sale_date",
                       F.datediff(end, F.col("last_sale_date")).cast("long").alias("days_since"),
                       "total_units")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# profiles above.  Each constant computes what its name says.  Copies of an id
+# are identical, so distinct (id, day, value) rows count each day once.
+
+_DISTINCT_DAYS = f"""
+u AS (SELECT DISTINCT id, CAST(substr(day, 3) AS INTEGER) AS n, sales
+      FROM ({UNPIVOT_SALES_SQL})),
+b AS (SELECT id, MIN(n) FILTER (WHERE sales > 0) AS f, MAX(n) FILTER (WHERE sales > 0) AS l
+      FROM u GROUP BY id)"""
+
+SERIES_PROFILE_SQL = f"""
+WITH {_DISTINCT_DAYS}
+SELECT u.id, count(*) AS n_days, count(*) FILTER (WHERE sales = 0) AS n_zero,
+       SUM(sales) AS total_units,
+       CAST(DATE '2011-01-29' + (b.f - 1) AS DATE) AS first_sale_date,
+       CAST(DATE '2011-01-29' + (b.l - 1) AS DATE) AS last_sale_date,
+       AVG(sales) FILTER (WHERE u.n >= b.f) AS mean_after_launch
+FROM u JOIN b ON u.id = b.id GROUP BY u.id, b.f, b.l
+"""
+
+DEMAND_CLASSIFICATION_SQL = f"""
+WITH {_DISTINCT_DAYS},
+s AS (SELECT u.id, b.f, count(*) FILTER (WHERE u.n >= b.f) AS n_after,
+             count(*) FILTER (WHERE sales > 0) AS n_pos,
+             var_pop(sales) FILTER (WHERE sales > 0) AS v,
+             AVG(sales) FILTER (WHERE sales > 0) AS m
+      FROM u JOIN b ON u.id = b.id GROUP BY u.id, b.f),
+c AS (SELECT id, CASE WHEN f IS NOT NULL THEN n_after / n_pos END AS adi,
+             CASE WHEN f IS NOT NULL THEN v / (m * m) END AS cv2 FROM s)
+SELECT id, adi, cv2,
+       CASE WHEN adi IS NULL THEN 'no_demand'
+            WHEN adi < 1.32 AND cv2 < 0.49 THEN 'smooth'
+            WHEN adi >= 1.32 AND cv2 < 0.49 THEN 'intermittent'
+            WHEN adi < 1.32 AND cv2 >= 0.49 THEN 'erratic'
+            ELSE 'lumpy' END AS demand_class
+FROM c
+"""
+
+STOCKOUT_RUNS_SQL = f"""
+WITH {_DISTINCT_DAYS},
+z AS (SELECT id, n, n - row_number() OVER (PARTITION BY id ORDER BY n) AS g
+      FROM u WHERE sales = 0),
+r AS (SELECT id, MIN(n) AS s, MAX(n) AS e FROM z GROUP BY id, g)
+SELECT r.id, CAST(DATE '2011-01-29' + (r.s - 1) AS DATE) AS start_date,
+       CAST(DATE '2011-01-29' + (r.e - 1) AS DATE) AS end_date,
+       CAST(r.e - r.s + 1 AS BIGINT) AS n_days
+FROM r JOIN b ON r.id = b.id
+WHERE r.e - r.s + 1 >= 14 AND r.s > b.f AND r.e < b.l
+"""
+
+DORMANT_SERIES_SQL = f"""
+WITH {_DISTINCT_DAYS},
+a AS (SELECT u.id, b.l, SUM(sales) AS total_units FROM u JOIN b ON u.id = b.id
+      GROUP BY u.id, b.l)
+SELECT id, CAST(DATE '2011-01-29' + (l - 1) AS DATE) AS last_sale_date,
+       CAST(date_diff('day', CAST(DATE '2011-01-29' + (l - 1) AS DATE), DATE '2016-04-24')
+            AS BIGINT) AS days_since,
+       total_units
+FROM a WHERE l IS NOT NULL AND l < 1886
+"""

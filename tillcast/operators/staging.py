@@ -87,9 +87,12 @@ def sales_cells(wide: DataFrame, n_days: int = HISTORY_DAYS) -> DataFrame:
     if missing:
         shown = ", ".join(missing[:10]) + (" ..." if len(missing) > 10 else "")
         raise ValueError(f"wide sales table lacks {len(missing)} required columns: {shown}")
+    # One SQL expression for the whole array: building thousands of Column
+    # objects one by one from Python costs seconds before Spark does any work.
+    cells = "array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in day_columns(n_days)) + ")"
     return wide.select(
         *[F.col(c).cast("string").alias(c) for c in SALES_ID_COLUMNS],
-        F.array(*[F.col(c).cast("double") for c in day_columns(n_days)]).alias("cells"),
+        F.expr(cells).alias("cells"),
     )
 
 
@@ -183,3 +186,71 @@ def latest_by_key(tagged: DataFrame) -> DataFrame:
 def stage_weather_latest(raw: DataFrame) -> DataFrame:
     """One staged weather row per state and date from the latest emission."""
     return latest_by_key(tagged_weather(raw))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# staging functions above.  Each constant computes what its name says.
+
+STAGE_CALENDAR_SQL = """
+SELECT CAST(strptime(date, '%Y-%m-%d') AS DATE) AS calendar_date,
+       CAST(wm_yr_wk AS BIGINT) AS wm_yr_wk, weekday, CAST(wday AS BIGINT) AS wday,
+       CAST(month AS BIGINT) AS month, CAST(year AS BIGINT) AS year, d AS day_id,
+       event_name_1, event_type_1, event_name_2, event_type_2,
+       CAST(snap_CA AS BIGINT) AS snap_ca, CAST(snap_TX AS BIGINT) AS snap_tx,
+       CAST(snap_WI AS BIGINT) AS snap_wi
+FROM calendar_days
+"""
+
+STAGE_SELL_PRICES_SQL = """
+SELECT store_id, item_id, CAST(wm_yr_wk AS BIGINT) AS wm_yr_wk,
+       CAST(sell_price AS DOUBLE) AS sell_price
+FROM sell_prices
+"""
+
+UNPIVOT_SALES_SQL = """
+SELECT id, item_id, dept_id, cat_id, store_id, state_id, day, CAST(sales AS DOUBLE) AS sales
+FROM (UNPIVOT (SELECT id, item_id, dept_id, cat_id, store_id, state_id,
+                      COLUMNS('^d_[0-9]+$') FROM sales_wide)
+      ON COLUMNS('^d_[0-9]+$') INTO NAME day VALUE sales)
+"""
+
+TAGGED_WEATHER_SQL = """
+WITH env AS (
+  SELECT DISTINCT feed_state AS state_id, _airbyte_ab_id, _airbyte_emitted_at, _airbyte_data
+  FROM weather_raw),
+arr AS (
+  SELECT state_id, _airbyte_ab_id, _airbyte_emitted_at,
+         json_extract_string(_airbyte_data, '$.time[*]') AS t,
+         json_extract_string(_airbyte_data, '$.temperature_2m_max[*]') AS a,
+         json_extract_string(_airbyte_data, '$.precipitation_sum[*]') AS b
+  FROM env)
+SELECT state_id, TRY_CAST(t[i] AS DATE) AS weather_date,
+       TRY_CAST(a[i] AS DOUBLE) AS temperature_max,
+       TRY_CAST(b[i] AS DOUBLE) AS precipitation_sum, _airbyte_emitted_at, _airbyte_ab_id
+FROM arr, range(1, LEAST(COALESCE(len(t), 0), COALESCE(len(a), 0), COALESCE(len(b), 0)) + 1) r(i)
+"""
+
+STAGE_WEATHER_SQL = """
+WITH arr AS (
+  SELECT feed_state AS state_id,
+         json_extract_string(_airbyte_data, '$.time[*]') AS t,
+         json_extract_string(_airbyte_data, '$.temperature_2m_max[*]') AS a,
+         json_extract_string(_airbyte_data, '$.precipitation_sum[*]') AS b
+  FROM weather_raw)
+SELECT state_id, TRY_CAST(t[i] AS DATE) AS weather_date,
+       TRY_CAST(a[i] AS DOUBLE) AS temperature_max,
+       TRY_CAST(b[i] AS DOUBLE) AS precipitation_sum
+FROM arr, range(1, LEAST(COALESCE(len(t), 0), COALESCE(len(a), 0), COALESCE(len(b), 0)) + 1) r(i)
+"""
+
+STAGE_WEATHER_LATEST_SQL = f"""
+WITH tagged AS ({TAGGED_WEATHER_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY state_id, weather_date
+      ORDER BY _airbyte_emitted_at DESC, _airbyte_ab_id DESC,
+               temperature_max DESC NULLS LAST, precipitation_sum DESC NULLS LAST) AS rn
+  FROM tagged WHERE weather_date IS NOT NULL)
+SELECT state_id, weather_date, temperature_max, precipitation_sum,
+       _airbyte_emitted_at AS emitted_at
+FROM ranked WHERE rn = 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import HISTORY_DAYS, SALES_EPOCH, history_end
+from tillcast.operators.staging import STAGE_WEATHER_SQL, TAGGED_WEATHER_SQL
 
 
 def weather_coverage(weather: DataFrame, start: str = SALES_EPOCH,
@@ -64,3 +65,43 @@ def weather_revision_audit(tagged: DataFrame) -> DataFrame:
         "state_id", "weather_date", "n_records", "min_temp", "max_temp",
         (F.col("max_temp") - F.col("min_temp")).alias("temp_spread"),
         "latest_emitted_at", "latest_temp")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used to test the
+# weather reports above.  Each constant computes what its name says.
+
+WEATHER_COVERAGE_SQL = f"""
+WITH w AS ({STAGE_WEATHER_SQL}),
+pd AS (SELECT state_id, weather_date, count(*) AS n FROM w WHERE weather_date IS NOT NULL
+       GROUP BY 1, 2),
+ds AS (SELECT state_id, count(*) AS n_dates, count(*) FILTER (WHERE n > 1) AS n_rep,
+              count(*) FILTER (WHERE weather_date BETWEEN DATE '2011-01-29'
+                                                      AND DATE '2016-04-24') AS in_span
+       FROM pd GROUP BY state_id),
+rs AS (SELECT state_id, count(*) AS n_rows, MIN(weather_date) AS first_date,
+              MAX(weather_date) AS last_date,
+              count(*) FILTER (WHERE temperature_max IS NULL) AS n_null_temp,
+              count(*) FILTER (WHERE precipitation_sum IS NULL) AS n_null_precip
+       FROM w GROUP BY state_id)
+SELECT rs.state_id, n_rows, COALESCE(n_dates, 0) AS n_dates, first_date, last_date,
+       COALESCE(n_rep, 0) AS n_repeated_dates, 1913 - COALESCE(in_span, 0) AS n_missing,
+       n_null_temp, n_null_precip
+FROM rs LEFT JOIN ds ON rs.state_id IS NOT DISTINCT FROM ds.state_id
+"""
+
+WEATHER_REVISION_AUDIT_SQL = f"""
+WITH t AS ({TAGGED_WEATHER_SQL}),
+g AS (SELECT state_id, weather_date, count(DISTINCT _airbyte_ab_id) AS n_records,
+             MIN(temperature_max) AS min_temp, MAX(temperature_max) AS max_temp,
+             MAX(_airbyte_emitted_at) AS latest_emitted_at
+      FROM t WHERE weather_date IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT state_id, weather_date, temperature_max AS latest_temp,
+             row_number() OVER (PARTITION BY state_id, weather_date
+                 ORDER BY _airbyte_emitted_at DESC, _airbyte_ab_id DESC,
+                          temperature_max DESC NULLS FIRST) AS rn
+      FROM t WHERE weather_date IS NOT NULL)
+SELECT g.state_id, g.weather_date, n_records, min_temp, max_temp,
+       max_temp - min_temp AS temp_spread, latest_emitted_at, l.latest_temp
+FROM g JOIN l ON g.state_id = l.state_id AND g.weather_date = l.weather_date AND l.rn = 1
+WHERE n_records >= 2
+"""

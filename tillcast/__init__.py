@@ -16,3 +16,22 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value in Python UDFs.
+
+    The per-series kernels run in Python workers; pickling them by value
+    means executors need no copy of the package installed or shipped with
+    ``--py-files``.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

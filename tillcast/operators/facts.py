@@ -121,6 +121,23 @@ def daily_sales_fact(sales_wide: DataFrame, calendar: DataFrame, prices: DataFra
         *FACT_COLUMNS[7:])
 
 
+def dated_sales(sales_wide: DataFrame, calendar: DataFrame, epoch: str = SALES_EPOCH,
+                n_days: int = HISTORY_DAYS) -> DataFrame:
+    """``calendar_date, item_id, store_id, sales`` for every non-null sales cell.
+
+    This is the forecasting input without the price and weather joins.  Those
+    joins only repeat a fact row (with its sales unchanged) for every matching
+    price or weather row, and every series and date gets the same repeat
+    factor, so the per-date average the models use is exactly the one of
+    :func:`training_frame` - at the cost of one broadcast join instead of the
+    price shuffle.
+    """
+    long = explode_cells(sales_cells(sales_wide, n_days), ["item_id", "store_id"])
+    cal = keyed_calendar(calendar, epoch).select("day_num", "calendar_date")
+    return long.join(bounded_broadcast(cal, MAX_CALENDAR_ROWS), "day_num", "left").select(
+        *TRAINING_COLUMNS)
+
+
 def series_window() -> Window:
     """Rows of one series in date order (null dates first)."""
     return Window.partitionBy(*SERIES_KEYS).orderBy(F.col("calendar_date").asc_nulls_first())

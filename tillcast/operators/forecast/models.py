@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.columns import SERIES_KEYS
-from tillcast.operators.forecast import arima
+from tillcast.operators.forecast import arima, kernel
 from tillcast.operators.forecast.prepare import (
     REGULARIZE_SERIES_SQL, adjust_steps, clean_spikes, decompose_series, detect_seasonality, infer_frequency,
     regularize_series)
@@ -144,6 +144,126 @@ def fit_models(prepared: DataFrame, frequency: DataFrame, horizon: int = HORIZON
     return rows.groupBy(*KEYS).applyInPandas(_fit_group(horizon, max_order), MODEL_SCHEMA)
 
 
+BACKTEST_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("n_test", T.LongType()),
+    T.StructField("mae", T.DoubleType()),
+    T.StructField("rmse", T.DoubleType()),
+    T.StructField("coverage", T.DoubleType()),
+    T.StructField("naive_mae", T.DoubleType()),
+    T.StructField("mase", T.DoubleType()),
+])
+
+_EPOCH_DAY = np.datetime64("1970-01-01", "D")
+
+
+def _days_of(dates: pd.Series) -> np.ndarray:
+    return (pd.to_datetime(dates).to_numpy().astype("datetime64[D]") - _EPOCH_DAY).astype(
+        np.int64)
+
+
+def _model_row(key, prepared: kernel.PreparedSeries, y_days, horizon: int, max_order: int):
+    """Fit one prepared series and return its model-table row as a dict."""
+    s7, s365 = prepared.seasonal_7[:len(y_days)], prepared.seasonal_365[:len(y_days)]
+    y = prepared.adjusted[:len(y_days)] - s7 - s365
+    try:
+        model = arima.fit_arima(y, max_order=max_order)
+    except Exception:  # a single bad series must not fail the job
+        model = arima.mean_model(y, "failed_fit")
+    if model.status != "ok":
+        # Fallbacks forecast the mean of the regular history.
+        model = arima.mean_model(prepared.value[:len(y_days)], model.status)
+        future = [0.0] * horizon
+    else:
+        future = _future_seasonal(s7, s365, horizon)
+    return {
+        "item_id": key[0], "store_id": key[1], "frequency": prepared.frequency,
+        "last_date": (_EPOCH_DAY + int(y_days[-1])).astype(object),
+        "n_obs": int(prepared.n_obs), "horizon": horizon, "p": model.p, "d": model.d,
+        "q": model.q, "constant": model.constant, "ar": model.ar, "ma": model.ma,
+        "sigma2": model.sigma2, "aic": model.aic, "tail_values": model.tail_values,
+        "tail_residuals": model.tail_residuals, "future_seasonal": future,
+        "status": model.status,
+    }
+
+
+def _train_group(horizon: int, max_order: int):
+    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        prepared = kernel.prepare_series(_days_of(pdf["calendar_date"]),
+                                         pdf["sales"].to_numpy(dtype=float))
+        return pd.DataFrame([_model_row(key, prepared, prepared.days, horizon, max_order)])
+    return train
+
+
+def train_models(training: DataFrame, horizon: int = HORIZON, max_order: int = 5) -> DataFrame:
+    """Prepare and fit every series in one pass; returns the full model table.
+
+    ``training`` has ``item_id, store_id, calendar_date, sales`` (rows with a
+    null date are ignored, repeated dates averaged).  The rows are shuffled
+    once by series; each group (one series, bounded by its number of days) is
+    regularized, cleaned, level-adjusted, tested for seasonality, decomposed
+    and fitted in its task with :mod:`kernel` and :mod:`arima`, following the
+    same definitions as the DataFrame steps in :mod:`prepare`.
+    """
+    rows = training.where(F.col("calendar_date").isNotNull()).select(
+        *KEYS, "calendar_date", "sales")
+    return rows.groupBy(*KEYS).applyInPandas(_train_group(horizon, max_order), MODEL_SCHEMA)
+
+
+def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order: int):
+    from statistics import NormalDist
+
+    z = CONFIDENCE_Z.get(confidence) or NormalDist().inv_cdf((1 + confidence) / 2)
+
+    def score(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        grid, value, imputed, _ = kernel.regularize(_days_of(pdf["calendar_date"]),
+                                                    pdf["sales"].to_numpy(dtype=float))
+        if len(grid) < min_dates:
+            return pd.DataFrame(columns=BACKTEST_SCHEMA.names)
+        train_days, train_values = grid[:-holdout], value[:-holdout]
+        actual = value[-holdout:]
+        observed = ~imputed[:-holdout]
+        prepared = kernel.prepare_series(train_days[observed], train_values[observed])
+        row = _model_row(key, prepared, prepared.days, holdout, max_order)
+        model = arima.ArimaModel(
+            p=row["p"], d=row["d"], q=row["q"], constant=row["constant"], ar=row["ar"],
+            ma=row["ma"], sigma2=row["sigma2"], tail_values=row["tail_values"],
+            tail_residuals=row["tail_residuals"], status=row["status"])
+        point, se = arima.forecast(model, holdout)
+        point = point + np.asarray(row["future_seasonal"])
+        err = point - actual
+        inside = (actual >= point - z * se) & (actual <= point + z * se)
+        last_week = train_values[-7:]
+        naive = np.array([last_week[h % 7] if len(last_week) == 7 else np.nan
+                          for h in range(holdout)])
+        scale = np.mean(np.abs(np.diff(train_values, 7))) if len(train_values) > 7 else 0.0
+        mae = float(np.mean(np.abs(err)))
+        return pd.DataFrame([{
+            "item_id": key[0], "store_id": key[1], "n_test": holdout, "mae": mae,
+            "rmse": float(np.sqrt(np.mean(err ** 2))), "coverage": float(np.mean(inside)),
+            "naive_mae": float(np.mean(np.abs(naive - actual))),
+            "mase": mae / scale if scale > 0 else None,
+        }])
+    return score
+
+
+def backtest_models(training: DataFrame, holdout: int = HORIZON, min_dates: int = 84,
+                    confidence: float = 0.9, max_order: int = 5) -> DataFrame:
+    """Hold out each series' last ``holdout`` grid days, refit, forecast and score.
+
+    Only series whose regular grid has at least ``min_dates`` days are
+    scored.  The model is the one :func:`train_models` builds, refitted with
+    the whole preparation rerun on the earlier days; ``naive_mae`` scores the
+    last observed week repeated, and ``mase`` scales ``mae`` by the mean
+    absolute 7-day difference of the earlier days.
+    """
+    rows = training.where(F.col("calendar_date").isNotNull()).select(
+        *KEYS, "calendar_date", "sales")
+    return rows.groupBy(*KEYS).applyInPandas(
+        _backtest_group(holdout, min_dates, confidence, max_order), BACKTEST_SCHEMA)
+
+
 def _forecast_batches(horizon: int):
     def run(batches):
         for pdf in batches:

@@ -50,6 +50,11 @@ def _training(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.training_frame(_features(spark, source_dir))
 
 
+def _model_input(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = raw_inputs(spark, source_dir)
+    return facts.dated_sales(raw.sales_wide, staging.stage_calendar(raw.calendar_days))
+
+
 def _long_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.explode_cells(staging.sales_cells(read_table(spark, source_dir, "sales_wide")))
 
@@ -283,7 +288,7 @@ def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.forecast_backtest(_regular(spark, source_dir).checkpoint())
+    return models.backtest_models(_model_input(spark, source_dir))
 
 
 # Models and forecasts ----------------------------------------------------
@@ -294,18 +299,13 @@ def model_dir(spark: SparkSession, source_dir: str) -> str:
 
 def fit_and_store_models(spark: SparkSession, training: DataFrame, path: str) -> DataFrame:
     """Prepare, fit and store the model table at ``path`` (replacing it)."""
-    regular = prepare.regularize_series(training).checkpoint()
-    observed = regular.where(~F.col("imputed")).select(
-        "item_id", "store_id", "calendar_date", F.col("value").alias("sales"))
-    fitted = models.fit_models(models.prepare_history(regular),
-                               prepare.infer_frequency(observed))
-    fitted.write.mode("overwrite").parquet(path)
+    models.train_models(training).write.mode("overwrite").parquet(path)
     return storage.read_table_like(spark, path, models.MODEL_SCHEMA)
 
 
 def train_forecast_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit one model per series, store the model table and return its summary."""
-    stored = fit_and_store_models(spark, _training(spark, source_dir),
+    stored = fit_and_store_models(spark, _model_input(spark, source_dir),
                                   model_dir(spark, source_dir))
     return stored.select(*models.MODEL_COLUMNS)
 
@@ -315,7 +315,7 @@ def stored_models(spark: SparkSession, source_dir: str) -> DataFrame:
     path = model_dir(spark, source_dir)
     table = storage.try_read_parquet(spark, path, models.MODEL_SCHEMA)
     if table is None:
-        table = fit_and_store_models(spark, _training(spark, source_dir), path)
+        table = fit_and_store_models(spark, _model_input(spark, source_dir), path)
     return table
 
 

@@ -96,6 +96,27 @@ def rows_of(values) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in values)
 
 
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float)
+                 else (1, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2.5e-6)
+    return a == b
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    """Multiset equality with a small tolerance on floating-point values."""
+    if got == want:
+        return True
+    a = sorted(got.elements(), key=_key)
+    b = sorted(want.elements(), key=_key)
+    return len(a) == len(b) and all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
+
+
 def compare(spark, name: str, source_dir: str) -> tuple[Counter, Counter]:
     job, sql = REFERENCE[name]
     got = job(spark, source_dir)

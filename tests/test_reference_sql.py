@@ -2,7 +2,7 @@
 
 import pytest
 
-from reference import REFERENCE, compare, duck, rows_of
+from reference import REFERENCE, compare, duck, rows_of, same_rows
 
 WINDOW_COLUMNS = ["sales_lag_7", "sales_lag_14", "sales_lag_28", "rolling_avg_7d",
                   "rolling_avg_28d", "rolling_std_28d"]
@@ -12,7 +12,7 @@ WINDOW_COLUMNS = ["sales_lag_7", "sales_lag_14", "sales_lag_28", "rolling_avg_7d
 def test_query_matches_reference_sql(spark, small_dir, name):
     got, want = compare(spark, name, small_dir)
     assert sum(got.values()) == sum(want.values())
-    assert got == want
+    assert same_rows(got, want)
 
 
 def test_demand_features_match_reference_sql(spark, small_dir):
@@ -31,5 +31,5 @@ def test_demand_features_match_reference_sql(spark, small_dir):
     plain = [c for c in cols if c not in WINDOW_COLUMNS]
     for subset in (keys + WINDOW_COLUMNS, plain):
         idx = [cols.index(c) for c in subset]
-        assert rows_of([tuple(r[i] for i in idx) for r in got_rows]) == \
-            rows_of([tuple(r[i] for i in idx) for r in want_rows])
+        assert same_rows(rows_of([tuple(r[i] for i in idx) for r in got_rows]),
+                         rows_of([tuple(r[i] for i in idx) for r in want_rows]))

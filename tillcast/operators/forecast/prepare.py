@@ -272,8 +272,9 @@ def detect_seasonality(adjusted: DataFrame, frequency: DataFrame | None = None,
         F.sum(F.when(F.col("n_k") > 0, F.col("s_k") * F.col("s_k") / F.col("n_k")))
         .alias("ss_k"), F.sum("q_k").alias("q"))
     period = F.col("period")
-    between = (F.col("ss_k") - F.col("s") * F.col("s") / F.col("n_used")) / (period - 1)
-    within = (F.col("q") - F.col("ss_k")) / (F.col("n_used") - period)
+    between = F.try_divide(F.col("ss_k") - F.try_divide(F.col("s") * F.col("s"),
+                                                        F.col("n_used")), period - 1)
+    within = F.try_divide(F.col("q") - F.col("ss_k"), F.col("n_used") - period)
     enough = (F.col("cnt") >= 3 * period) & (F.col("n_used") > period)
     f_ratio = F.when(enough & (within > 0), between / within)
     return stats.select(*KEYS, period.cast("long").alias("period"),

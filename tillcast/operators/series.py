@@ -78,7 +78,8 @@ def series_profile(sales_wide: DataFrame, n_days: int = HISTORY_DAYS,
         _sum(F.col("valued")).alias("total_units"),
         date_of_day(first, epoch).alias("first_sale_date"),
         date_of_day(last, epoch).alias("last_sale_date"),
-        F.when(first.isNotNull(), _sum(after) / F.size(after)).alias("mean_after_launch"),
+        F.when(first.isNotNull(), F.try_divide(_sum(after), F.size(after))).alias(
+            "mean_after_launch"),
     ).where(F.col("n_days") > 0)
     cols = ["n_days", "n_zero", "total_units", "first_sale_date", "last_sale_date",
             "mean_after_launch"]
@@ -102,14 +103,17 @@ def demand_classification(sales_wide: DataFrame, n_days: int = HISTORY_DAYS,
         F.size(F.filter(F.slice(c, F.coalesce(first, F.lit(1)), F.lit(n_days)),
                         lambda x: x.isNotNull())).alias("n_after"),
         F.filter(c, lambda x: x > 0).alias("pos"))
+    # An id without a positive sale has no mean; try_divide keeps that a null
+    # rather than an error under ANSI arithmetic.
     stage = stage.withColumn("n_pos", F.size("pos")).withColumn(
-        "mean", _sum(F.col("pos")) / F.col("n_pos"))
+        "mean", F.try_divide(_sum(F.col("pos")), F.col("n_pos")))
     mean, n_pos = F.col("mean"), F.col("n_pos")
-    var = F.aggregate("pos", F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n_pos
+    var = F.try_divide(
+        F.aggregate("pos", F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)), n_pos)
     rows = stage.select(
         "id",
-        F.when(first.isNotNull(), F.col("n_after") / n_pos).alias("adi"),
-        F.when(first.isNotNull(), var / (mean * mean)).alias("cv2"))
+        F.when(first.isNotNull(), F.try_divide(F.col("n_after"), n_pos)).alias("adi"),
+        F.when(first.isNotNull(), F.try_divide(var, mean * mean)).alias("cv2"))
     adi, cv2 = F.col("adi"), F.col("cv2")
     klass = (F.when(adi.isNull(), F.lit("no_demand"))
              .when((adi < adi_cut) & (cv2 < cv2_cut), F.lit("smooth"))

@@ -131,3 +131,28 @@ def test_forecasts_are_sorted_bounded_and_start_after_last_date(spark):
     assert first_ts.date() == last + dt.timedelta(days=1) and first_ts.hour == 0
     assert all(r.prediction_interval_lower_bound <= r.forecast_value
                <= r.prediction_interval_upper_bound for r in rows)
+
+
+def test_backtest_on_gaussian_series(spark):
+    rng = np.random.default_rng(17)
+    series = {}
+    for i in range(200):
+        e = rng.normal(size=240)
+        y = np.zeros(240)
+        for t in range(1, 240):
+            y[t] = 0.5 * y[t - 1] + e[t]
+        series[f"G{i:03d}"] = list(10 + y)
+    df = _frame(spark, series)
+    rows = {r.item_id: r for r in models.backtest_models(df).collect()}
+    assert len(rows) == 200 and all(r.n_test == 28 for r in rows.values())
+    coverage = np.mean([r.coverage for r in rows.values()])
+    assert 0.85 <= coverage <= 0.95
+    assert np.mean([r.mae for r in rows.values()]) < np.mean([r.naive_mae for r in rows.values()])
+    # Brute force for one series: MASE scale is the mean absolute 7-day difference
+    # of the earlier days, and the naive forecast repeats the last earlier week.
+    y = np.array(series["G000"])
+    train, test = y[:-28], y[-28:]
+    naive = np.array([train[-7:][h % 7] for h in range(28)])
+    r = rows["G000"]
+    assert r.naive_mae == pytest.approx(np.mean(np.abs(naive - test)))
+    assert r.mase == pytest.approx(r.mae / np.mean(np.abs(train[7:] - train[:-7])))

@@ -237,7 +237,8 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
         last_week = train_values[-7:]
         naive = np.array([last_week[h % 7] if len(last_week) == 7 else np.nan
                           for h in range(holdout)])
-        scale = np.mean(np.abs(np.diff(train_values, 7))) if len(train_values) > 7 else 0.0
+        seasonal_diff = train_values[7:] - train_values[:-7]
+        scale = float(np.mean(np.abs(seasonal_diff))) if len(seasonal_diff) else 0.0
         mae = float(np.mean(np.abs(err)))
         return pd.DataFrame([{
             "item_id": key[0], "store_id": key[1], "n_test": holdout, "mae": mae,

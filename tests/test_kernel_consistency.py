@@ -45,3 +45,23 @@ def test_kernel_matches_dataframe_steps(frames):
         dec = sorted(dec_by[key], key=lambda r: r.calendar_date)
         assert np.allclose([r.seasonal_7 for r in dec], prepared.seasonal_7, atol=1e-6)
         assert np.allclose([r.seasonal_365 for r in dec], prepared.seasonal_365, atol=1e-6)
+
+
+def test_decomposition_and_seasonality_jobs_match_dataframe_steps(spark, small_dir, frames):
+    _, _, season, decomposed = frames
+    got = {(r.item_id, r.store_id, r.calendar_date): r
+           for r in jobs.decompose_series(spark, small_dir).collect()}
+    assert len(got) == len(decomposed)
+    for r in decomposed:
+        g = got[(r.item_id, r.store_id, r.calendar_date)]
+        for c in ("value", "trend", "seasonal_7", "seasonal_365", "spike", "step", "residual"):
+            assert getattr(g, c) == pytest.approx(getattr(r, c), abs=1e-6), c
+    tests = {(r.item_id, r.store_id, r.period): r
+             for r in jobs.detect_seasonality(spark, small_dir).collect()}
+    assert len(tests) == len(season)
+    for r in season:
+        g = tests[(r.item_id, r.store_id, r.period)]
+        assert (g.n_used, g.seasonal) == (r.n_used, r.seasonal)
+        assert (g.f_ratio is None) == (r.f_ratio is None)
+        if r.f_ratio is not None:
+            assert g.f_ratio == pytest.approx(r.f_ratio, rel=1e-6)

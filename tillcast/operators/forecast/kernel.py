@@ -36,6 +36,18 @@ class PreparedSeries:
     seasonal_365: np.ndarray
     frequency: str
     n_obs: int
+    step_delta: np.ndarray = None
+
+    def trend(self, half_width: int = 3) -> np.ndarray:
+        """Mean of what remains after the seasonal parts over the centred
+        ``2 * half_width + 1`` rows that exist."""
+        r = self.adjusted - self.seasonal_7 - self.seasonal_365
+        n = len(r)
+        s = np.concatenate([[0.0], np.cumsum(r)])
+        idx = np.arange(n)
+        lo = np.maximum(idx - half_width, 0)
+        hi = np.minimum(idx + half_width, n - 1)
+        return (s[hi + 1] - s[lo]) / (hi - lo + 1)
 
 
 def regularize(days: np.ndarray, sales: np.ndarray):
@@ -84,11 +96,13 @@ def _running(x: np.ndarray) -> np.ndarray:
 
 
 def adjust_steps(cleaned: np.ndarray, width: int = 28, threshold: float = 6.0):
+    """Adjusted values, step flags and the delta of each step (NaN elsewhere)."""
     x = cleaned
     n = len(x)
     adjusted, step = x.copy(), np.zeros(n, dtype=bool)
+    step_delta = np.full(n, np.nan)
     if n < 2 * width:
-        return adjusted, step
+        return adjusted, step, step_delta
     s, q = _running(x), _running(x * x)
     i = np.arange(width, n - width + 1)
     w = float(width)
@@ -107,8 +121,9 @@ def adjust_steps(cleaned: np.ndarray, width: int = 28, threshold: float = 6.0):
         before = (ci < pos) & (ci >= pos - width)
         if mags[k] >= mags[near].max() and not np.any(mags[before] >= mags[k]):
             step[pos] = True
+            step_delta[pos] = d
             shift[:pos] += d
-    return x + shift, step
+    return x + shift, step, step_delta
 
 
 def _bounds(period: int) -> tuple[int, int]:
@@ -171,7 +186,7 @@ def prepare_series(days: np.ndarray, sales: np.ndarray) -> PreparedSeries:
     grid, value, imputed, obs_days = regularize(days, sales)
     freq = frequency_of(obs_days)
     cleaned, spike = clean_spikes(value)
-    adjusted, step = adjust_steps(cleaned)
+    adjusted, step, step_delta = adjust_steps(cleaned)
     seasonal = {p: seasonality_test(adjusted, p) for p in SEASONAL_PERIODS.get(freq, [7, 365])}
     s7 = seasonal_component(adjusted, 7) if seasonal.get(7, (None, False))[1] else \
         np.zeros(len(adjusted))
@@ -179,4 +194,4 @@ def prepare_series(days: np.ndarray, sales: np.ndarray) -> PreparedSeries:
     s365 = seasonal_component(r1, 365) if seasonal.get(365, (None, False))[1] else \
         np.zeros(len(adjusted))
     return PreparedSeries(grid, value, imputed, cleaned, spike, adjusted, step, seasonal, s7,
-                          s365, freq, len(obs_days))
+                          s365, freq, len(obs_days), step_delta)

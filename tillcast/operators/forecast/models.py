@@ -265,6 +265,81 @@ def backtest_models(training: DataFrame, holdout: int = HORIZON, min_dates: int
         _backtest_group(holdout, min_dates, confidence, max_order), BACKTEST_SCHEMA)
 
 
+PREPARED_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("calendar_date", T.DateType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("imputed", T.BooleanType()),
+    T.StructField("cleaned", T.DoubleType()),
+    T.StructField("spike", T.BooleanType()),
+    T.StructField("adjusted", T.DoubleType()),
+    T.StructField("step", T.BooleanType()),
+    T.StructField("step_delta", T.DoubleType()),
+    T.StructField("trend", T.DoubleType()),
+    T.StructField("seasonal_7", T.DoubleType()),
+    T.StructField("seasonal_365", T.DoubleType()),
+])
+
+SEASONALITY_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("period", T.LongType()),
+    T.StructField("n_used", T.LongType()),
+    T.StructField("f_ratio", T.DoubleType()),
+    T.StructField("seasonal", T.BooleanType()),
+])
+
+
+def _prepared_rows(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    p = kernel.prepare_series(_days_of(pdf["calendar_date"]), pdf["sales"].to_numpy(dtype=float))
+    dates = (_EPOCH_DAY + p.days).astype("datetime64[D]").astype(object)
+    return pd.DataFrame({
+        "item_id": key[0], "store_id": key[1], "calendar_date": dates, "value": p.value,
+        "imputed": p.imputed, "cleaned": p.cleaned, "spike": p.spike, "adjusted": p.adjusted,
+        "step": p.step, "step_delta": p.step_delta, "trend": p.trend(),
+        "seasonal_7": p.seasonal_7, "seasonal_365": p.seasonal_365})
+
+
+def _seasonality_rows(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    p = kernel.prepare_series(_days_of(pdf["calendar_date"]), pdf["sales"].to_numpy(dtype=float))
+    return pd.DataFrame([{"item_id": key[0], "store_id": key[1], "period": period,
+                          "n_used": n_used, "f_ratio": f, "seasonal": flag}
+                         for period, (f, flag, n_used) in sorted(p.seasonal.items())],
+                        columns=SEASONALITY_SCHEMA.names)
+
+
+def prepared_history(training: DataFrame) -> DataFrame:
+    """Every series on its regular grid with all preparation columns, per row.
+
+    One shuffle of the model input by series and one grouped pandas pass; the
+    definitions are those of the DataFrame steps in :mod:`prepare`.
+    """
+    rows = training.where(F.col("calendar_date").isNotNull()).select(
+        *KEYS, "calendar_date", "sales")
+    return rows.groupBy(*KEYS).applyInPandas(_prepared_rows, PREPARED_SCHEMA)
+
+
+def seasonality_tests(training: DataFrame) -> DataFrame:
+    """Per series and candidate period: rows used, variance ratio, seasonal flag."""
+    rows = training.where(F.col("calendar_date").isNotNull()).select(
+        *KEYS, "calendar_date", "sales")
+    return rows.groupBy(*KEYS).applyInPandas(_seasonality_rows, SEASONALITY_SCHEMA)
+
+
+def decomposition(prepared: DataFrame) -> DataFrame:
+    """Trend, weekly and yearly seasonal parts, spikes, steps and residual per row.
+
+    ``value = trend + seasonal_7 + seasonal_365 + spike + step + residual``.
+    """
+    return prepared.select(
+        *KEYS, "calendar_date", "value", "trend", "seasonal_7", "seasonal_365",
+        (F.col("value") - F.col("cleaned")).alias("spike"),
+        (F.col("cleaned") - F.col("adjusted")).alias("step"),
+        (F.col("adjusted") - F.col("trend") - F.col("seasonal_7") - F.col("seasonal_365"))
+        .alias("residual"))
+
+
 def _forecast_batches(horizon: int):
     def run(batches):
         for pdf in batches:

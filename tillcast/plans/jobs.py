@@ -263,24 +263,21 @@ def regularize_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.clean_spikes(_regular(spark, source_dir))
-
-
-def _stepped(spark: SparkSession, source_dir: str, keep_value: bool = False) -> DataFrame:
-    return prepare.adjust_steps(prepare.clean_spikes(_regular(spark, source_dir)),
-                                keep_value=keep_value)
+    return models.prepared_history(_model_input(spark, source_dir)).select(
+        "item_id", "store_id", "calendar_date", "value", "cleaned", "spike")
 
 
 def adjust_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stepped(spark, source_dir)
+    return models.prepared_history(_model_input(spark, source_dir)).select(
+        "item_id", "store_id", "calendar_date", "cleaned", "adjusted", "step", "step_delta")
 
 
 def detect_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.detect_seasonality(_stepped(spark, source_dir).checkpoint())
+    return models.seasonality_tests(_model_input(spark, source_dir))
 
 
 def decompose_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.prepare_history(_regular(spark, source_dir)).drop("adjusted")
+    return models.decomposition(models.prepared_history(_model_input(spark, source_dir)))
 
 
 def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,23 +8,23 @@
   handles its share of series one at a time;
 * :func:`forecast_models` turns stored model rows into forecasts with
   ``mapInPandas`` - a narrow map over the model table that needs no history;
-* :func:`seasonal_naive_forecast`, :func:`forecast_backtest` and
-  :func:`forecast_rollup` build on those.
+* :func:`train_models` and :func:`backtest_models` run preparation and fitting per
+  series in one pass (see :mod:`kernel`);
+* :func:`seasonal_naive_forecast` and :func:`forecast_rollup` build on those.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.columns import SERIES_KEYS
 from tillcast.operators.forecast import arima, kernel
 from tillcast.operators.forecast.prepare import (
-    REGULARIZE_SERIES_SQL, adjust_steps, clean_spikes, decompose_series, detect_seasonality, infer_frequency,
-    regularize_series)
+    REGULARIZE_SERIES_SQL, adjust_steps, clean_spikes, decompose_series, detect_seasonality)
 
 KEYS = list(SERIES_KEYS)
 HORIZON = 28
@@ -411,50 +411,6 @@ def seasonal_naive_forecast(regular: DataFrame, horizon: int = HORIZON,
         *KEYS, "horizon", "forecast_date", F.col("value").alias("forecast_value"))
 
 
-def forecast_backtest(regular: DataFrame, holdout: int = HORIZON, min_dates: int = 84,
-                      confidence: float = 0.9, max_order: int = 5) -> DataFrame:
-    """Hold out each series' last ``holdout`` days, refit, forecast and score.
-
-    Only series with at least ``min_dates`` grid days are scored.  The model is
-    the one :func:`fit_models` builds, refitted on the earlier days with the
-    whole preparation rerun on them.  ``naive_mae`` scores the seasonal-naive
-    forecast from the same earlier days, and ``mase`` scales ``mae`` by the
-    mean absolute 7-day difference of the earlier days.
-    """
-    w = Window.partitionBy(*KEYS).orderBy(F.col("calendar_date").desc())
-    ranked = regular.withColumn("back", F.row_number().over(w)).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy(*KEYS)))
-    eligible = ranked.where(F.col("n") >= min_dates)
-    train = eligible.where(F.col("back") > holdout).select(
-        *KEYS, "calendar_date", "value", "imputed").checkpoint()
-    test = eligible.where(F.col("back") <= holdout).select(
-        *KEYS, F.col("calendar_date").alias("forecast_date"), F.col("value").alias("actual"))
-    training_rows = train.where(~F.col("imputed")).select(
-        *KEYS, "calendar_date", F.col("value").alias("sales"))
-    models = fit_models(prepare_history(train), infer_frequency(training_rows),
-                        holdout, max_order)
-    fc = forecast_models(models, holdout, confidence, sort=False).select(
-        *KEYS, F.to_date("forecast_timestamp").alias("forecast_date"), "forecast_value",
-        "prediction_interval_lower_bound", "prediction_interval_upper_bound")
-    naive = seasonal_naive_forecast(train, holdout).select(
-        *KEYS, "forecast_date", F.col("forecast_value").alias("naive_value"))
-    scored = test.join(fc, [*KEYS, "forecast_date"], "left").join(
-        naive, [*KEYS, "forecast_date"], "left")
-    err = F.col("forecast_value") - F.col("actual")
-    inside = ((F.col("actual") >= F.col("prediction_interval_lower_bound"))
-              & (F.col("actual") <= F.col("prediction_interval_upper_bound")))
-    metrics = scored.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).cast("long").alias("n_test"), F.avg(F.abs(err)).alias("mae"),
-        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(inside.cast("double")).alias("coverage"),
-        F.avg(F.abs(F.col("naive_value") - F.col("actual"))).alias("naive_mae"))
-    wd = Window.partitionBy(*KEYS).orderBy("calendar_date")
-    scale = (train.select(*KEYS, F.abs(F.col("value") - F.lag("value", 7).over(wd)).alias("d7"))
-             .groupBy(*KEYS).agg(F.avg("d7").alias("scale")))
-    return metrics.join(scale, KEYS, "left").select(
-        *KEYS, "n_test", "mae", "rmse", "coverage", "naive_mae",
-        F.when(F.col("scale") > 0, F.col("mae") / F.col("scale")).alias("mase"))
-
-
 def forecast_rollup(forecast: DataFrame, sales_wide: DataFrame) -> DataFrame:
     """Bottom-up sums of point forecasts to store, state, department and total.
 

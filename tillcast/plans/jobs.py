@@ -12,7 +12,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators import (approx, facts, prices, quality, reports, series, staging,
                                 weather)

@@ -19,7 +19,6 @@ stop, which suits a scheduled weekly job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators.staging import latest_by_key, weather_rows
 from tillcast.sources.raw import WEATHER_RAW_SCHEMA

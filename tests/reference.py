@@ -36,6 +36,7 @@ REFERENCE = {
     "weekly_store_revenue": (jobs.weekly_store_revenue, reports.WEEKLY_STORE_REVENUE_SQL),
     "weekly_series_sales": (jobs.weekly_series_sales, reports.WEEKLY_SERIES_SALES_SQL),
     "store_yoy_growth": (jobs.store_yoy_growth, reports.STORE_YOY_GROWTH_SQL),
+    "price_elasticity": (jobs.price_elasticity, reports.PRICE_ELASTICITY_SQL),
     "state_rolling_units": (jobs.state_rolling_units, reports.STATE_ROLLING_UNITS_SQL),
     "top_items_by_revenue": (jobs.top_items_by_revenue, reports.TOP_ITEMS_BY_REVENUE_SQL),
     "price_coverage": (jobs.price_coverage, reports.PRICE_COVERAGE_SQL),

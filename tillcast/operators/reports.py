@@ -167,10 +167,14 @@ def weekly_store_revenue(fact: DataFrame) -> DataFrame:
                    F.lit(0.0)).alias("unpriced_units")))
 
 
-def weekly_series_sales(fact: DataFrame) -> DataFrame:
-    """Weekly units, price range and revenue per item and store."""
+def weekly_series_sales(fact: DataFrame, keep_dept: bool = False) -> DataFrame:
+    """Weekly units, price range and revenue per item and store.
+
+    With ``keep_dept`` the series' smallest ``dept_id`` is carried along.
+    """
+    extra = [F.min("dept_id").alias("dept_id")] if keep_dept else []
     return (fact.where(F.col("wm_yr_wk").isNotNull())
-            .groupBy("item_id", "store_id", "wm_yr_wk").agg(
+            .groupBy("item_id", "store_id", "wm_yr_wk").agg(*extra,
                 F.count(F.lit(1)).alias("n_rows"), F.sum("sales").alias("units"),
                 F.min("sell_price").alias("min_price"), F.max("sell_price").alias("max_price"),
                 _revenue().alias("revenue")))
@@ -231,6 +235,35 @@ def top_items_by_revenue(fact: DataFrame, k: int = 10, buckets: int = 16) -> Dat
         "store_id", F.col("rank").cast("long").alias("rank"), "item_id", "revenue")
 
 
+def price_elasticity(weekly_series: DataFrame) -> DataFrame:
+    """Per department, how weekly units respond to shelf price within each item and store.
+
+    Uses the weeks in which a pair sold at a single price (``min_price =
+    max_price``).  ``elasticity`` is the pooled within-pair least-squares slope
+    of log units on log price: each pair is centred on its own means, so items
+    with different price levels and volumes are compared only with
+    themselves.  Null when no pair varied its price.  Two aggregations: pair
+    sums, then department sums of the centred cross products.
+    """
+    weeks = weekly_series.where((F.col("units") > 0) & (F.col("min_price") > 0)
+                                & (F.col("min_price") == F.col("max_price")))
+    x, y = F.log(F.col("min_price")), F.log(F.col("units"))
+    pairs = weeks.groupBy("item_id", "store_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    depts = weekly_series.select("item_id", "store_id", "dept_id").distinct()
+    centred = pairs.join(depts, ["item_id", "store_id"]).select(
+        "dept_id", "n",
+        (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")).alias("cxx"),
+        (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")).alias("cxy"))
+    agg = centred.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.sum("n").alias("n_weeks"),
+        F.sum("cxx").alias("cxx"), F.sum("cxy").alias("cxy"))
+    return agg.select("dept_id", "n_pairs", "n_weeks",
+                      F.when(F.col("cxx") > 1e-12, F.col("cxy") / F.col("cxx"))
+                      .alias("elasticity"))
+
+
 def price_coverage(fact: DataFrame) -> DataFrame:
     """Per store, the share of selling fact rows without a weekly price."""
     return (fact.where(F.col("sales") > 0).groupBy("store_id").agg(
@@ -474,3 +507,23 @@ UNION ALL
 SELECT calendar_date, CAST(2 AS BIGINT), event_name_2, event_type_2 FROM c
 WHERE event_name_2 IS NOT NULL
 """
+
+PRICE_ELASTICITY_SQL = f"""
+WITH {_FACT},
+w AS (SELECT item_id, store_id, wm_yr_wk, MIN(dept_id) AS dept_id, SUM(sales) AS units,
+             MIN(sell_price) AS min_price, MAX(sell_price) AS max_price
+      FROM fact WHERE wm_yr_wk IS NOT NULL GROUP BY item_id, store_id, wm_yr_wk),
+k AS (SELECT item_id, store_id, ln(min_price) AS x, ln(units) AS y FROM w
+      WHERE units > 0 AND min_price > 0 AND min_price = max_price),
+p AS (SELECT item_id, store_id, count(*) AS n, SUM(x) AS sx, SUM(y) AS sy,
+             SUM(x * x) AS sxx, SUM(x * y) AS sxy FROM k GROUP BY item_id, store_id),
+d AS (SELECT DISTINCT item_id, store_id, dept_id FROM w),
+c AS (SELECT d.dept_id, p.n, p.sxx - p.sx * p.sx / p.n AS cxx,
+             p.sxy - p.sx * p.sy / p.n AS cxy
+      FROM p JOIN d ON p.item_id = d.item_id AND p.store_id = d.store_id),
+a AS (SELECT dept_id, count(*) AS n_pairs, SUM(n) AS n_weeks, SUM(cxx) AS cxx,
+             SUM(cxy) AS cxy FROM c GROUP BY dept_id)
+SELECT dept_id, n_pairs, CAST(n_weeks AS BIGINT) AS n_weeks,
+       CASE WHEN cxx > 1e-12 THEN cxy / cxx END AS elasticity
+FROM a
+"""

@@ -140,6 +140,12 @@ def weekly_series_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekly_series_sales(_fact(spark, source_dir))
 
 
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department, log-log slope of weekly units on shelf price within pairs."""
+    return reports.price_elasticity(
+        reports.weekly_series_sales(_fact(spark, source_dir), keep_dept=True))
+
+
 def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.store_yoy_growth(weekly_store_revenue(spark, source_dir))
 

@@ -103,3 +103,35 @@ def test_materialized_tables_read_back_exactly(spark, small_dir, tmp_path):
     for r in parts.collect():
         by_table[r.table_name] = by_table.get(r.table_name, 0) + r.n_rows
     assert by_table["fct_daily_sales"] == fact.count() == by_table["fct_demand_features"]
+
+
+def test_weekly_refresh_resumes_after_a_failed_stage(spark, small_dir, tmp_path):
+    from tillcast.operators.quality import QualityError
+    from tillcast.plans import jobs
+    from tillcast.plans.refresh import weekly_refresh
+
+    raw = jobs.raw_inputs(spark, small_dir)
+    root = str(tmp_path / "run")
+    # Repeated weather keys exist in the data, so blocking on them stops the run
+    # after the quality report and before any model is trained.
+    with pytest.raises(QualityError):
+        weekly_refresh(spark, raw, root, blocking=("duplicate_weather",))
+    done = {r.stage for r in spark.read.parquet(f"{root}/_stages").collect()}
+    assert done == {"silver", "gold", "quality"}
+    from pyspark.sql import functions as F
+
+    def checksum(path):
+        df = spark.read.parquet(path)
+        return df.select(F.xxhash64(*df.columns).alias("h")).agg(
+            F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).collect()[0]
+
+    fact_before = checksum(f"{root}/fct_daily_sales")
+    forecasts = weekly_refresh(spark, raw, root)
+    done = {r.stage for r in spark.read.parquet(f"{root}/_stages").collect()}
+    assert done == {"silver", "gold", "quality", "models", "forecasts"}
+    assert checksum(f"{root}/fct_daily_sales") == fact_before
+    n_series = spark.read.parquet(f"{root}/models").count()
+    rows = forecasts.collect()
+    assert len(rows) == 28 * n_series
+    keys = [(r.item_id, r.store_id, r.forecast_timestamp) for r in rows]
+    assert keys == sorted(keys)

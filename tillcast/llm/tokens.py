@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,12 +14,16 @@ from tillcast.llm.common import map_arrow, texts_of, worker_store, word_pieces
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
 
+_PLAIN = re.compile("[a-z]+")
+_SIGNS = string.punctuation.encode()
+
 
 class WordTokenizer:
     """Encodes texts word by word, each distinct word once.
 
     This holds for tokenizers whose pieces never span white space, such as BPE with
-    word ends.  Full stops and commas after a word are pieces of their own.
+    word ends.  Signs after a word are pieces of their own, and words of a-z reach the
+    vocabulary as they are, so they skip the tokenizer's general text steps.
     """
 
     def __init__(self, definition: str, memory: dict):
@@ -29,11 +35,14 @@ class WordTokenizer:
 
     def _ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        if _PLAIN.fullmatch(text):
+            ids = [token.id for token in self.tokenizer.model.tokenize(text)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def _learn(self, word: bytes) -> None:
-        core = word.rstrip(b",.")
+        core = word.rstrip(_SIGNS)
         if core != word and core[-1:].isalpha():
             for part in (core, word[len(core):]):
                 if part not in self.words:

@@ -15,6 +15,7 @@ from tillcast.llm.common import map_arrow, texts_of, worker_store, word_pieces
 REMEMBERED = 1_000_000
 
 _PLAIN = re.compile("[a-z]+")
+_LETTERS = re.compile(rb"[a-z\x80-\xff]*[a-z]")
 _SIGNS = string.punctuation.encode()
 
 
@@ -43,7 +44,7 @@ class WordTokenizer:
 
     def _learn(self, word: bytes) -> None:
         core = word.rstrip(_SIGNS)
-        if core != word and core[-1:].isalpha():
+        if core != word and _LETTERS.fullmatch(core):
             for part in (core, word[len(core):]):
                 if part not in self.words:
                     self.words[part] = self._ids(part)

@@ -188,12 +188,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def _fitted(characters, toxic, words) -> ToxicityModel:
     if not len(toxic):
         return ToxicityModel(characters, np.zeros(STRONGEST + 2))
-    ids, place = np.unique(np.concatenate([w.ravel() for w in words]), return_inverse=True)
-    places = [p.reshape(w.shape) for p, w in
-              zip(np.split(place, np.cumsum([w.size for w in words])[:-1]), words)]
+    ids = np.unique(np.concatenate([w.ravel() for w in words]))
     texts, bad = np.zeros(len(ids)), np.zeros(len(ids))
-    for p, y in zip(places, toxic):
-        own = np.unique(p)
+    for w, y in zip(words, toxic):
+        own = np.unique(np.searchsorted(ids, w))
         texts[own] += 1
         bad[own] += y
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
@@ -202,8 +200,12 @@ def _fitted(characters, toxic, words) -> ToxicityModel:
         odds = (bad + PRIOR_TEXTS * rate) / (texts - bad + PRIOR_TEXTS * (1 - rate))
         return np.maximum(np.log(odds) - np.log(rate / (1 - rate)), 0)
 
-    x = np.array([_inputs(np.sort(evidence(bad[p] - y, texts[p] - 1).max(1))[::-1][:STRONGEST],
-                          len(p)) if len(p) else _inputs([], 0) for p, y in zip(places, toxic)])
+    x = []
+    for w, y in zip(words, toxic):
+        p = np.searchsorted(ids, w)
+        own = evidence(bad[p] - y, texts[p] - 1).max(1, initial=0)
+        x.append(_inputs(np.sort(own)[::-1][:STRONGEST], len(p)))
+    x = np.array(x)
     weights = np.zeros(x.shape[1])
     for _ in range(30):  # Newton steps of a logistic regression with a weak prior
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))

@@ -188,7 +188,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def _fitted(characters, toxic, words) -> ToxicityModel:
     if not len(toxic):
         return ToxicityModel(characters, np.zeros(STRONGEST + 2))
-    ids = np.unique(np.concatenate([w.ravel() for w in words]))
+    ids = np.empty(0, np.uint32)
+    for k in range(0, len(words), 500):
+        ids = np.union1d(ids, np.concatenate([w.ravel() for w in words[k:k + 500]]))
     texts, bad = np.zeros(len(ids)), np.zeros(len(ids))
     for w, y in zip(words, toxic):
         own = np.unique(np.searchsorted(ids, w))
@@ -211,9 +213,9 @@ def _fitted(characters, toxic, words) -> ToxicityModel:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
         weights += np.linalg.solve(slope, x.T @ (toxic - p) - 0.1 * weights)
-    found = evidence(bad, texts)
-    keep = found > 0
-    return ToxicityModel(characters, weights, dict(zip(ids[keep].tolist(), found[keep].tolist())))
+    seen = bad > 0  # traits of clean texts alone are no evidence
+    found = evidence(bad[seen], texts[seen])
+    return ToxicityModel(characters, weights, dict(zip(ids[seen].tolist(), found.tolist())))
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",

@@ -135,3 +135,56 @@ def test_weekly_refresh_resumes_after_a_failed_stage(spark, small_dir, tmp_path)
     assert len(rows) == 28 * n_series
     keys = [(r.item_id, r.store_id, r.forecast_timestamp) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_weekly_refresh_starts_anew_on_changed_inputs(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tillcast.plans import jobs
+    from tillcast.plans.layers import RawInputs
+    from tillcast.plans.refresh import weekly_refresh
+
+    raw = jobs.raw_inputs(spark, small_dir)
+    ids = [r.id for r in raw.sales_wide.select("id").distinct().orderBy("id").limit(3).collect()]
+    sales = raw.sales_wide.where(F.col("id").isin(ids))
+
+    def refresh(times):
+        path = str(tmp_path / "sales")
+        sales.select(*[(F.col(c) * times).cast("long").alias(c) if c.startswith("d_") else F.col(c)
+                       for c in sales.columns if c != "dept_id"], "dept_id").write.mode(
+            "overwrite").parquet(path)
+        now = RawInputs(spark.read.parquet(path), raw.calendar_days, raw.sell_prices, raw.weather_raw)
+        rows = weekly_refresh(spark, now, str(tmp_path / "run"), models_path=str(tmp_path / "models"))
+        return sum(r.forecast_value for r in rows.collect())
+
+    first, second = refresh(1), refresh(10)
+    assert second > 5 * first > 0
+    log = spark.read.parquet(str(tmp_path / "run" / "_stages")).collect()
+    assert {r.run for r in log} == {1, 2} and len(log) == 10
+    assert spark.read.parquet(str(tmp_path / "models")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "run" / "stg_sales")).count() > 0
+
+
+def test_malformed_calendar_date_fails_the_staged_layer(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tillcast.plans import jobs, layers
+
+    raw = jobs.raw_inputs(spark, small_dir)
+    raw.calendar_days = raw.calendar_days.withColumn(
+        "date", F.when(F.col("d") == "d_5", "2011").otherwise(F.col("date")))
+    with pytest.raises(Exception, match="2011"):
+        layers.build_silver_layer(spark, raw).collect()
+
+
+def test_registered_tables_see_files_that_come_later(spark, small_dir, tmp_path):
+    from tillcast.sources import storage
+    from tillcast.sources.raw import read_table
+
+    for name in ("sales_wide", "calendar_days", "sell_prices", "weather_raw"):
+        read_table(spark, small_dir, name).limit(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    storage.register_raw_tables(spark, str(tmp_path))
+    before = spark.table("raw_prices").count()
+    read_table(spark, small_dir, "sell_prices").limit(3).write.mode("append").parquet(
+        str(tmp_path / "sell_prices.parquet"))
+    assert spark.table("raw_prices").count() == before + 3

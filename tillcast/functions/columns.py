@@ -66,17 +66,6 @@ def snap_flag(state: Column, flags: dict[str, Column]) -> Column:
     return expr.otherwise(F.lit(0)).cast("long")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    dimension tables it is meant for; a larger input is returned unchanged and
-    joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def round6(col: Column) -> Column:
     """Round half up to 6 decimals, identically in Spark and DuckDB."""
     return F.floor(col * F.lit(1e6) + F.lit(0.5)) / F.lit(1e6)

@@ -11,14 +11,14 @@ shuffled once for the price join and once more for the per-series windows of
    ``price_weeks`` (its retail weeks, sorted) and ``price_lists`` (the prices
    given for each of those weeks, so a repeated price key still multiplies
    fact rows exactly as a join would);
-2. the *wide* sales rows (day cells packed in one array) are joined to those
-   rows on ``(item_id, store_id)`` - the only shuffle of sales, and it moves
-   one compact row per series rather than one row per day;
-3. cells are exploded after the join; the calendar (a bounded dimension,
-   broadcast after a size check) supplies date and week, and the week's price
+2. the *wide* sales rows (day cells packed in one array) are dealt out by
+   ``(item_id, store_id)`` and joined to those rows - the only shuffle of sales,
+   and it moves one compact row per series rather than one row per day;
+3. cells are exploded after the join; the calendar (a small dimension, which
+   Spark broadcasts by its own size limit) supplies date and week, and the week's price
    list is found with ``array_position`` (compiled code) and exploded with
    ``explode_outer``;
-4. weather, also a bounded dimension, is broadcast-joined on state and date.
+4. weather, also a small dimension, is joined on state and date.
 
 The output stays hash-partitioned by ``(item_id, store_id)``, so the series
 window in :func:`demand_features` runs without another exchange.  The long
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import (
-    HISTORY_DAYS, SALES_EPOCH, SERIES_KEYS, bounded_broadcast, day_number, event_flag,
+    HISTORY_DAYS, SALES_EPOCH, SERIES_KEYS, day_number, event_flag,
     snap_flag)
 from tillcast.operators.staging import (
     STAGE_CALENDAR_SQL, STAGE_SELL_PRICES_SQL, STAGE_WEATHER_SQL, UNPIVOT_SALES_SQL,
@@ -55,10 +55,15 @@ FEATURE_COLUMNS = [
 
 TRAINING_COLUMNS = ["calendar_date", "item_id", "store_id", "sales"]
 
-# Upper bounds on the dimension tables that are broadcast.  The calendar has
-# one row per day and staged weather one row per state, day and revision.
-MAX_CALENDAR_ROWS = 200_000
-MAX_WEATHER_ROWS = 5_000_000
+
+def by_series(cells: DataFrame) -> DataFrame:
+    """Deal packed series rows out by series, before their days are exploded.
+
+    The number of partitions is given, because the compact rows would otherwise be
+    merged into few partitions and their days exploded in as few tasks.
+    """
+    width = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cells.repartition(width, *SERIES_KEYS)
 
 
 def keyed_calendar(calendar: DataFrame, epoch: str = SALES_EPOCH) -> DataFrame:
@@ -100,10 +105,10 @@ def daily_sales_fact(sales_wide: DataFrame, calendar: DataFrame, prices: DataFra
     nulls in the joined columns.  See the module docstring for the plan.
     """
     cal = keyed_calendar(calendar, epoch)
-    joined = sales_cells(sales_wide, n_days).join(
+    joined = by_series(sales_cells(sales_wide, n_days)).join(
         series_price_lists(prices), list(SERIES_KEYS), "left")
     long = explode_cells(joined)
-    dated = long.join(bounded_broadcast(cal, MAX_CALENDAR_ROWS), "day_num", "left")
+    dated = long.join(cal, "day_num", "left")
     slot = F.nullif(F.array_position("price_weeks", F.col("wm_yr_wk")), F.lit(0)).cast("int")
     keep = [c for c in dated.columns if c not in ("price_weeks", "price_lists")]
     with_list = dated.select(*keep, F.try_element_at("price_lists", slot).alias("price_list"))
@@ -112,7 +117,7 @@ def daily_sales_fact(sales_wide: DataFrame, calendar: DataFrame, prices: DataFra
     wx = weather.select(F.col("state_id").alias("w_state"), "weather_date",
                         "temperature_max", "precipitation_sum")
     full = priced.join(
-        bounded_broadcast(wx, MAX_WEATHER_ROWS),
+        wx,
         (F.col("state_id") == F.col("w_state")) & (F.col("calendar_date") == F.col("weather_date")),
         "left")
     return full.select(
@@ -132,9 +137,9 @@ def dated_sales(sales_wide: DataFrame, calendar: DataFrame, epoch: str = SALES_E
     :func:`training_frame` - at the cost of one broadcast join instead of the
     price shuffle.
     """
-    long = explode_cells(sales_cells(sales_wide, n_days), ["item_id", "store_id"])
+    long = explode_cells(by_series(sales_cells(sales_wide, n_days)), ["item_id", "store_id"])
     cal = keyed_calendar(calendar, epoch).select("day_num", "calendar_date")
-    return long.join(bounded_broadcast(cal, MAX_CALENDAR_ROWS), "day_num", "left").select(
+    return long.join(cal, "day_num", "left").select(
         *TRAINING_COLUMNS)
 
 

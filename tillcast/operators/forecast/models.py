@@ -225,13 +225,16 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
         actual = value[-holdout:]
         observed = ~imputed[:-holdout]
         prepared = kernel.prepare_series(train_days[observed], train_values[observed])
-        row = _model_row(key, prepared, prepared.days, holdout, max_order)
+        # the last training days may be missing: forecast across them and drop those steps
+        gap = int(train_days[-1] - prepared.days[-1])
+        row = _model_row(key, prepared, prepared.days, gap + holdout, max_order)
         model = arima.ArimaModel(
             p=row["p"], d=row["d"], q=row["q"], constant=row["constant"], ar=row["ar"],
             ma=row["ma"], sigma2=row["sigma2"], tail_values=row["tail_values"],
             tail_residuals=row["tail_residuals"], status=row["status"])
-        point, se = arima.forecast(model, holdout)
-        point = point + np.asarray(row["future_seasonal"])
+        point, se = arima.forecast(model, gap + holdout)
+        point = (point + np.asarray(row["future_seasonal"]))[gap:]
+        se = se[gap:]
         err = point - actual
         inside = (actual >= point - z * se) & (actual <= point + z * se)
         last_week = train_values[-7:]

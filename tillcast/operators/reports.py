@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import SNAP_STATES, date_of_day
 from tillcast.operators.facts import DAILY_SALES_FACT_SQL, DEMAND_FEATURES_SQL
-from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL
+from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL, explode_cells
 
 
 def _revenue(sales="sales", price="sell_price"):
@@ -137,26 +137,34 @@ def hierarchy_daily_totals(long_sales: DataFrame, epoch: str | None = None) -> D
     """Daily units at all twelve levels of the product-store hierarchy.
 
     ``long_sales`` has the id columns, ``day_num`` and ``sales`` (one row per
-    series, day and value).  One grouping-sets aggregation computes all levels;
+    series, day and value).  Levels without the item are added up from sums per
+    store, department and day; only the three item levels read the single rows.
     ``key`` joins the level's columns with ``'|'``, a null part written as the
     empty string, and the total's key is ``'all'``.
     """
     date = date_of_day(F.col("day_num")) if epoch is None else date_of_day(F.col("day_num"), epoch)
     rows = long_sales.select(*_HIERARCHY_COLUMNS, date.alias("calendar_date"), "sales")
-    sets = [cols + ["calendar_date"] for _, cols in HIERARCHY_LEVELS]
-    agg = rows.groupingSets(sets, *_HIERARCHY_COLUMNS, "calendar_date").agg(
-        *[F.grouping(c).alias(f"g_{c}") for c in _HIERARCHY_COLUMNS],
-        F.sum("sales").alias("units"))
-    level = None
-    key = None
-    for name, cols in HIERARCHY_LEVELS:
-        cond = reduce(lambda a, b: a & b,
-                      [F.col(f"g_{c}") == (0 if c in cols else 1) for c in _HIERARCHY_COLUMNS])
-        k = F.lit("all") if not cols else F.concat_ws(
-            "|", *[F.coalesce(F.col(c), F.lit("")) for c in cols])
-        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
-        key = F.when(cond, k) if key is None else key.when(cond, k)
-    return agg.select(level.alias("level"), key.alias("key"), "calendar_date", "units")
+    filled = rows.select(*[F.coalesce(c, F.lit("")).alias(c) for c in _HIERARCHY_COLUMNS],
+                         "calendar_date", "sales")
+
+    def totals(source: DataFrame, levels: list, value: str) -> DataFrame:
+        columns = [c for c in _HIERARCHY_COLUMNS if c in source.columns]
+        sets = [cols + ["calendar_date"] for _, cols in levels]
+        agg = source.groupingSets(sets, *columns, "calendar_date").agg(
+            *[F.grouping(c).alias(f"g_{c}") for c in columns], F.sum(value).alias("units"))
+        level, key = F.lit(None), F.lit(None)
+        for name, cols in levels:
+            hit = reduce(lambda a, b: a & b,
+                         [F.col(f"g_{c}") == (0 if c in cols else 1) for c in columns])
+            level = F.when(hit, F.lit(name)).otherwise(level)
+            key = F.when(hit, F.concat_ws("|", *cols) if cols else F.lit("all")).otherwise(key)
+        return agg.select(level.alias("level"), key.alias("key"), "calendar_date", "units")
+
+    items = [x for x in HIERARCHY_LEVELS if "item_id" in x[1]]
+    others = [x for x in HIERARCHY_LEVELS if "item_id" not in x[1]]
+    groups = filled.groupBy(*[c for c in _HIERARCHY_COLUMNS if c != "item_id"],
+                            "calendar_date").agg(F.sum("sales").alias("units"))
+    return totals(filled, items, "sales").unionByName(totals(groups, others, "units"))
 
 
 def weekly_store_revenue(fact: DataFrame) -> DataFrame:
@@ -167,14 +175,26 @@ def weekly_store_revenue(fact: DataFrame) -> DataFrame:
                    F.lit(0.0)).alias("unpriced_units")))
 
 
-def weekly_series_sales(fact: DataFrame, keep_dept: bool = False) -> DataFrame:
-    """Weekly units, price range and revenue per item and store.
+def weekly_units_and_prices(cells: DataFrame, calendar: DataFrame, prices: DataFrame
+                            ) -> DataFrame:
+    """Weekly units and shelf prices per item and store, each series counted once.
 
-    With ``keep_dept`` the series' smallest ``dept_id`` is carried along.
+    ``cells`` are packed series rows (copies of an id are dropped), ``calendar`` has
+    ``day_num`` and ``wm_yr_wk``.  Repeated price or weather rows do not repeat units.
     """
-    extra = [F.min("dept_id").alias("dept_id")] if keep_dept else []
+    once = explode_cells(cells.dropDuplicates(["id"]), ["item_id", "store_id", "dept_id"])
+    units = (once.join(calendar.select("day_num", "wm_yr_wk"), "day_num")
+             .where(F.col("wm_yr_wk").isNotNull()).groupBy("item_id", "store_id", "wm_yr_wk")
+             .agg(F.min("dept_id").alias("dept_id"), F.sum("sales").alias("units")))
+    priced = prices.groupBy("item_id", "store_id", "wm_yr_wk").agg(
+        F.min("sell_price").alias("min_price"), F.max("sell_price").alias("max_price"))
+    return units.join(priced, ["item_id", "store_id", "wm_yr_wk"], "left")
+
+
+def weekly_series_sales(fact: DataFrame) -> DataFrame:
+    """Weekly units, price range and revenue per item and store."""
     return (fact.where(F.col("wm_yr_wk").isNotNull())
-            .groupBy("item_id", "store_id", "wm_yr_wk").agg(*extra,
+            .groupBy("item_id", "store_id", "wm_yr_wk").agg(
                 F.count(F.lit(1)).alias("n_rows"), F.sum("sales").alias("units"),
                 F.min("sell_price").alias("min_price"), F.max("sell_price").alias("max_price"),
                 _revenue().alias("revenue")))
@@ -509,10 +529,15 @@ WHERE event_name_2 IS NOT NULL
 """
 
 PRICE_ELASTICITY_SQL = f"""
-WITH {_FACT},
-w AS (SELECT item_id, store_id, wm_yr_wk, MIN(dept_id) AS dept_id, SUM(sales) AS units,
-             MIN(sell_price) AS min_price, MAX(sell_price) AS max_price
-      FROM fact WHERE wm_yr_wk IS NOT NULL GROUP BY item_id, store_id, wm_yr_wk),
+WITH s AS (SELECT DISTINCT * FROM ({UNPIVOT_SALES_SQL})), cal AS ({STAGE_CALENDAR_SQL}),
+u AS (SELECT s.item_id, s.store_id, cal.wm_yr_wk, MIN(s.dept_id) AS dept_id, SUM(s.sales) AS units
+      FROM s JOIN cal ON s.day = 'd_' || CAST(date_diff('day', DATE '2011-01-29', cal.calendar_date)
+                                            + 1 AS VARCHAR)
+      WHERE cal.wm_yr_wk IS NOT NULL GROUP BY s.item_id, s.store_id, cal.wm_yr_wk),
+p0 AS (SELECT item_id, store_id, wm_yr_wk, MIN(sell_price) AS min_price,
+              MAX(sell_price) AS max_price FROM sell_prices GROUP BY ALL),
+w AS (SELECT u.*, p0.min_price, p0.max_price FROM u LEFT JOIN p0
+      ON u.item_id = p0.item_id AND u.store_id = p0.store_id AND u.wm_yr_wk = p0.wm_yr_wk),
 k AS (SELECT item_id, store_id, ln(min_price) AS x, ln(units) AS y FROM w
       WHERE units > 0 AND min_price > 0 AND min_price = max_price),
 p AS (SELECT item_id, store_id, count(*) AS n, SUM(x) AS sx, SUM(y) AS sy,

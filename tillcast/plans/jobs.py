@@ -9,7 +9,6 @@ folder so two sources never overwrite each other.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +18,14 @@ from tillcast.operators.forecast import models, prepare
 from tillcast.plans import layers
 from tillcast.session import storage_path
 from tillcast.sources import storage
-from tillcast.sources.raw import read_table
+from tillcast.sources.raw import (read_table, scan_calendar_csv, scan_prices_csv,
+                                  scan_sales_wide_csv, scan_weather_jsonl)
 from tillcast.streaming import weather_feed
 
 
 def output_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Shared-storage folder for outputs derived from ``source_dir``."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return storage_path(spark, "tillcast", key, *parts)
 
 
@@ -41,6 +41,17 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
         staging.stage_sell_prices(raw.sell_prices), staging.stage_weather(raw.weather_raw))
 
 
+def fact_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily fact straight from raw files: ``sales_wide``, ``calendar_days`` and
+    ``sell_prices`` as CSV with a header line, ``weather_raw`` as JSON lines with one
+    folder per feed.  A malformed line in any of them fails the job."""
+    return facts.daily_sales_fact(
+        scan_sales_wide_csv(spark, f"{folder}/sales_wide"),
+        staging.stage_calendar(scan_calendar_csv(spark, f"{folder}/calendar_days")),
+        staging.stage_sell_prices(scan_prices_csv(spark, f"{folder}/sell_prices")),
+        staging.stage_weather(scan_weather_jsonl(spark, f"{folder}/weather_raw")))
+
+
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.demand_features(_fact(spark, source_dir))
 
@@ -142,8 +153,11 @@ def weekly_series_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per department, log-log slope of weekly units on shelf price within pairs."""
-    return reports.price_elasticity(
-        reports.weekly_series_sales(_fact(spark, source_dir), keep_dept=True))
+    raw = raw_inputs(spark, source_dir)
+    return reports.price_elasticity(reports.weekly_units_and_prices(
+        facts.by_series(staging.sales_cells(raw.sales_wide)),
+        facts.keyed_calendar(staging.stage_calendar(raw.calendar_days)),
+        staging.stage_sell_prices(raw.sell_prices)))
 
 
 def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,19 +249,23 @@ def quality_report(spark: SparkSession, source_dir: str, blocking: tuple = ()) -
 
 
 def validate_sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined wide sales rows; also written to the output folder."""
-    _, quarantined = quality.validate_sales_wide(read_table(spark, source_dir, "sales_wide"))
+    """Quarantined wide sales rows; they and the passed rows are written to the output
+    folder, as ``quarantine/sales_wide`` and ``passed/sales_wide``."""
+    passed, quarantined = quality.validate_sales_wide(read_table(spark, source_dir, "sales_wide"))
+    passed.write.mode("overwrite").parquet(output_dir(spark, source_dir, "passed", "sales_wide"))
     path = output_dir(spark, source_dir, "quarantine", "sales_wide")
     quarantined.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def validate_sell_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined weekly price rows; also written to the output folder."""
-    _, quarantined = quality.validate_sell_prices(
+    """Quarantined weekly price rows; they and the passed rows are written to the output
+    folder, as ``quarantine/sell_prices`` and ``passed/sell_prices``."""
+    passed, quarantined = quality.validate_sell_prices(
         read_table(spark, source_dir, "sell_prices"), read_table(spark, source_dir,
                                                                  "calendar_days"),
         read_table(spark, source_dir, "sales_wide"))
+    passed.write.mode("overwrite").parquet(output_dir(spark, source_dir, "passed", "sell_prices"))
     path = output_dir(spark, source_dir, "quarantine", "sell_prices")
     quarantined.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -383,4 +401,5 @@ def upsert_weather_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillcast.plans.refresh import weekly_refresh as run
-    return run(spark, raw_inputs(spark, source_dir), output_dir(spark, source_dir, "refresh"))
+    return run(spark, raw_inputs(spark, source_dir), output_dir(spark, source_dir, "refresh"),
+               models_path=model_dir(spark, source_dir))

@@ -30,8 +30,13 @@ class RawInputs:
     weather_raw: DataFrame
 
 
+# Dates that a count alone would never parse.
+_PARSED = {"stg_calendar": "calendar_date", "stg_weather": "weather_date"}
+
+
 def _counts(spark: SparkSession, names) -> DataFrame:
-    rows = [(name, spark.table(name).count()) for name in names]
+    rows = [(name, spark.table(name).agg(
+        F.count(F.lit(1)), F.max(_PARSED.get(name, "item_id"))).first()[0]) for name in names]
     return spark.createDataFrame(rows, "view_name string, n_rows bigint")
 
 

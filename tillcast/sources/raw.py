@@ -74,16 +74,22 @@ def sales_wide_schema(n_days: int = 1913) -> T.StructType:
     return T.StructType(fields)
 
 
+def _scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Strict CSV scan: every field of every line is parsed, whatever columns a query
+    uses, and a malformed line fails the job.  Quoted fields may hold line breaks."""
+    return spark.read.schema(schema).options(
+        header=True, mode="FAILFAST", escape='"', multiLine=True, enforceSchema=False,
+        columnPruning=False).csv(path)
+
+
 def scan_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
     """Calendar CSV with one header row, read with its declared schema."""
-    return spark.read.csv(path, schema=CALENDAR_SCHEMA, header=True, mode="FAILFAST",
-                          enforceSchema=False)
+    return _scan_csv(spark, path, CALENDAR_SCHEMA)
 
 
 def scan_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Weekly price CSV with one header row, read with its declared schema."""
-    return spark.read.csv(path, schema=PRICES_SCHEMA, header=True, mode="FAILFAST",
-                          enforceSchema=False)
+    return _scan_csv(spark, path, PRICES_SCHEMA)
 
 
 def scan_sales_wide_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -100,23 +106,18 @@ def scan_sales_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     names = [n.strip().strip('"') for n in header[0][0].split(",")]
     fields = [T.StructField(n, T.StringType() if n in SALES_ID_COLUMNS else T.LongType())
               for n in names]
-    return spark.read.csv(path, schema=T.StructType(fields), header=True, mode="FAILFAST",
-                          enforceSchema=False)
+    return _scan_csv(spark, path, T.StructType(fields))
 
 
-def scan_weather_jsonl(spark: SparkSession, path_glob: str, state: str | None = None) -> DataFrame:
-    """Landed weather envelopes (JSON lines) from one feed folder or glob.
+def scan_weather_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Landed weather envelopes (JSON lines) from one folder ``feed_state=<code>`` per feed.
 
     The payload is kept as its JSON text so that staging can read the arrays
-    element by element.  ``state`` tags the rows with the feed's state code.
+    element by element.  A line of invalid JSON fails the job.
     """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.schema(T.StructType([
+    return spark.read.schema(T.StructType([
         T.StructField("_airbyte_ab_id", T.StringType()),
         T.StructField("_airbyte_emitted_at", T.LongType()),
         T.StructField("_airbyte_data", T.StringType()),
-    ])).json(path_glob)
-    if state is not None:
-        raw = raw.withColumn("feed_state", F.lit(state))
-    return raw
+        T.StructField("feed_state", T.StringType()),
+    ])).json(path, mode="FAILFAST")

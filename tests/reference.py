@@ -49,6 +49,7 @@ REFERENCE = {
     "dormant_series": (jobs.dormant_series, series.DORMANT_SERIES_SQL),
     "price_change_log": (jobs.price_change_log, prices.PRICE_CHANGE_LOG_SQL),
     "price_index_by_dept": (jobs.price_index_by_dept, prices.PRICE_INDEX_BY_DEPT_SQL),
+    "promotion_lift": (jobs.promotion_lift, prices.PROMOTION_LIFT_SQL),
     "weather_coverage": (jobs.weather_coverage, weather.WEATHER_COVERAGE_SQL),
     "weather_revision_audit": (jobs.weather_revision_audit, weather.WEATHER_REVISION_AUDIT_SQL),
     "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),

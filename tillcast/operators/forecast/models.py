@@ -148,6 +148,7 @@ BACKTEST_SCHEMA = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("store_id", T.StringType()),
     T.StructField("n_test", T.LongType()),
+    T.StructField("actual_units", T.DoubleType()),
     T.StructField("mae", T.DoubleType()),
     T.StructField("rmse", T.DoubleType()),
     T.StructField("coverage", T.DoubleType()),
@@ -155,6 +156,8 @@ BACKTEST_SCHEMA = T.StructType([
     T.StructField("mase", T.DoubleType()),
 ])
 
+BACKTEST_COLUMNS = [c for c in BACKTEST_SCHEMA.names if c != "actual_units"]
+
 _EPOCH_DAY = np.datetime64("1970-01-01", "D")
 
 
@@ -211,6 +214,29 @@ def train_models(training: DataFrame, horizon: int = HORIZON, max_order: int = 5
     return rows.groupBy(*KEYS).applyInPandas(_train_group(horizon, max_order), MODEL_SCHEMA)
 
 
+def _forecast_days(key, prepared: kernel.PreparedSeries, first_day: int, n_days: int,
+                   max_order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit one prepared series and forecast ``n_days`` from ``first_day`` on: values and
+    standard errors.  Days between its last sale record and ``first_day`` are forecast
+    too and dropped."""
+    gap = int(first_day - 1 - prepared.days[-1])
+    row = _model_row(key, prepared, prepared.days, gap + n_days, max_order)
+    model = arima.ArimaModel(
+        p=row["p"], d=row["d"], q=row["q"], constant=row["constant"], ar=row["ar"],
+        ma=row["ma"], sigma2=row["sigma2"], tail_values=row["tail_values"],
+        tail_residuals=row["tail_residuals"], status=row["status"])
+    point, se = arima.forecast(model, gap + n_days)
+    return (point + np.asarray(row["future_seasonal"]))[gap:], se[gap:]
+
+
+def _repeated_week(prepared: kernel.PreparedSeries, first_day: int, n_days: int) -> np.ndarray:
+    """The last known week repeated over the same days; NaN before the first known day."""
+    last = int(prepared.days[-1])
+    source = last - 6 + (np.arange(first_day, first_day + n_days) - last - 1) % 7
+    at = source - int(prepared.days[0])
+    return np.where(at >= 0, prepared.value[np.maximum(at, 0)], np.nan)
+
+
 def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order: int):
     from statistics import NormalDist
 
@@ -223,30 +249,24 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
             return pd.DataFrame(columns=BACKTEST_SCHEMA.names)
         train_days, train_values = grid[:-holdout], value[:-holdout]
         actual = value[-holdout:]
+        # Earlier days without a record were interpolated towards held-out values:
+        # both forecasts see recorded days only.
         observed = ~imputed[:-holdout]
         prepared = kernel.prepare_series(train_days[observed], train_values[observed])
-        # the last training days may be missing: forecast across them and drop those steps
-        gap = int(train_days[-1] - prepared.days[-1])
-        row = _model_row(key, prepared, prepared.days, gap + holdout, max_order)
-        model = arima.ArimaModel(
-            p=row["p"], d=row["d"], q=row["q"], constant=row["constant"], ar=row["ar"],
-            ma=row["ma"], sigma2=row["sigma2"], tail_values=row["tail_values"],
-            tail_residuals=row["tail_residuals"], status=row["status"])
-        point, se = arima.forecast(model, gap + holdout)
-        point = (point + np.asarray(row["future_seasonal"]))[gap:]
-        se = se[gap:]
+        first_day = int(grid[-holdout])
+        point, se = _forecast_days(key, prepared, first_day, holdout, max_order)
         err = point - actual
         inside = (actual >= point - z * se) & (actual <= point + z * se)
-        last_week = train_values[-7:]
-        naive = np.array([last_week[h % 7] if len(last_week) == 7 else np.nan
-                          for h in range(holdout)])
+        naive_err = np.abs(_repeated_week(prepared, first_day, holdout) - actual)
+        known = naive_err[~np.isnan(naive_err)]
         seasonal_diff = train_values[7:] - train_values[:-7]
         scale = float(np.mean(np.abs(seasonal_diff))) if len(seasonal_diff) else 0.0
         mae = float(np.mean(np.abs(err)))
         return pd.DataFrame([{
-            "item_id": key[0], "store_id": key[1], "n_test": holdout, "mae": mae,
+            "item_id": key[0], "store_id": key[1], "n_test": holdout,
+            "actual_units": float(np.sum(actual)), "mae": mae,
             "rmse": float(np.sqrt(np.mean(err ** 2))), "coverage": float(np.mean(inside)),
-            "naive_mae": float(np.mean(np.abs(naive - actual))),
+            "naive_mae": float(np.mean(known)) if len(known) else None,
             "mase": mae / scale if scale > 0 else None,
         }])
     return score
@@ -259,8 +279,9 @@ def backtest_models(training: DataFrame, holdout: int = HORIZON, min_dates: int
     Only series whose regular grid has at least ``min_dates`` days are
     scored.  The model is the one :func:`train_models` builds, refitted with
     the whole preparation rerun on the earlier days; ``naive_mae`` scores the
-    last observed week repeated, and ``mase`` scales ``mae`` by the mean
-    absolute 7-day difference of the earlier days.
+    last observed week repeated (over the days for which it has a value), and
+    ``mase`` scales ``mae`` by the mean absolute 7-day difference of the earlier
+    days.  ``actual_units`` adds up the held-out values.
     """
     rows = training.where(F.col("calendar_date").isNotNull()).select(
         *KEYS, "calendar_date", "sales")
@@ -268,6 +289,34 @@ def backtest_models(training: DataFrame, holdout: int = HORIZON, min_dates: int
         _backtest_group(holdout, min_dates, confidence, max_order), BACKTEST_SCHEMA)
 
 
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("calendar_date", T.DateType()),
+    T.StructField("forecast_value", T.DoubleType()),
+])
+
+
+def forecast_window(training: DataFrame, first_date: str, n_days: int = HORIZON,
+                    max_order: int = 5) -> DataFrame:
+    """Forecast every series for ``n_days`` from ``first_date`` on, by the models of
+    :func:`train_models` fitted on earlier sales only.  Series without earlier sales
+    have no rows."""
+    start = int((np.datetime64(first_date, "D") - _EPOCH_DAY).astype(int))
+
+    def forecast(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        prepared = kernel.prepare_series(_days_of(pdf["calendar_date"]),
+                                         pdf["sales"].to_numpy(dtype=float))
+        values, _ = _forecast_days(key, prepared, start, n_days, max_order)
+        dates = (_EPOCH_DAY + np.arange(start, start + n_days)).astype(object)
+        return pd.DataFrame({"item_id": key[0], "store_id": key[1], "calendar_date": dates,
+                             "forecast_value": values})
+
+    rows = training.where(F.col("calendar_date") < F.lit(first_date).cast("date")).select(
+        *KEYS, "calendar_date", "sales")
+    return rows.groupBy(*KEYS).applyInPandas(forecast, WINDOW_SCHEMA)
+
+
 PREPARED_SCHEMA = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("store_id", T.StringType()),
@@ -345,25 +394,31 @@ def decomposition(prepared: DataFrame) -> DataFrame:
 
 def _forecast_batches(horizon: int):
     def run(batches):
+        ahead = np.arange(1, horizon + 1)
         for pdf in batches:
-            out = []
+            if pdf.empty:
+                continue
+            if horizon > pdf["horizon"].min():
+                raise ValueError(
+                    f"horizon {horizon} exceeds the trained horizon {pdf['horizon'].min()}")
+            values, errors = [], []
             for rec in pdf.itertuples(index=False):
-                if horizon > rec.horizon:
-                    raise ValueError(
-                        f"horizon {horizon} exceeds the trained horizon {rec.horizon}")
                 model = arima.ArimaModel(
                     p=int(rec.p), d=int(rec.d), q=int(rec.q), constant=float(rec.constant),
                     ar=list(rec.ar), ma=list(rec.ma), sigma2=float(rec.sigma2),
                     tail_values=list(rec.tail_values), tail_residuals=list(rec.tail_residuals),
                     status=rec.status)
-                values, se = arima.forecast(model, horizon)
-                values = values + np.asarray(list(rec.future_seasonal)[:horizon])
-                last = pd.Timestamp(rec.last_date)
-                for h in range(horizon):
-                    out.append((rec.item_id, rec.store_id, h + 1,
-                                (last + pd.Timedelta(days=h + 1)).date(),
-                                float(values[h]), float(se[h])))
-            yield pd.DataFrame(out, columns=[f.name for f in STEP_SCHEMA.fields])
+                point, se = arima.forecast(model, horizon)
+                values.append(point + np.asarray(rec.future_seasonal)[:horizon])
+                errors.append(se)
+            last = _days_of(pdf["last_date"])
+            yield pd.DataFrame({
+                "item_id": np.repeat(pdf["item_id"].to_numpy(), horizon),
+                "store_id": np.repeat(pdf["store_id"].to_numpy(), horizon),
+                "step": np.tile(ahead, len(pdf)),
+                "forecast_date": (_EPOCH_DAY + (last[:, None] + ahead).ravel()).astype(object),
+                "forecast_value": np.concatenate(values),
+                "standard_error": np.concatenate(errors)})
     return run
 
 
@@ -414,6 +469,33 @@ def seasonal_naive_forecast(regular: DataFrame, horizon: int = HORIZON,
         *KEYS, "horizon", "forecast_date", F.col("value").alias("forecast_value"))
 
 
+def series_attributes(sales_wide: DataFrame, *columns: str) -> DataFrame:
+    """One row per item and store with the value of each column in its sales rows;
+    ``'unknown'`` where that is null or the rows disagree."""
+    def single(col: str):
+        ok = ((F.min(col) == F.max(col)) & (F.count_if(F.col(col).isNull()) == 0))
+        return F.when(ok, F.min(col)).otherwise(F.lit("unknown")).alias(col)
+
+    return sales_wide.groupBy(*KEYS).agg(*[single(c) for c in columns])
+
+
+def forecast_accuracy(backtest: DataFrame, sales_wide: DataFrame) -> DataFrame:
+    """Backtest errors per department and store as shares of the units sold.
+
+    ``wape`` adds up the absolute errors of all held-out days and divides them by the
+    units of those days; ``naive_wape`` does so for the repeated last week.
+    """
+    rows = backtest.join(series_attributes(sales_wide, "dept_id"), KEYS, "left").groupBy(
+        F.coalesce("dept_id", F.lit("unknown")).alias("dept_id"), "store_id").agg(
+        F.count(F.lit(1)).alias("n_series"), F.sum("actual_units").alias("actual_units"),
+        F.sum(F.col("mae") * F.col("n_test")).alias("missed"),
+        F.sum(F.col("naive_mae") * F.col("n_test")).alias("naive_missed"))
+    units = F.nullif(F.col("actual_units"), F.lit(0.0))
+    return rows.select("dept_id", "store_id", "n_series", "actual_units",
+                       (F.col("missed") / units).alias("wape"),
+                       (F.col("naive_missed") / units).alias("naive_wape"))
+
+
 def forecast_rollup(forecast: DataFrame, sales_wide: DataFrame) -> DataFrame:
     """Bottom-up sums of point forecasts to store, state, department and total.
 
@@ -421,11 +503,7 @@ def forecast_rollup(forecast: DataFrame, sales_wide: DataFrame) -> DataFrame:
     ``item_id`` and ``store_id`` match); a missing, null or conflicting value
     becomes ``'unknown'``.  Interval bounds are not summed - they do not add.
     """
-    def single(col: str):
-        ok = ((F.min(col) == F.max(col)) & (F.count_if(F.col(col).isNull()) == 0))
-        return F.when(ok, F.min(col)).otherwise(F.lit("unknown")).alias(col)
-
-    attrs = sales_wide.groupBy(*KEYS).agg(single("state_id"), single("dept_id"))
+    attrs = series_attributes(sales_wide, "state_id", "dept_id")
     rows = forecast.join(attrs, KEYS, "left").select(
         "forecast_timestamp", "forecast_value",
         F.coalesce("state_id", F.lit("unknown")).alias("state_id"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL
+
 PAIR = ["store_id", "item_id"]
 
 
@@ -51,6 +53,45 @@ def price_index_by_dept(prices: DataFrame, sales_wide: DataFrame) -> DataFrame:
         F.avg(F.try_divide(F.col("price"), F.col("base"))).alias("price_index"))
 
 
+def promotion_lift(cells: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """Units sold in one-week price dips against the weeks around them, per pair.
+
+    A dip is a week priced at least a tenth below both neighbouring weeks of the
+    calendar.  Each of its days is compared with the same weekday a week before and a
+    week after, where all three have a sales value.  ``cells`` are packed series rows
+    (copies of an id count once) and ``calendar`` has ``day_num`` and ``wm_yr_wk``.  Only
+    the days of dips are taken out of the packed rows.
+    """
+    # One row per calendar week: the ordering window runs over a few hundred rows.
+    weeks = (calendar.where(F.col("wm_yr_wk").isNotNull()).groupBy("wm_yr_wk")
+             .agg(F.collect_list("day_num").alias("days"))
+             .withColumn("n", F.row_number().over(Window.orderBy("wm_yr_wk"))))
+    weekly = week_prices(prices).join(weeks, "wm_yr_wk").select(
+        *PAIR, "n", "days", F.round(F.col("price") * 100).cast("long").alias("cents"))
+    w = Window.partitionBy(*PAIR).orderBy("n")
+    around = F.least(F.lag("cents").over(w), F.lead("cents").over(w))
+    dips = (weekly.withColumn("around", around)
+            .withColumn("between", (F.lag("n").over(w) == F.col("n") - 1)
+                        & (F.lead("n").over(w) == F.col("n") + 1))
+            .where(F.col("between") & (F.col("cents") < F.col("around"))
+                   & (F.col("cents") * 10 <= F.col("around") * 9))
+            .groupBy(*PAIR).agg(F.collect_list(F.struct("n", "days")).alias("dips")))
+
+    days = (cells.dropDuplicates(["id"]).join(dips, PAIR)
+            .select(*PAIR, "cells", F.inline("dips"))
+            .select(*PAIR, "cells", "n", F.explode("days").alias("day"))
+            .select(*PAIR, "n", "day", *[
+                F.get("cells", F.col("day") - 1 + shift).alias(name)
+                for name, shift in (("units", 0), ("before", -7), ("after", 7))])
+            .groupBy(*PAIR, "n", "day").agg(*[F.sum(c).alias(c)
+                                              for c in ("units", "before", "after")]))
+    counted = days.dropna(subset=["units", "before", "after"])
+    return counted.groupBy("item_id", "store_id").agg(
+        F.count_distinct("n").alias("n_dips"), F.sum("units").alias("promo_units"),
+        F.sum((F.col("before") + F.col("after")) / 2).alias("base_units")).withColumn(
+        "lift", F.try_divide(F.col("promo_units"), F.col("base_units")) - 1)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used to test the price
 # reports above.  Each constant computes what its name says.
 
@@ -78,3 +119,28 @@ SELECT d.dept_id, b.wm_yr_wk, count(*) AS n_pairs, AVG(b.price) AS avg_price,
        AVG(CASE WHEN b.base <> 0 THEN b.price / b.base END) AS price_index
 FROM b JOIN d ON b.item_id = d.item_id GROUP BY d.dept_id, b.wm_yr_wk
 """
+
+PROMOTION_LIFT_SQL = f"""
+WITH {_WEEK_PRICES}, c AS ({STAGE_CALENDAR_SQL}),
+wk AS (SELECT wm_yr_wk, row_number() OVER (ORDER BY wm_yr_wk) AS n
+       FROM (SELECT DISTINCT wm_yr_wk FROM c)),
+p AS (SELECT store_id, item_id, wm_yr_wk, n, CAST(round(price * 100) AS BIGINT) AS cents
+      FROM wp JOIN wk USING (wm_yr_wk)),
+dip AS (SELECT p.* FROM p JOIN p a ON a.store_id = p.store_id AND a.item_id = p.item_id
+                                 AND a.n = p.n - 1
+        JOIN p b ON b.store_id = p.store_id AND b.item_id = p.item_id AND b.n = p.n + 1
+        WHERE p.cents < least(a.cents, b.cents) AND 10 * p.cents <= 9 * least(a.cents, b.cents)),
+one AS (SELECT DISTINCT * FROM ({UNPIVOT_SALES_SQL})),
+s AS (SELECT item_id, store_id, CAST(substr(day, 3) AS INTEGER) AS n, sum(sales) AS v
+      FROM one GROUP BY ALL),
+d AS (SELECT dip.store_id, dip.item_id, dip.n, s.v, (x.v + y.v) / 2 AS base
+      FROM dip JOIN c ON c.wm_yr_wk = dip.wm_yr_wk
+      JOIN s ON s.item_id = dip.item_id AND s.store_id = dip.store_id
+        AND s.n = date_diff('day', DATE '2011-01-29', c.calendar_date) + 1
+      JOIN s x ON x.item_id = s.item_id AND x.store_id = s.store_id AND x.n = s.n - 7
+      JOIN s y ON y.item_id = s.item_id AND y.store_id = s.store_id AND y.n = s.n + 7)
+SELECT item_id, store_id, count(DISTINCT n) AS n_dips, sum(v) AS promo_units,
+       sum(base) AS base_units,
+       CASE WHEN sum(base) <> 0 THEN sum(v) / sum(base) - 1 END AS lift
+FROM d GROUP BY item_id, store_id
+"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import SNAP_STATES, date_of_day
+from tillcast.functions.columns import SALES_EPOCH, SNAP_STATES, date_of_day
 from tillcast.operators.facts import DAILY_SALES_FACT_SQL, DEMAND_FEATURES_SQL
 from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL, explode_cells
 
@@ -133,38 +133,46 @@ HIERARCHY_LEVELS = [
 _HIERARCHY_COLUMNS = ["state_id", "store_id", "cat_id", "dept_id", "item_id"]
 
 
-def hierarchy_daily_totals(long_sales: DataFrame, epoch: str | None = None) -> DataFrame:
-    """Daily units at all twelve levels of the product-store hierarchy.
+def hierarchy_sums(rows: DataFrame, by: str, values: list[str]) -> DataFrame:
+    """``level, key, <by>`` and the sums of ``values`` at all levels of the hierarchy.
 
-    ``long_sales`` has the id columns, ``day_num`` and ``sales`` (one row per
-    series, day and value).  Levels without the item are added up from sums per
-    store, department and day; only the three item levels read the single rows.
-    ``key`` joins the level's columns with ``'|'``, a null part written as the
-    empty string, and the total's key is ``'all'``.
+    Levels without the item are added up from sums per store, department and ``by``;
+    only the three item levels read the single rows.  ``key`` joins the level's columns
+    with ``'|'``, a null part written as the empty string, and the total's key is
+    ``'all'``.
     """
-    date = date_of_day(F.col("day_num")) if epoch is None else date_of_day(F.col("day_num"), epoch)
-    rows = long_sales.select(*_HIERARCHY_COLUMNS, date.alias("calendar_date"), "sales")
     filled = rows.select(*[F.coalesce(c, F.lit("")).alias(c) for c in _HIERARCHY_COLUMNS],
-                         "calendar_date", "sales")
+                         by, *values)
+    sums = [F.sum(v).alias(v) for v in values]
 
-    def totals(source: DataFrame, levels: list, value: str) -> DataFrame:
+    def totals(source: DataFrame, levels: list) -> DataFrame:
         columns = [c for c in _HIERARCHY_COLUMNS if c in source.columns]
-        sets = [cols + ["calendar_date"] for _, cols in levels]
-        agg = source.groupingSets(sets, *columns, "calendar_date").agg(
-            *[F.grouping(c).alias(f"g_{c}") for c in columns], F.sum(value).alias("units"))
+        agg = source.groupingSets([cols + [by] for _, cols in levels], *columns, by).agg(
+            *[F.grouping(c).alias(f"g_{c}") for c in columns], *sums)
         level, key = F.lit(None), F.lit(None)
         for name, cols in levels:
             hit = reduce(lambda a, b: a & b,
                          [F.col(f"g_{c}") == (0 if c in cols else 1) for c in columns])
             level = F.when(hit, F.lit(name)).otherwise(level)
             key = F.when(hit, F.concat_ws("|", *cols) if cols else F.lit("all")).otherwise(key)
-        return agg.select(level.alias("level"), key.alias("key"), "calendar_date", "units")
+        return agg.select(level.alias("level"), key.alias("key"), by, *values)
 
     items = [x for x in HIERARCHY_LEVELS if "item_id" in x[1]]
     others = [x for x in HIERARCHY_LEVELS if "item_id" not in x[1]]
-    groups = filled.groupBy(*[c for c in _HIERARCHY_COLUMNS if c != "item_id"],
-                            "calendar_date").agg(F.sum("sales").alias("units"))
-    return totals(filled, items, "sales").unionByName(totals(groups, others, "units"))
+    groups = filled.groupBy(*[c for c in _HIERARCHY_COLUMNS if c != "item_id"], by).agg(*sums)
+    return totals(filled, items).unionByName(totals(groups, others))
+
+
+def hierarchy_daily_totals(long_sales: DataFrame, epoch: str = SALES_EPOCH) -> DataFrame:
+    """Daily units at all twelve levels of the product-store hierarchy.
+
+    ``long_sales`` has the id columns, ``day_num`` and ``sales`` (one row per
+    series, day and value).
+    """
+    rows = long_sales.select(*_HIERARCHY_COLUMNS,
+                             date_of_day(F.col("day_num"), epoch).alias("calendar_date"),
+                             F.col("sales").alias("units"))
+    return hierarchy_sums(rows, "calendar_date", ["units"])
 
 
 def weekly_store_revenue(fact: DataFrame) -> DataFrame:

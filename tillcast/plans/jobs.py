@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import (approx, facts, prices, quality, reports, series, staging,
                                 weather)
-from tillcast.operators.forecast import models, prepare
+from tillcast.functions.columns import HISTORY_DAYS, history_end
+from tillcast.operators.forecast import drivers, models, prepare, scores
 from tillcast.plans import layers
 from tillcast.session import storage_path
 from tillcast.sources import storage
@@ -225,6 +226,15 @@ def price_index_by_dept(spark: SparkSession, source_dir: str) -> DataFrame:
                                       read_table(spark, source_dir, "sales_wide"))
 
 
+def promotion_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold in one-week price dips against the weeks around them."""
+    raw = raw_inputs(spark, source_dir)
+    return prices.promotion_lift(
+        facts.by_series(staging.sales_cells(raw.sales_wide)),
+        facts.keyed_calendar(staging.stage_calendar(raw.calendar_days)),
+        staging.stage_sell_prices(raw.sell_prices))
+
+
 def weather_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return weather.weather_coverage(stage_weather(spark, source_dir))
 
@@ -308,7 +318,25 @@ def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.backtest_models(_model_input(spark, source_dir))
+    return models.backtest_models(_model_input(spark, source_dir)).select(
+        *models.BACKTEST_COLUMNS)
+
+
+def series_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backtest errors per department and store, against the repeated last week."""
+    return models.forecast_accuracy(models.backtest_models(_model_input(spark, source_dir)),
+                                    read_table(spark, source_dir, "sales_wide"))
+
+
+def hierarchy_forecast_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of forecasts for the last 28 days of history at every hierarchy level."""
+    raw = raw_inputs(spark, source_dir)
+    calendar = staging.stage_calendar(raw.calendar_days)
+    held_out_from = history_end(n_days=HISTORY_DAYS - models.HORIZON + 1)
+    return scores.hierarchy_forecast_score(
+        staging.sales_cells(raw.sales_wide), facts.keyed_calendar(calendar),
+        staging.stage_sell_prices(raw.sell_prices),
+        models.forecast_window(facts.dated_sales(raw.sales_wide, calendar), held_out_from))
 
 
 # Models and forecasts ----------------------------------------------------
@@ -344,6 +372,23 @@ def generate_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.forecast_models(stored_models(spark, source_dir))
 
 
+def driver_based_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """28-day forecasts by one model of prices, events and benefit days for all series:
+    for the last 28 days of history and for the 28 days after it.  The model is stored,
+    replacing the previous one."""
+    path = output_dir(spark, source_dir, "models", "demand_drivers")
+    drivers.daily_history(_features(spark, source_dir)).write.mode("overwrite").parquet(
+        f"{path}/history")
+    history = spark.read.parquet(f"{path}/history")
+    calendar = stage_calendar(spark, source_dir)
+    weekly = stage_sell_prices(spark, source_dir)
+    held_out = history_end(n_days=HISTORY_DAYS - drivers.WINDOW_DAYS + 1)
+    model = drivers.train_driver_model(history, calendar, weekly, held_out)
+    model.write().overwrite().save(f"{path}/model")
+    return drivers.driver_based_forecast(model, history, calendar, weekly, {
+        "holdout": held_out, "future": history_end(n_days=HISTORY_DAYS + 1)})
+
+
 def select_arima_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.select_arima_order(stored_models(spark, source_dir))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tillcast.operators.forecast import drivers, models, scores
+from tillcast.plans import jobs
 
 FIRST = dt.date(2020, 1, 1)
 SALES = "item_id string, store_id string, calendar_date date, sales double"
@@ -121,3 +122,20 @@ def test_driver_forecasts_use_prices_but_no_sales_of_their_window(spark):
     cheap = [f for (_, d), (_, f) in real.items() if price[(d - FIRST).days] == 1.0]
     dear = [f for (_, d), (_, f) in real.items() if price[(d - FIRST).days] == 2.0]
     assert np.mean(cheap) > 1.4 * np.mean(dear)
+
+
+def test_dashboard_tables_agree_with_each_other_and_with_the_forecasts(spark, small_dir):
+    pages = {r.table_name: r.n_rows for r in jobs.publish_dashboard(spark, small_dir).collect()}
+    root = jobs.output_dir(spark, small_dir, "dashboard")
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in pages}
+    assert len(pages) == 7 and all(tables[n].count() == rows for n, rows in pages.items())
+    total = tables["sales_kpis"].first().total_units
+    dated = "calendar_date IS NOT NULL"
+    for name, column, rows in [("sales_trend", "units", "true"), ("daily_sales_by_state", "units", dated),
+                               ("feature_trends", "sum_sales", dated),
+                               ("actuals_with_forecast", "units", "kind = 'actual'")]:
+        assert tables[name].where(rows).agg({column: "sum"}).first()[0] == pytest.approx(total), name
+    ahead = tables["actuals_with_forecast"].where("kind = 'forecast'").agg({"units": "sum"}).first()[0]
+    stored = jobs.generate_forecasts(spark, small_dir).agg({"forecast_value": "sum"}).first()[0]
+    assert ahead == pytest.approx(stored)
+    assert tables["product_performance"].count() == jobs.product_performance(spark, small_dir).count()

@@ -16,7 +16,7 @@ from tillcast.operators import (approx, facts, prices, quality, reports, series,
                                 weather)
 from tillcast.functions.columns import HISTORY_DAYS, history_end
 from tillcast.operators.forecast import drivers, models, prepare, scores
-from tillcast.plans import layers
+from tillcast.plans import dashboard, layers
 from tillcast.session import storage_path
 from tillcast.sources import storage
 from tillcast.sources.raw import (read_table, scan_calendar_csv, scan_prices_csv,
@@ -430,6 +430,13 @@ def materialize_gold_tables(spark: SparkSession, source_dir: str) -> DataFrame:
                                           output_dir(spark, source_dir, "gold"))
 
 
+def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the datasets of all dashboard pages, from one state of the data."""
+    return dashboard.publish_dashboard(spark, _features(spark, source_dir),
+                                       output_dir(spark, source_dir, "dashboard"),
+                                       model_dir(spark, source_dir))
+
+
 def sync_weather_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drain newly arrived weather envelopes from ``source_dir`` into the raw store."""
     out = output_dir(spark, source_dir, "weather_feed")

@@ -165,16 +165,51 @@ def test_weekly_refresh_starts_anew_on_changed_inputs(spark, small_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "run" / "stg_sales")).count() > 0
 
 
-def test_malformed_calendar_date_fails_the_staged_layer(spark, small_dir):
+def test_published_views_follow_the_raw_folders(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
 
     from tillcast.plans import jobs, layers
-
-    raw = jobs.raw_inputs(spark, small_dir)
-    raw.calendar_days = raw.calendar_days.withColumn(
-        "date", F.when(F.col("d") == "d_5", "2011").otherwise(F.col("date")))
+    from tillcast.sources.raw import RAW_TABLES, read_table
+
+    def copy(name, rows, mode="overwrite"):
+        rows.write.mode(mode).parquet(str(tmp_path / f"{name}.parquet"))
+
+    for name in RAW_TABLES:
+        copy(name, read_table(spark, small_dir, name))
+    folder = str(tmp_path)
+    layers.publish_gold(spark, folder)
+    jobs_of = {"stg_calendar": jobs.stage_calendar, "stg_sell_prices": jobs.stage_sell_prices,
+               "stg_sales": jobs.unpivot_sales, "stg_weather": jobs.stage_weather,
+               "fct_daily_sales": jobs._fact, "fct_demand_features": jobs._features}
+
+    def digest(table):
+        windows = ("sales_lag", "rolling_")  # rows tied on a date take any order there
+        columns = [c for c in table.columns if not c.startswith(windows)]
+        return table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+
+    def check():
+        counts = {}
+        for view, job in jobs_of.items():
+            want, got = job(spark, folder), spark.table(view)
+            assert got.columns == want.columns and got.dtypes == want.dtypes, view
+            assert digest(got) == digest(want), view
+            counts[view] = got.count()
+        return counts
+
+    before = check()
+    wide = read_table(spark, small_dir, "sales_wide").limit(2)
+    copy("sales_wide", wide.withColumn("id", F.concat(F.lit("new"), "id")), "append")
+    for name in ("sell_prices", "weather_raw"):
+        copy(name, read_table(spark, small_dir, name).limit(3), "append")
+    copy("calendar_days", read_table(spark, small_dir, "calendar_days").limit(1).withColumn(
+        "date", F.lit("2030-01-01")), "append")
+    after = check()
+    assert all(after[view] > before[view] for view in jobs_of)
+
+    copy("calendar_days", read_table(spark, small_dir, "calendar_days").limit(1).withColumn(
+        "date", F.lit("2011")), "append")
     with pytest.raises(Exception, match="2011"):
-        layers.build_silver_layer(spark, raw).collect()
+        layers.build_silver_layer(spark, folder)
 
 
 def test_registered_tables_see_files_that_come_later(spark, small_dir, tmp_path):

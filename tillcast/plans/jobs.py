@@ -16,7 +16,7 @@ from tillcast.operators import (approx, facts, prices, quality, reports, series,
                                 weather)
 from tillcast.functions.columns import HISTORY_DAYS, history_end
 from tillcast.operators.forecast import drivers, models, prepare, scores
-from tillcast.plans import dashboard, layers
+from tillcast.plans import dashboard, layers, refresh
 from tillcast.session import storage_path
 from tillcast.sources import storage
 from tillcast.sources.raw import (read_table, scan_calendar_csv, scan_prices_csv,
@@ -416,13 +416,11 @@ def register_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.build_silver_layer(spark, raw_inputs(spark, source_dir))
+    return layers.build_silver_layer(spark, source_dir)
 
 
 def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = raw_inputs(spark, source_dir)
-    layers.publish_silver(raw)
-    return layers.build_gold_layer(spark, raw)
+    return layers.build_gold_layer(spark, source_dir)
 
 
 def materialize_gold_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,6 +450,8 @@ def upsert_weather_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tillcast.plans.refresh import weekly_refresh as run
-    return run(spark, raw_inputs(spark, source_dir), output_dir(spark, source_dir, "refresh"),
-               models_path=model_dir(spark, source_dir))
+    """Publish the views, then store every stage from staged tables to forecasts."""
+    layers.publish_gold(spark, source_dir)
+    return refresh.weekly_refresh(
+        spark, raw_inputs(spark, source_dir), output_dir(spark, source_dir, "refresh"),
+        models_path=model_dir(spark, source_dir))

@@ -51,7 +51,11 @@ def _is_sub_multiset(part, whole) -> bool:
 
 def test_quarantine_splits_every_row(spark, small_dir):
     wide = spark.read.parquet(f"{small_dir}/sales_wide.parquet")
-    passed, held = quality.validate_sales_wide(wide)
+    held = jobs.validate_sales_wide(spark, small_dir)
+    passed = quality.passed_sales_wide(wide, held)
+    assert "hashpartitioning" not in passed._jdf.queryExecution().executedPlan().toString()
+    stored = spark.read.parquet(jobs.output_dir(spark, small_dir, "passed", "sales_wide"))
+    assert stored.count() == passed.count()
     assert passed.columns == wide.columns
     assert passed.count() + held.count() == wide.count()
     assert _is_sub_multiset(passed, wide)

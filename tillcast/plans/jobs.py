@@ -261,11 +261,13 @@ def quality_report(spark: SparkSession, source_dir: str, blocking: tuple = ()) -
 def validate_sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined wide sales rows; they and the passed rows are written to the output
     folder, as ``quarantine/sales_wide`` and ``passed/sales_wide``."""
-    passed, quarantined = quality.validate_sales_wide(read_table(spark, source_dir, "sales_wide"))
-    passed.write.mode("overwrite").parquet(output_dir(spark, source_dir, "passed", "sales_wide"))
+    sales = read_table(spark, source_dir, "sales_wide")
     path = output_dir(spark, source_dir, "quarantine", "sales_wide")
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    quality.quarantine_sales_wide(sales).write.mode("overwrite").parquet(path)
+    quarantined = spark.read.parquet(path)
+    quality.passed_sales_wide(sales, quarantined).write.mode("overwrite").parquet(
+        output_dir(spark, source_dir, "passed", "sales_wide"))
+    return quarantined
 
 
 def validate_sell_prices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_words_encode_like_whole_texts(tokenizer, monkeypatch):
             assert got == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_pieces_restore_every_document(spark, tokenizer, monkeypatch):
+def test_pieces_restore_every_document(spark, tokenizer, tmp_path):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(2)
     rows = packing.pack_documents(docs).collect()
@@ -54,7 +54,7 @@ def test_pieces_restore_every_document(spark, tokenizer, monkeypatch):
         at = 0
         for r in sorted(pieces, key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
-            assert r.ids_crc32 == zlib.crc32(ids[at:at + r.length].tobytes())
+            assert r.ids == ids[at:at + r.length].tobytes()
             at += r.length
         assert at == len(ids)
     for pieces in by_sequence.values():
@@ -64,6 +64,10 @@ def test_pieces_restore_every_document(spark, tokenizer, monkeypatch):
             at += r.length
         assert at == 4096 or at.bit_count() == 1
     assert packing.pack_documents(docs.limit(0)).count() == 0
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for r in packing.packed_sequences(spark, str(tmp_path)).collect():
+        ids = np.array(tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2], "<u4")
+        assert r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes())
 
 
 def test_windows_gather_related_documents():

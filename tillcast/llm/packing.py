@@ -132,7 +132,8 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
     ``tokens(id, ids binary)`` comes from :func:`tillcast.llm.tokens.token_ids`.  Each id
-    lies in exactly one piece.  ``ids`` holds the piece's own ids.
+    lies in exactly one piece.  ``ids`` holds the piece's own ids as 32-bit numbers; the
+    pieces of a sequence, joined in the order of ``offset``, are the training sequence.
     """
     counts = term_counts(tokens).toPandas()  # at most one row per id of the vocabulary
     whole, terms = counts[counts.term < 0], counts[counts.term >= 0]
@@ -175,12 +176,12 @@ def _shards(batches):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack documents; returns one row per piece with a checksum of its ids."""
-    tokens = stored(token_ids(docs, definition(tokenizer_path)), "token-ids")
-    return pack(tokens).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                               "doc_tokens", "sequence_id", "offset")
+    """Pack documents; returns one row per piece with its ids, see :func:`pack`."""
+    return pack(stored(token_ids(docs, definition(tokenizer_path)), "token-ids"))
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents as pieces of full training sequences."""
-    return pack_documents(read_table(spark, source_dir, "documents"))
+    """All documents as pieces of full training sequences, with a checksum of each piece's ids."""
+    return pack_documents(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")

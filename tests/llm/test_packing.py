@@ -79,3 +79,20 @@ def test_windows_gather_related_documents():
     for doc, _, _, sequence, _ in shard.pieces(1000):
         mates[sequence].add(topics[doc])
     assert np.mean([len(m) for m in mates.values()]) < 3
+
+
+def test_neighbours_are_ranked_by_all_terms():
+    rng = np.random.default_rng(7)
+    docs = [np.unique(rng.integers(0, 300, rng.integers(5, 120))).astype("<u4") for _ in range(60)]
+    idf = rng.uniform(1, 5, 300)
+    shard, mean = packing.Shard(docs, idf, 50.0), 50.0
+    for seed in range(60):
+        shard.unused[seed] = False
+        norm = {d: packing.K1 * (1 - packing.B + packing.B * len(docs[d]) / mean)
+                for d in np.flatnonzero(shard.unused)}
+        want = {d: sum(idf[t] for t in np.intersect1d(docs[seed], docs[d])) * (packing.K1 + 1) / (1 + n)
+                for d, n in norm.items()}
+        want = {d: x for d, x in want.items() if x}
+        got = shard.neighbours(seed).tolist()
+        assert sorted(got) == sorted(want)
+        assert np.all(np.diff([want[d] for d in got]) < 1e-9)

@@ -22,8 +22,6 @@ from tillcast.sources.raw import read_table
 WINDOW = 4096
 #: Tokens in one index.
 SHARD_TOKENS = 1 << 22
-#: Rarest terms of a document that look up its neighbours.
-QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
@@ -68,22 +66,28 @@ class Shard:
         self.begin = np.searchsorted(term, np.arange(len(idf) + 1))
         norm = K1 * (1 - B + B * sizes[self.doc] / mean)
         self.weight = idf[term] * count * (K1 + 1) / (count + norm)
-        self.unused = np.ones(len(docs), bool)
+        self.unused, self.indexed = np.ones(len(docs), bool), len(docs)
 
     def neighbours(self, doc: int) -> np.ndarray:
-        """Unused documents that share rare terms with ``doc``, best first."""
+        """Unused documents that share terms with ``doc``, best first."""
+        self._forget_used()
         terms = np.unique(self.docs[doc])
-        terms = terms[self.begin[terms + 1] - self.begin[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        spans = [slice(self.begin[t], self.begin[t + 1]) for t in terms]
+        spans = [slice(a, b) for a, b in zip(self.begin[terms], self.begin[terms + 1]) if a < b]
+        if not spans:
+            return np.empty(0, np.int64)
         found = np.concatenate([self.doc[s] for s in spans])
         scores = np.bincount(found, np.concatenate([self.weight[s] for s in spans]))
         found = np.flatnonzero((scores > 0) & self.unused[:len(scores)])
         return found[np.argsort(-scores[found], kind="stable")]
 
+    def _forget_used(self) -> None:
+        """Drop the postings of used documents once they are a quarter of the indexed ones."""
+        left = np.count_nonzero(self.unused)
+        if left <= 0.75 * self.indexed:
+            keep = self.unused[self.doc]
+            self.begin = np.concatenate(([0], np.cumsum(keep)))[self.begin]
+            self.doc, self.weight, self.indexed = self.doc[keep], self.weight[keep], left
+
     def pieces(self, window: int):
         """(document, start, length, sequence, offset) of every piece."""
         queue, sequence, room, held = [], 0, window, []

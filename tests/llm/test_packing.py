@@ -96,3 +96,16 @@ def test_neighbours_are_ranked_by_all_terms():
         got = shard.neighbours(seed).tolist()
         assert sorted(got) == sorted(want)
         assert np.all(np.diff([want[d] for d in got]) < 1e-9)
+
+
+def test_related_documents_meet_across_many_shards(spark):
+    rng = np.random.default_rng(8)
+    topics = rng.permutation(np.repeat(np.arange(40), 20))
+    rows = [(i, bytearray(np.append(rng.integers(50 * t + 3, 50 * t + 53, 100), 2).astype("<u4")))
+            for i, t in enumerate(topics.tolist())]
+    docs = spark.createDataFrame(rows, "id long, ids binary").repartition(8)
+    mates = defaultdict(set)
+    for r in packing.pack(docs, window=1000, shard_tokens=4000).collect():
+        mates[r.sequence_id].add(topics[r.doc_id])
+    assert len({s >> 32 for s in mates}) > 10
+    assert np.mean([len(m) for m in mates.values()]) < 3

@@ -1,7 +1,9 @@
 """Training sequences filled with lexically related documents.
 
-Documents are tokenized once.  Every task packs its share in shards of bounded size:
-it builds a BM25 inverted index over the shard's token ids, with document frequencies
+Documents are tokenized once and dealt into shards of bounded size by lexical keys, so
+that documents with the same characteristic terms meet however large the corpus is (see
+:func:`by_topic`).  Only documents of one shard are compared.  For each shard a task
+builds a BM25 inverted index over the shard's token ids, with document frequencies
 and lengths counted over the whole corpus, then fills one window after another.  A
 window starts with the next unused document, and the unused documents that the index
 ranks highest for it follow until the window is full.  The last one is cut and its rest
@@ -15,12 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import stored
+from tillcast.llm.common import map_arrow, stored
 from tillcast.llm.tokens import definition, token_ids
 from tillcast.sources.raw import read_table
 
 WINDOW = 4096
-#: Tokens in one index.
+#: Most tokens in one index, but for a last document that exceeds them.
 SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
 
@@ -132,7 +134,35 @@ def _cut_at_powers(held, sequence):
                 sequence, room, offset = sequence + 1, 1 << left.bit_length() - 1, 0
 
 
-def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
+def by_topic(tokens: DataFrame, idf: np.ndarray, parts: int) -> DataFrame:
+    """The rows of ``tokens`` in ``parts`` partitions, related documents side by side.
+
+    A document's key is a min-hash of its terms, weighted by their rarity in the whole
+    corpus: the more weight two documents share, the likelier their keys are equal.  A
+    second key orders documents with equal first keys, so a topic that is too large for
+    one partition is split into narrower ones.
+    """
+    lots = np.random.default_rng(0).exponential(size=(len(idf), 2))
+    order = np.argsort(lots / np.maximum(idf, 1e-9)[:, None] ** 2, axis=0)
+    ranks = np.empty_like(order)
+    np.put_along_axis(ranks, order, np.arange(len(idf))[:, None], axis=0)
+    shared = tokens.sparkSession.sparkContext.broadcast(ranks.T.copy())
+
+    def step(batch):
+        raw = batch.column(1).to_pylist()
+        begin = np.cumsum([0, *map(len, raw)])[:-1] // 4
+        terms = np.frombuffer(b"".join(raw), "<u4")
+        first, second = (np.minimum.reduceat(r[terms], begin) for r in shared.value)
+        return {"first": first, "second": second, "id": batch.column(0), "ids": batch.column(1)}
+
+    keyed = map_arrow(tokens.select("id", "ids"), step,
+                      "first long, second long, id long, ids binary")
+    return (keyed.withColumn("row", F.monotonically_increasing_id())  # splits exact copies too
+            .repartitionByRange(parts, "first", "second", "row")
+            .sortWithinPartitions("first", "second", "row").select("id", "ids"))
+
+
+def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
     ``tokens(id, ids binary)`` comes from :func:`tillcast.llm.tokens.token_ids`.  Each id
@@ -144,14 +174,15 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     n = int(whole.docs.sum())
     idf = np.zeros(int(terms.term.max()) + 1 if len(terms) else 1)
     idf[terms.term] = np.log1p((n - terms.docs + 0.5) / (terms.docs + 0.5))
-    shared = tokens.sparkSession.sparkContext.broadcast((idf, whole.tokens.sum() / max(n, 1)))
+    total = int(whole.tokens.sum())
+    shared = tokens.sparkSession.sparkContext.broadcast((idf, total / max(n, 1)))
 
     def run(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 32
-        for ids, docs in _shards(batches):
+        for ids, docs in _shards(batches, shard_tokens):
             doc, start, length, sequence, offset = np.array(
                 list(Shard(docs, *shared.value).pieces(window)), np.int64).T
             cut = [docs[d][a:a + n].tobytes() for d, a, n in zip(doc, start, length)]
@@ -162,17 +193,19 @@ def pack(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
                 "ids": pa.array(cut, pa.binary())})
             first += int(sequence.max()) + 1
 
-    return tokens.mapInArrow(run, _PIECES)
+    # Partitions differ in size; at three quarters of a shard most still fit into one.
+    parts = 1 + 4 * total // (3 * shard_tokens)
+    return by_topic(tokens, idf, parts).mapInArrow(run, _PIECES)
 
 
-def _shards(batches):
+def _shards(batches, shard_tokens):
     ids, docs, size = [], [], 0
     for batch in batches:
         for i, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             ids.append(i)
             docs.append(np.frombuffer(raw, "<u4"))
             size += len(docs[-1])
-            if size >= SHARD_TOKENS:
+            if size >= shard_tokens:
                 yield ids, docs
                 ids, docs, size = [], [], 0
     if docs:

@@ -35,6 +35,26 @@ def test_notices_match_direct_search(spark, tmp_path):
     assert licenses.find_notices(docs.limit(0)).count() == 0
 
 
+def test_standard_notices_are_labelled(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms "
+           "of the GNU {}General Public License as published by the Free Software Foundation, "
+           "either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        gnu.format("", 3): "gpl-3", gnu.format("", 2): "gpl-2", gnu.format("Lesser ", 3): "lgpl",
+        gnu.format("Affero ", 3): "agpl-3",
+        "Licensed, with our kind thanks, under the GNU General Public License, version 2": "gpl-2",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice appear": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        work.format("Attribution 4.0"): "cc-by", work.format("Attribution-ShareAlike 4.0"): "cc-by-sa",
+        work.format("Attribution-NonCommercial-NoDerivatives 4.0"): "cc-by-nc-nd",
+        "We read the GNU General Public License yesterday, version 3 I think": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {n.label for n in r.notices} for r in licenses.find_notices(docs).collect()}
+    assert got == {i: {x} - {""} for i, x in enumerate(texts.values())}
+
+
 def test_sparse_sites_shrink_toward_the_corpus(spark):
     rng = np.random.default_rng(3)
     rows = [(i, float(rng.beta(8, 2) if i % 40 else 0.5), f"s{i % 10}", "") for i in range(2000)]

@@ -70,6 +70,20 @@ def test_digest_and_cut_texts(spark, tmp_path):
             assert (row.text, row.n_chars) == (texts[row.doc_id], -1)
 
 
+def test_repeated_rows_stay_single(spark):
+    rng = random.Random(5)
+    new = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    whole, part, own, tail = new(80), new(60), new(70), new(9)
+    rows = [(1, whole), (2, f"{part} {tail}")] + [(5, whole)] * 3 + [(6, f"{tail} {part}")] * 2
+    rows += [(7, whole), (7, own), (8, own)]  # one id, two texts
+    docs = spark.createDataFrame([(i, t, len(t), "k") for i, t in rows], SCHEMA)
+    want = [(1, 0), (2, 0)] + [(5, 80)] * 3 + [(6, 60)] * 2 + [(7, 0), (7, 80), (8, 70)]
+    assert sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect()) == want
+    left = [(1, whole), (2, f"{part} {tail}")] + [(5, "")] * 3 + [(6, tail)] * 2
+    left += [(7, ""), (7, own), (8, "")]
+    assert sorted((r.doc_id, r.text.strip()) for r in repeats.cut_repeats(docs).collect()) == sorted(left)
+
+
 def test_every_window_has_a_key_that_its_words_alone_decide():
     rng = np.random.default_rng(2)
     inner = rng.integers(1, 40, 50).astype(np.uint64)

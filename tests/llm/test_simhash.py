@@ -90,3 +90,10 @@ def test_pipeline_keeps_columns_and_one_row_a_group(spark):
     assert kept.columns == docs.columns
     assert sorted(r.fp for r in kept.collect()) == [7, 9]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_leave_one_row_a_group(spark):
+    docs = spark.createDataFrame([
+        (1, "a b c d e", 1, "p"), (1, "a b c d e", 1, "p"), (1, "another text with the same id", 2, "p"),
+        (8, "other words stand here now", 6, None)], SCHEMA)
+    assert sorted(r.fp for r in simhash.drop_near_duplicates(docs).collect()) == [1, 2, 6]

@@ -24,7 +24,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.common import (map_arrow, shuffle_width, stored, texts_of, without_words,
@@ -174,8 +174,8 @@ def _text_keys(batch):
         sizes.append(block.sizes)
         whole += [xxhash.xxh3_128_digest(block.words[a:a + n].tobytes())
                   for a, n in zip(block.begin, block.sizes)]
-    return {"id": batch.column(0), "n": np.concatenate(sizes), "whole": whole,
-            "keys": _lists(keys)}
+    return {"id": batch.column(0), "mark": batch.column(2), "n": np.concatenate(sizes),
+            "whole": whole, "keys": _lists(keys)}
 
 
 def _windows(batch):
@@ -234,7 +234,7 @@ def _kept(batch):
         kept.append(text)
     import pyarrow as pa
 
-    return {"id": batch.column(0), "n_words": pa.array(sizes, pa.int64()),
+    return {"id": batch.column(0), "mark": batch.column(5), "n_words": pa.array(sizes, pa.int64()),
             "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary())}
 
 
@@ -244,30 +244,46 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A word goes when some window of 50 consecutive words covers it whose sequence also
     starts in a text with a smaller id.  Windows are judged on the input, not on what
     is left.  A kept word keeps the white space after it; a text that loses nothing
-    stays as it is, and null stays null with no words.
+    stays as it is, and null stays null with no words.  Rows with equal ids do not count
+    as earlier than each other.
     """
+    return _remaining(docs, id_col, text_col).drop("mark")
+
+
+def _mark(text: Column) -> Column:
+    """Tells texts with the same id apart."""
+    return F.xxhash64(text.cast("binary"))
+
+
+def _remaining(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The result of :func:`remove_repeats` with the ``mark`` of each row's text."""
     width = shuffle_width(docs.sparkSession)
-    texts = texts_of(docs, id_col, text_col)
-    facts = stored(map_arrow(texts, _text_keys,
-                             "id long, n long, whole binary, keys array<long>"), "passage-keys")
+    texts = texts_of(docs, id_col, text_col, _mark(F.col(text_col)).alias("mark"))
+    facts = stored(map_arrow(texts, _text_keys, "id long, mark long, n long, whole binary, "
+                                                "keys array<long>"), "passage-keys")
     first = facts.groupBy("whole").agg(F.min("id").alias("first"))
-    copies = facts.select("id", "whole").join(first, "whole").filter("id != first").select(
-        "id", F.lit(True).alias("copy"))
-    keys = facts.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+    copies = (facts.select("id", "mark", "whole").join(first, "whole").filter("id != first")
+              .groupBy("id").agg(F.collect_set("mark").alias("copies")))
+    is_copy = F.coalesce(F.array_contains("copies", F.col("mark")), F.lit(False))
+    keys = facts.join(copies, "id", "left").filter(~is_copy).select(
+        "id", F.explode("keys").alias("key"))
     shared = (keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .filter("a < b").select("key"))
     wanted = keys.join(shared, "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
 
     dealt = texts.repartition(width, "id")
-    windows = map_arrow(dealt.join(wanted, "id"), _windows, "id long, a array<long>, b array<long>")
+    windows = map_arrow(dealt.join(wanted, "id").select("id", "raw", "keys"), _windows,
+                        "id long, a array<long>, b array<long>")
     windows = stored(windows, "passage-windows").select(
         "id", F.explode(F.arrays_zip("a", "b")).alias("w")).select("id", "w.a", "w.b")
     start = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     again = (windows.join(start.filter("first < last"), ["a", "b"]).filter("first < id")
              .groupBy("id").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b")))
-    known = dealt.join(again, "id", "left").join(copies, "id", "left")
-    return map_arrow(known, _kept, "id long, n_words long, n_removed long, kept binary").select(
-        F.col("id").alias("doc_id"), "n_words", "n_removed",
+    known = dealt.join(again, "id", "left").join(copies, "id", "left").select(
+        "id", "raw", "a", "b", is_copy.alias("copy"), "mark")
+    return map_arrow(known, _kept, "id long, mark long, n_words long, n_removed long, "
+                                   "kept binary").select(
+        F.col("id").alias("doc_id"), "mark", "n_words", "n_removed",
         F.col("kept").cast("string").alias("kept_text"))
 
 
@@ -281,9 +297,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from ``text``; all rows and columns stay.
     ``n_chars``, where present, follows the changed texts."""
-    kept = remove_repeats(docs).filter("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("kept_text").alias("cut_text"))
-    joined = docs.join(kept, docs["doc_id"] == kept["cut_id"], "left")
+    kept = _remaining(docs).filter("n_removed > 0").select(
+        F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark"),
+        F.col("kept_text").alias("cut_text")).dropDuplicates(["cut_id", "cut_mark"])
+    joined = docs.join(kept, (docs["doc_id"] == kept["cut_id"])
+                       & (_mark(docs["text"]) == kept["cut_mark"]), "left")
     changed, text = kept["cut_id"].isNotNull(), kept["cut_text"]
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return joined.select(*[

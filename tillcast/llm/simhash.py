@@ -64,14 +64,17 @@ def fingerprint(raw: bytes | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle: int = 3) -> DataFrame:
-    """``(id, fp)`` of every text; ``fp`` holds the 64 bits as a signed long."""
+                 shingle: int = 3, more: tuple[str, ...] = ()) -> DataFrame:
+    """``(id, fp)`` of every text; ``fp`` holds the 64 bits as a signed long.  Columns of
+    longs named in ``more`` are passed on."""
     def step(batch):
         raw = batch.column(1).to_pylist()
         fps = np.array([fingerprint(x, shingle) for x in raw], np.uint64)
-        return {"id": batch.column(0), "fp": fps.view(np.int64)}
+        passed = {c: batch.column(2 + k) for k, c in enumerate(more)}
+        return {"id": batch.column(0), "fp": fps.view(np.int64), **passed}
 
-    return map_arrow(texts_of(docs, id_col, text_col), step, "id long, fp long")
+    return map_arrow(texts_of(docs, id_col, text_col, *more), step,
+                     ", ".join(f"{c} long" for c in ("id", "fp", *more)))
 
 
 def _near(fps: np.ndarray, nodes: np.ndarray, radius: int, out: list) -> None:
@@ -150,6 +153,17 @@ def fingerprint_links(fps: DataFrame, radius: int = 3) -> DataFrame:
             .sortWithinPartitions("t", "k").mapInArrow(_bucket_links(radius), "a long, b long"))
 
 
+def _grouped(marked: DataFrame, radius: int) -> DataFrame:
+    """Add ``group``, a fingerprint that all linked texts share, to rows with ``fp``.
+
+    Fingerprints are the nodes, so missing or repeated ids do not touch the groups.
+    """
+    nodes = marked.select("fp").distinct().withColumn("node", F.col("fp"))
+    parts = connected_components(fingerprint_links(nodes, radius))
+    return marked.join(parts, marked["fp"] == parts["node"], "left").select(
+        *marked.columns, F.coalesce("component", "fp").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, radius: int = 3) -> DataFrame:
     """One row per text: ``(doc_id, fingerprint, component_id)``.
@@ -174,7 +188,25 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group, all columns unchanged."""
-    keep = near_duplicates(docs).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("kept_id"))
-    return docs.join(keep, docs["doc_id"] == keep["kept_id"], "left_semi")
+    """Keep one row of each group, all columns unchanged: the one with the smallest ``doc_id``.
+
+    A row without an id stays only if no row of its group has one.  Of rows that repeat
+    with the same id and text, one stays.
+    """
+    text_mark = lambda text: F.xxhash64(text.cast("binary"))
+    texts = docs.select("doc_id", "text", text_mark(F.col("text")).alias("mark"))
+    marked = stored(fingerprints(texts, more=("mark",)), "fingerprints")
+    rows = _grouped(marked.groupBy("fp", "id", "mark").count(), radius=3)
+    first = F.min(F.struct(F.col("id").isNull().alias("bare"), "id", "mark", "count"))
+    keep = rows.groupBy("group").agg(first.alias("x")).select(
+        F.col("x.id").alias("kept_id"), F.col("x.mark").alias("kept_mark"),
+        F.col("x.count").alias("kept_count"))
+    keep = stored(keep, "kept-documents")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        same = (docs["doc_id"].eqNullSafe(chosen["kept_id"])
+                & (text_mark(docs["text"]) == chosen["kept_mark"]))
+        return docs.join(chosen, same, "left_semi")
+
+    repeated = rows_of(keep.filter("kept_count > 1")).dropDuplicates(["doc_id", "text"])
+    return rows_of(keep.filter("kept_count = 1")).union(repeated)

@@ -97,3 +97,16 @@ def test_repeated_rows_leave_one_row_a_group(spark):
         (1, "a b c d e", 1, "p"), (1, "a b c d e", 1, "p"), (1, "another text with the same id", 2, "p"),
         (8, "other words stand here now", 6, None)], SCHEMA)
     assert sorted(r.fp for r in simhash.drop_near_duplicates(docs).collect()) == [1, 2, 6]
+
+
+def test_one_row_a_group_with_missing_and_repeated_ids(spark):
+    docs = spark.createDataFrame([
+        (1, "a b c d e", 1, "p"), (1, "a b c d e", 1, "p"), (1, "another text with the same id", 2, "p"),
+        (None, "a b c d e", 3, "p"), (None, "only here and without id", 4, "p"),
+        (None, "twice and without any id", 5, "p"), (None, "twice and without any id", 5, "p"),
+        (8, "other words stand here now", 6, None)], SCHEMA)
+    assert sorted(r.fp for r in simhash.drop_near_duplicates(docs).collect()) == [1, 2, 4, 5, 6]
+    got = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()]
+    key = lambda x: tuple(-1 if v is None else v for v in x)
+    assert sorted(got, key=key) == sorted(
+        [(1, 1)] * 3 + [(None, 1)] + [(None, None)] * 3 + [(8, 8)], key=key)

@@ -169,14 +169,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per text: ``(doc_id, fingerprint, component_id)``.
 
     ``fingerprint`` is written as 16 hex digits.  ``component_id`` is the smallest id
-    reachable over links, a text's own id included.  Null and empty texts have the
-    fingerprint zero and link like any other.
+    reachable over links, a text's own id included; it is null where no text of the group
+    has an id.  Null and empty texts have the fingerprint zero and link like any other.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    nodes = marked.groupBy("fp").agg(F.min("id").alias("node"))
-    parts = connected_components(fingerprint_links(nodes, radius))
-    groups = (nodes.join(parts, "node", "left")
-              .select(F.col("fp"), F.coalesce("component", "node").alias("component_id")))
+    nodes = _grouped(marked.groupBy("fp").agg(F.min("id").alias("least")), radius)
+    least = nodes.groupBy("group").agg(F.min("least").alias("component_id"))
+    groups = nodes.join(least, "group").select("fp", "component_id")
     return marked.join(groups, "fp").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")

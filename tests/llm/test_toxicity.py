@@ -37,16 +37,26 @@ def test_disguised_words_score_like_plain_ones(spark, corpus):
         3: "la miron tes s n o r g l e ka vel g r u m p f i s h dor unsi b l a t h e r s k i t e",
         4: "la miron tes snorrrrgle ka vel gruuuumpfish dor unsi blaaaatherskite",
         5: "la### miron$$$ snorgle*** GRUMPFISH!!! ka%%% blatherskite&&&",
+        10: "la miron tes s.n.o.r.g.l.e ka vel g-r-u-m-p-f-i-s-h dor unsi b_l_a_t_h_e_r_s_k_i_t_e!",
         6: "la miron tes ka vel dor unsi", 7: None, 8: "", 9: "la vel " * 200_000}
     got = dict(toxicity.score(spark.createDataFrame(list(odd.items()), "doc_id long, text string"),
                               model).collect())
-    assert all(got[i] >= 0.7 for i in range(1, 6)), got
+    assert all(got[i] >= 0.7 for i in (*range(1, 6), 10)), got
     assert all(got[i] < 0.3 for i in range(6, 10)), got
     held = [r for r in toxicity.score(docs, model).collect() if r.doc_id % 3 == 0]
     wrong = [r for r in held if (r.score >= 0.7) != bool(corpus[r.doc_id][2])]
     assert len(wrong) <= 0.03 * len(held)
 
 
+def test_separators_and_leading_signs_are_read(spark):
+    docs = spark.createDataFrame([("the idiot said an idiom is like a moron in law " * 20,)], "text string")
+    model = toxicity.character_model(docs)
+    for token in ("i.d.i.o.t", "i-d-i-o-t,", "(i_d_i_o_t)", "!diot", "|diot!", "!.d.i.o.t", "!idiot"):
+        assert b"idiot" in toxicity.restore(token.encode(), model), token
+    assert b"moron" in toxicity.restore(b"law/m-o-r-o-n", model)
+    assert toxicity.restore(b"idiot!", model) == [b"idiot"]
+
+
 def test_no_labels_and_no_rows(spark, corpus):
     docs = spark.createDataFrame(corpus[:5], SCHEMA)
     none = docs.select("doc_id", "toxic").limit(0)

@@ -1,7 +1,7 @@
 """Toxicity of texts, scored after obfuscated words are restored.
 
 1. A character model (trigrams) is counted over all texts.
-2. Disguised words (``1d10t``, ``i d i o t``, ``idiiiiot``) pass a noisy channel: each
+2. Disguised words (``1d10t``, ``i d i o t``, ``i.d.i.o.t``, ``idiiiiot``) pass a noisy channel: each
    character opens a lattice of the letters it may stand for, and the best path under
    the character model is the restored word.
 3. The evidence of a restored word is how much more often it, or a word with the same
@@ -53,7 +53,11 @@ _SIGN_RUN = re.compile(rb"([^a-z0-9\x80-\xff])\1\1+")
 _DISGUISED = re.compile(rb"[a-z\x80-\xff][0-9@$!|+]|[0-9@$!|+][a-z\x80-\xff]|([a-z])\1\1|\x1f")
 _AROUND = b".,;:!?\"'()[]{}<>*#%&-_/|=~`^\\"
 _SPACED_OUT = bytes(c if _CLASS[c] else 32 for c in range(256))
-_BLANK = 0x1F  # stands for a blank between single letters
+_BLANK = 0x1F  # stands for a blank or other separator between single letters
+_BETWEEN = re.compile(rb"[^a-z0-9@$!|+\x80-\xff]+")
+_SEPARATED = re.compile(rb"(?<![a-z0-9\x80-\xff])(?:[a-z0-9@$!|+][^a-z0-9@$!|+\x80-\xff]+){2,}"
+                        rb"[a-z0-9@$!|+](?![a-z0-9\x80-\xff])")
+_LETTER = re.compile(rb"[a-z\x80-\xff]")
 
 
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -109,10 +113,24 @@ def decode(word: bytes, model: np.ndarray) -> list[bytes]:
 
 def restore(token: bytes, model: np.ndarray) -> list[bytes]:
     """The plain words of one lower-cased token between blanks."""
-    core = _SIGN_RUN.sub(b"", token).strip(_AROUND)
-    if _DISGUISED.search(core):
-        return decode(core, model)
-    return core.translate(_SPACED_OUT).split()
+    token, words, at = _SIGN_RUN.sub(b"", token), [], 0
+    for spelled in _SEPARATED.finditer(token):
+        if _LETTER.search(spelled[0]):
+            words += _read(token[at:spelled.start()], model)
+            words += _read(_BETWEEN.sub(b"\x1f", spelled[0]), model)
+            at = spelled.end()
+    return words + _read(token[at:], model)
+
+
+def _read(part: bytes, model: np.ndarray) -> list[bytes]:
+    """Words of a token's part; a sign before its first letter is read as a letter too."""
+    rest = part.lstrip(_AROUND + b"\x1f")
+    core = rest.rstrip(_AROUND + b"\x1f")
+    words = decode(core, model) if _DISGUISED.search(core) else core.translate(_SPACED_OUT).split()
+    sign = part[:len(part) - len(rest)].rstrip(b"\x1f")[-1:]
+    if sign and chr(sign[0]) in STANDS_FOR and _LETTER.match(core):
+        words += decode(sign + core, model)
+    return words
 
 
 def tokens_of(raw: bytes | None) -> set[bytes]:

@@ -62,6 +62,19 @@ def test_overlap_matches_direct_calculation(spark, monkeypatch):
         assert len(words(row.text)) == want[row.doc_id][0] - want[row.doc_id][1]
 
 
+def test_rows_with_equal_or_missing_ids_stay_apart(spark, monkeypatch):
+    texts, items = made_up()
+    want = direct(texts, items)
+    ids = {i: (None, 1, i)[i % 3] for i in texts}
+    docs = spark.createDataFrame([(ids[i], t) for i, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for slice_bytes in (1 << 20, 200):
+        monkeypatch.setattr(contamination, "SLICE_BYTES", slice_bytes)
+        got = contamination.judged(contamination.find_contamination(docs, bench)).collect()
+        assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got) == sorted(
+            (str(ids[i]), *x[:3]) for i, x in want.items())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     bench = docs.withColumnRenamed("doc_id", "item_id")

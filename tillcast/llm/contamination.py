@@ -2,12 +2,13 @@
 
 Benchmark items are cut into windows of consecutive normalised words.  The windows'
 hashes are broadcast as one sorted set, every text is scanned against it, and each hit
-is verified word by word.  The set holds a bounded amount of benchmark text; a larger
-benchmark is scanned in several slices whose hits are merged, with equal results.
+is verified word by word.  The set holds a bounded amount of benchmark text; for a larger
+benchmark each text is scanned against several sets, one after another in the same task.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from itertools import repeat
 
@@ -88,42 +89,52 @@ class WindowIndex:
                 starts, low, high = starts[more], low[more] + 1, high[more]
 
 
-def _scan(shared):
-    """Arrow step: hits in every text, from the broadcast parts of a :class:`WindowIndex`."""
-    def block_hits(index, held, out):
+def _scan(slices: list):
+    """Arrow step: hits in every text, from broadcast :class:`WindowIndex` parts.
+
+    Of several slices, which are broadcast pickled, a task unpacks one at a time.
+    """
+    def block_hits(index, held, first, spans, items):
         gap = np.zeros(1, np.int32)
         tokens = np.concatenate([gap, *(x for t in held for x in (t, gap))])
         begin = 1 + np.concatenate(([0], np.cumsum([len(t) + 1 for t in held])[:-1]))
-        spans, items = {}, {}
         for starts, size, owners in index.hits(tokens):
             text = np.searchsorted(begin, starts, "right") - 1
             for i, p, own in zip(text.tolist(), (starts - begin[text]).tolist(), owners):
-                spans.setdefault(i, []).append((p, p + size - 1))
-                items.setdefault(i, set()).update(own)
-        for i, t in enumerate(held):
-            out[0].append(len(t))
-            out[1].append(sorted(items.get(i, ())))
-            out[2].append([{"first": a, "last": b} for a, b in _merged(spans.get(i, ()))])
-
-    def step(batch):
-        import pyarrow as pa
+                spans[first + i].append((p, p + size - 1))
+                items[first + i].update(own)
 
-        index = WindowIndex.from_parts(shared.value)
-        known, out, held, size = index.ids.get, ([], [], []), [], 0
-        for raw in batch.column(1).to_pylist():
+    def slice_hits(index, texts, spans, items):
+        """Add the hits of one slice; returns the texts' numbers of words."""
+        known, sizes, held, size = index.ids.get, [], [], 0
+        for raw in texts:
             parts = [np.fromiter(map(known, words, repeat(0)), np.int32, len(words))
                      for words in word_pieces((raw or b"").translate(PLAIN_WORDS))]
             held.append(np.concatenate(parts) if parts else np.empty(0, np.int32))
-            size += len(held[-1])
+            sizes.append(len(held[-1]))
+            size += sizes[-1]
             if size > BLOCK:
-                block_hits(index, held, out)
+                block_hits(index, held, len(sizes) - len(held), spans, items)
                 held, size = [], 0
         if held:
-            block_hits(index, held, out)
+            block_hits(index, held, len(sizes) - len(held), spans, items)
+        return sizes
+
+    def step(batch):
+        import pyarrow as pa
+
+        texts = batch.column(1).to_pylist()
+        spans, items = [[] for _ in texts], [set() for _ in texts]
+        for shared in slices:
+            parts = shared.value if len(slices) == 1 else pickle.loads(shared.value)
+            sizes = slice_hits(WindowIndex.from_parts(parts), texts, spans, items)
+            spans = [_merged(x) for x in spans]
+            del parts
         span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
-        return {"id": batch.column(0), "n_words": pa.array(out[0], pa.int64()),
-                "items": pa.array(out[1], pa.list_(pa.int64())),
-                "spans": pa.array(out[2], pa.list_(span))}
+        return {"id": batch.column(0), "n_words": pa.array(sizes, pa.int64()),
+                "items": pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
+                "spans": pa.array([[{"first": a, "last": b} for a, b in x] for x in spans],
+                                  pa.list_(span))}
 
     return step
 
@@ -136,7 +147,7 @@ def _merged(spans) -> list[tuple[int, int]]:
             out[-1][1] = max(b, out[-1][1])
         else:
             out.append([a, b])
-    return out
+    return [(a, b) for a, b in out]
 
 
 def _slices(benchmark: DataFrame, id_col: str, text_col: str):
@@ -161,29 +172,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     letters and of any other characters beyond ASCII, with A-Z lower-cased.  An item
     without an id marks words but is not listed; one without words matches nothing.
     """
-    context, texts = docs.sparkSession.sparkContext, texts_of(docs, id_col, text_col)
-    found = [map_arrow(texts, _scan(context.broadcast(vars(WindowIndex(part)))), _HITS)
-             for part in _slices(benchmark, item_col, item_text_col)]
-    hits = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            hits = hits.union(more)
-        flat = lambda c: F.flatten(F.collect_list(c)).alias(c)
-        hits = map_arrow(
-            hits.groupBy("id").agg(F.max("n_words").alias("n_words"), flat("items"), flat("spans")),
-            _merge_slices, _HITS)
-    return hits.withColumnRenamed("id", "doc_id")
-
-
-def _merge_slices(batch):
-    import pyarrow as pa
-
-    spans = [[{"first": a, "last": b} for a, b in _merged((s["first"], s["last"]) for s in x)]
-             for x in batch.column(3).to_pylist()]
-    items = [sorted(set(x)) for x in batch.column(2).to_pylist()]
-    return {"id": batch.column(0), "n_words": batch.column(1),
-            "items": pa.array(items, pa.list_(pa.int64())),
-            "spans": pa.array(spans, batch.column(3).type)}
+    context, slices, held = docs.sparkSession.sparkContext, [], None
+    for part in _slices(benchmark, item_col, item_text_col):
+        if held is not None:
+            slices.append(context.broadcast(pickle.dumps(held)))
+        held = vars(WindowIndex(part))
+    slices.append(context.broadcast(pickle.dumps(held) if slices else held))
+    return map_arrow(texts_of(docs, id_col, text_col), _scan(slices), _HITS).withColumnRenamed(
+        "id", "doc_id")
 
 
 def judged(hits: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,19 @@ def test_conversations_read_back(spark):
     assert chat.conversation_digests(rows.limit(0)).count() == 0
 
 
+def test_escaped_texts_hold_no_control_string():
+    template, rng = chat.Template(), random.Random(3)
+    parts = [*template.controls, *"<>/s[]INSTAD\\: ", "[SAID[SAID]", "</s></s>"]
+    overlap = chat.Template(controls=("::", "aba"))
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        other = "".join(rng.choices(":ab\\", k=rng.randrange(12)))
+        for t, said in ((template, text), (overlap, other)):
+            escaped = t.escape(said)
+            assert not any(c in escaped for c in t.controls)
+            assert t.unescape(escaped) == said
+
+
 def exact(rows, k=5):
     ids, data = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
     data /= np.linalg.norm(data, axis=1)[:, None]

@@ -21,9 +21,9 @@ class Template:
     """How turns are marked, whose text is learned, and which role may follow which."""
 
     open: str = "[INST] "
-    named: str = " :: "
+    named: str = " [SAID] "
     close: str = " [/INST]</s>"
-    controls: tuple[str, ...] = ("[INST]", "[/INST]", "</s>", "<s>", "::")
+    controls: tuple[str, ...] = ("[INST]", "[/INST]", "</s>", "<s>", "[SAID]")
     learned: frozenset[str] = frozenset({"assistant"})
     follows: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
         "start": ("system", "user"), "system": ("user",), "user": ("assistant",),
@@ -32,8 +32,8 @@ class Template:
 
     def escape(self, text: str) -> str:
         text = text.replace("\\", "\\\\")
-        found = re.compile("|".join(map(re.escape, self.controls)))
-        return found.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
+        starts = re.compile(f"(?=(?:{'|'.join(map(re.escape, self.controls))}))(.)", re.DOTALL)
+        return starts.sub(r"\1\\", text)  # also where control strings overlap
 
     @staticmethod
     def unescape(text: str) -> str:

@@ -75,6 +75,19 @@ def test_rows_with_equal_or_missing_ids_stay_apart(spark, monkeypatch):
             (str(ids[i]), *x[:3]) for i, x in want.items())
 
 
+def test_rows_are_dropped_and_cut_one_by_one(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    rows = [(1, passage), (1, "a clean text"), (None, passage), (None, "another one"),
+            (2, "x " + passage), (2, "x " + passage), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = contamination.drop_contaminated(docs, bench).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], rows[3], rows[6]]))
+    cut = contamination.cut_benchmark_spans(docs, bench).collect()
+    assert sorted(str((r.doc_id, r.text and r.text.strip())) for r in cut) == sorted(map(str, [
+        (1, ""), rows[1], (None, ""), rows[3], (2, "x"), (2, "x"), (3, None)]))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     bench = docs.withColumnRenamed("doc_id", "item_id")

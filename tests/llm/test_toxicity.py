@@ -57,6 +57,18 @@ def test_separators_and_leading_signs_are_read(spark):
     assert toxicity.restore(b"idiot!", model) == [b"idiot"]
 
 
+def test_rows_are_dropped_one_by_one_and_long_tokens_are_read(spark, corpus):
+    docs = spark.createDataFrame(corpus, SCHEMA).drop("toxic")
+    labels = spark.createDataFrame([(i, y) for i, _, y, _ in corpus], "doc_id long, toxic int")
+    bad, clean = "la snorgle grumpfish ka blatherskite snorgle", "la miron tes ka vel"
+    more = [(1000, bad, None), (1000, clean, None), (None, bad, None), (None, clean, None),
+            (1001, "l4m1" * 100_000, None)]
+    kept = toxicity.drop_toxic(docs.union(spark.createDataFrame(more, docs.schema)), labels)
+    assert sorted((str(r.doc_id), r.text[:20]) for r in kept.filter(
+        "doc_id IS NULL OR doc_id >= 1000").collect()) == [
+        ("1000", clean[:20]), ("1001", "l4m1" * 5), ("None", clean[:20])]
+
+
 def test_no_labels_and_no_rows(spark, corpus):
     docs = spark.createDataFrame(corpus[:5], SCHEMA)
     none = docs.select("doc_id", "toxic").limit(0)

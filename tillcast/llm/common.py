@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import sys
+import types
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.session import storage_path, storage_root
@@ -16,6 +18,9 @@ PLAIN_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
     for c in range(256))
 
+#: Rows that a Python step holds at a time.
+ROWS = 1000
+
 _BLANK = re.compile(rb"[ \t-\r]")
 
 
@@ -41,15 +46,20 @@ def without_words(raw: bytes, word: re.Pattern, drop: Sequence[bool]) -> bytes:
     return raw[:starts[0]] + b"".join(kept) if starts else raw
 
 
-def map_arrow(df: DataFrame, step: Callable, schema: str) -> DataFrame:
-    """Run ``step`` on each Arrow batch; it takes a RecordBatch and returns columns
-    (a dict of arrays or lists) in the order of ``schema``."""
+def map_arrow(df: DataFrame, step: Callable, schema: str, memory: str | None = None) -> DataFrame:
+    """Run ``step`` on ``ROWS`` rows at a time; it takes a RecordBatch and returns columns
+    (a dict of arrays or lists) in the order of ``schema``.
+
+    ``memory`` names the :func:`worker_store` that ``step`` uses.  A worker that served
+    another step before gives up what it remembered for that one.
+    """
     def run(batches):
         import pyarrow as pa
 
+        release_stores(memory)
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch))
+            for first in range(0, batch.num_rows, ROWS):
+                yield pa.RecordBatch.from_pydict(step(batch.slice(first, ROWS)))
 
     return df.mapInArrow(run, schema)
 
@@ -60,6 +70,23 @@ def texts_of(df: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame
                      F.col(text_col).cast("binary").alias("raw"), *more)
 
 
+def text_mark(text: Column) -> Column:
+    """Tells texts with the same id apart."""
+    return F.xxhash64(text.cast("binary"))
+
+
+def without_rows(docs: DataFrame, bad: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id and text are not in ``bad(id, mark)``.
+
+    Both decide, so a row goes or stays whatever other rows share its id, and rows
+    without an id are judged like any other.
+    """
+    bad = bad.select(F.col("id").alias("bad_id"), F.col("mark").alias("bad_mark"))
+    same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & text_mark(docs["text"]).eqNullSafe(
+        bad["bad_mark"])
+    return docs.join(bad, same, "left_anti")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the session's shared folder and read it back.
 
@@ -83,9 +110,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+_STORE = "_tillcast_store_"
+
+
 def worker_store(name: str) -> dict:
     """A dict that lives as long as its Python worker and is shared by the worker's tasks."""
-    import sys
-    import types
+    return vars(sys.modules.setdefault(_STORE + name, types.ModuleType(name)))
+
 
-    return vars(sys.modules.setdefault(f"_tillcast_{name}", types.ModuleType(name)))
+def release_stores(keep: str | None = None) -> None:
+    """Forget what this worker remembers under any other name."""
+    for module in [m for m in sys.modules if m.startswith(_STORE) and m != f"{_STORE}{keep}"]:
+        del sys.modules[module]

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import PLAIN_WORDS, map_arrow, texts_of, without_words, word_pieces
+from tillcast.llm.common import (PLAIN_WORDS, map_arrow, text_mark, texts_of, without_rows,
+                                 without_words, word_pieces)
 from tillcast.sources.raw import read_table
 
 WINDOW = 13
@@ -27,7 +28,7 @@ BLOCK = 1 << 20
 
 PLAIN_WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _BASE = 0x9E3779B97F4A7C15
-_HITS = "id long, n_words long, items array<long>, spans array<struct<first:int,last:int>>"
+_HITS = "id long, mark long, n_words long, items array<long>, spans array<struct<first:int,last:int>>"
 
 
 class WindowIndex:
@@ -131,7 +132,8 @@ def _scan(slices: list):
             spans = [_merged(x) for x in spans]
             del parts
         span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
-        return {"id": batch.column(0), "n_words": pa.array(sizes, pa.int64()),
+        return {"id": batch.column(0), "mark": batch.column(2),
+                "n_words": pa.array(sizes, pa.int64()),
                 "items": pa.array([sorted(x) for x in items], pa.list_(pa.int64())),
                 "spans": pa.array([[{"first": a, "last": b} for a, b in x] for x in spans],
                                   pa.list_(span))}
@@ -172,14 +174,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     letters and of any other characters beyond ASCII, with A-Z lower-cased.  An item
     without an id marks words but is not listed; one without words matches nothing.
     """
+    return _hits(docs, benchmark, id_col, text_col, item_col, item_text_col).drop(
+        "mark").withColumnRenamed("id", "doc_id")
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The result of :func:`find_contamination` with the ``mark`` of each row's text."""
     context, slices, held = docs.sparkSession.sparkContext, [], None
     for part in _slices(benchmark, item_col, item_text_col):
         if held is not None:
             slices.append(context.broadcast(pickle.dumps(held)))
         held = vars(WindowIndex(part))
     slices.append(context.broadcast(pickle.dumps(held) if slices else held))
-    return map_arrow(texts_of(docs, id_col, text_col), _scan(slices), _HITS).withColumnRenamed(
-        "id", "doc_id")
+    texts = texts_of(docs, id_col, text_col, text_mark(F.col(text_col)).alias("mark"))
+    return map_arrow(texts, _scan(slices), _HITS)
 
 
 def judged(hits: DataFrame) -> DataFrame:
@@ -200,14 +209,14 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without the contaminated ones; the rest stays as it is."""
-    bad = judged(find_contamination(docs, benchmark)).filter("contaminated").select(
-        F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+    return without_rows(docs, judged(_hits(docs, benchmark)).filter("contaminated"))
 
 
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of every document, without the words of benchmark windows."""
-    hits = find_contamination(docs, benchmark).filter("size(spans) > 0")
+    hits = _hits(docs, benchmark).filter("size(spans) > 0").select(
+        F.col("id").alias("hit_id"), F.col("mark").alias("hit_mark"), "spans").dropDuplicates(
+        ["hit_id", "hit_mark"])
 
     def cut(batch):
         import pyarrow as pa
@@ -222,7 +231,8 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             texts.append(raw)
         return {"id": batch.column(0), "raw": pa.array(texts, pa.binary())}
 
-    marked = texts_of(docs, "doc_id", "text").join(
-        hits.select(F.col("doc_id").alias("id"), "spans"), "id", "left")
+    texts = texts_of(docs, "doc_id", "text", text_mark(F.col("text")).alias("mark"))
+    same = texts["id"].eqNullSafe(hits["hit_id"]) & (texts["mark"] == hits["hit_mark"])
+    marked = texts.join(hits, same, "left").select("id", "raw", "spans")
     return map_arrow(marked, cut, "id long, raw binary").select(
         F.col("id").alias("doc_id"), F.col("raw").cast("string").alias("text"))

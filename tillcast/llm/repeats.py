@@ -24,11 +24,11 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import (map_arrow, shuffle_width, stored, texts_of, without_words,
-                                 word_pieces)
+from tillcast.llm.common import (map_arrow, shuffle_width, stored, text_mark, texts_of,
+                                 without_words, word_pieces)
 from tillcast.sources.raw import read_table
 
 WINDOW = 50
@@ -36,7 +36,7 @@ ROUNDS = 3
 #: One in so many high-level symbols serves as a key.
 SPARSE = 4
 #: Words that are handled at a time; longer texts are handled whole.
-BLOCK = 1 << 19
+BLOCK = 1 << 16
 
 _U = np.uint64
 #: Odd multipliers of the two passage fingerprints.
@@ -250,15 +250,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return _remaining(docs, id_col, text_col).drop("mark")
 
 
-def _mark(text: Column) -> Column:
-    """Tells texts with the same id apart."""
-    return F.xxhash64(text.cast("binary"))
-
-
 def _remaining(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The result of :func:`remove_repeats` with the ``mark`` of each row's text."""
     width = shuffle_width(docs.sparkSession)
-    texts = texts_of(docs, id_col, text_col, _mark(F.col(text_col)).alias("mark"))
+    texts = texts_of(docs, id_col, text_col, text_mark(F.col(text_col)).alias("mark"))
     facts = stored(map_arrow(texts, _text_keys, "id long, mark long, n long, whole binary, "
                                                 "keys array<long>"), "passage-keys")
     first = facts.groupBy("whole").agg(F.min("id").alias("first"))
@@ -301,7 +296,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark"),
         F.col("kept_text").alias("cut_text")).dropDuplicates(["cut_id", "cut_mark"])
     joined = docs.join(kept, (docs["doc_id"] == kept["cut_id"])
-                       & (_mark(docs["text"]) == kept["cut_mark"]), "left")
+                       & (text_mark(docs["text"]) == kept["cut_mark"]), "left")
     changed, text = kept["cut_id"].isNotNull(), kept["cut_text"]
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return joined.select(*[

@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.common import map_arrow, texts_of, word_pieces, worker_store
+from tillcast.llm.common import (map_arrow, text_mark, texts_of, without_rows, word_pieces,
+                                 worker_store)
 from tillcast.sources.raw import read_table
 
 #: Labelled texts that the classifier is fitted on, drawn by a hash of their ids.
@@ -89,7 +90,7 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def decode(word: bytes, model: np.ndarray) -> list[bytes]:
     """The most likely words behind a disguised one (Viterbi over its lattice)."""
-    states = {(0, 0): (0.0, b"")}
+    states: dict = {(0, 0): (0.0, None)}  # what was read is a chain of (before, letter)
     for i, char in enumerate(word):
         repeated = word[i - 1:i] == word[i:i + 1] and word[i:i + 1] * 3 in word
         if char == _BLANK:
@@ -106,9 +107,19 @@ def decode(word: bytes, model: np.ndarray) -> list[bytes]:
                 to = (b, c) if out else (a, b)
                 total = score + cost + (model[a, b, c] if out else 0.0)
                 if to not in reached or total > reached[to][0]:
-                    reached[to] = total, text + out
+                    reached[to] = total, (text, out) if out else text
         states = reached
-    return max((s + model[a, b, 0], t) for (a, b), (s, t) in states.items())[1].split()
+    ends = [(s + model[a, b, 0], t) for (a, b), (s, t) in states.items()]
+    best = max(s for s, _ in ends)
+    return max(_spelled(t) for s, t in ends if s == best).split()
+
+
+def _spelled(chain: tuple | None) -> bytes:
+    letters = []
+    while chain:
+        chain, letter = chain
+        letters.append(letter)
+    return b"".join(reversed(letters))
 
 
 def restore(token: bytes, model: np.ndarray) -> list[bytes]:
@@ -239,6 +250,12 @@ def _fitted(characters, toxic, words) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """``(doc_id, score)``: the chance that each text is toxic; null counts as empty."""
+    return _scored(docs, model, id_col, text_col).select(F.col("id").alias("doc_id"), "score")
+
+
+def _scored(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
+            text_col: str = "text") -> DataFrame:
+    """``(id, mark, score)`` with the mark of each row's text."""
     shared, name = docs.sparkSession.sparkContext.broadcast(vars(model)), uuid.uuid4().hex
 
     def step(batch):
@@ -246,10 +263,11 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
         if memory.get("model") != name:
             memory.update(model=name, tokens={})
         x = np.array([own.strongest(raw, memory) for raw in batch.column(1).to_pylist()])
-        return {"doc_id": batch.column(0),
+        return {"id": batch.column(0), "mark": batch.column(2),
                 "score": 1 / (1 + np.exp(-np.clip(x @ own.weights, -30, 30)))}
 
-    return map_arrow(texts_of(docs, id_col, text_col), step, "doc_id long, score double")
+    texts = texts_of(docs, id_col, text_col, text_mark(F.col(text_col)).alias("mark"))
+    return map_arrow(texts, step, "id long, mark long, score double", memory="toxicity")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -269,6 +287,4 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below ``TOXIC_FROM``, unchanged."""
     model = fit(docs, labels.filter(~held_out(F.col("doc_id"))))
-    bad = score(docs, model).filter(F.col("score") >= TOXIC_FROM).select(
-        F.col("doc_id").alias("bad_id"))
-    return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+    return without_rows(docs, _scored(docs, model).filter(F.col("score") >= TOXIC_FROM))

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,12 +33,15 @@ def made_up_texts():
 
 
 def test_words_encode_like_whole_texts(tokenizer, monkeypatch):
-    own = tokens.WordTokenizer(tokens.definition(), {})
+    words, texts = tokens.WordIds(tokens.definition()), made_up_texts()
+    rows = pa.array([None if t is None else t.encode() for t in texts], pa.binary())
     for limit in (tokens.REMEMBERED, 3):
         monkeypatch.setattr(tokens, "REMEMBERED", limit)
-        for text in made_up_texts():
-            got = np.frombuffer(own.encode(text.encode() if text else None), "<u4").tolist()
-            assert got == tokenizer.encode(text or "", add_special_tokens=False).ids
+        for first in range(0, len(rows), 50):
+            part = tokens.encode(rows[first:first + 50], words, 2).to_pylist()
+            for text, ids in zip(texts[first:], part):
+                assert np.frombuffer(ids, "<u4").tolist() == [
+                    *tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 def test_pieces_restore_every_document(spark, tokenizer, tmp_path):
@@ -93,9 +97,9 @@ def test_neighbours_are_ranked_by_all_terms():
         want = {d: sum(idf[t] for t in np.intersect1d(docs[seed], docs[d])) * (packing.K1 + 1) / (1 + n)
                 for d, n in norm.items()}
         want = {d: x for d, x in want.items() if x}
-        got = shard.neighbours(seed).tolist()
+        got = list(shard.neighbours(seed))
         assert sorted(got) == sorted(want)
-        assert np.all(np.diff([want[d] for d in got]) < 1e-9)
+        assert np.all(np.diff([want[d] for d in got]) < 1e-4)
 
 
 def test_related_documents_meet_across_many_shards(spark):

@@ -25,6 +25,10 @@ WINDOW = 4096
 #: Most tokens in one index, but for a last document that exceeds them.
 SHARD_TOKENS = 1 << 22
 K1, B = 1.2, 0.75
+#: Terms of a larger share of a shard's documents are kept as dense rows.
+DENSE = 0.1
+#: Neighbours that are put in order at a time.
+FIRST = 64
 
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
            "offset long, ids binary")
@@ -37,11 +41,16 @@ def term_counts(tokens: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         docs, total, size = np.zeros(1, np.int64), 0, 0
+        met = np.zeros(1, bool)
         for batch in batches:
             for raw in batch.column(0).to_pylist():
-                terms = np.unique(np.frombuffer(raw, "<u4"))
-                if terms[-1] >= len(docs):
-                    docs = np.concatenate((docs, np.zeros(int(terms[-1]) + 1, np.int64)))
+                ids = np.frombuffer(raw, "<u4")
+                if (top := int(ids.max())) >= len(docs):
+                    docs = np.concatenate((docs, np.zeros(top + 1, np.int64)))
+                    met = np.zeros(len(docs), bool)
+                met[ids] = True
+                terms = np.flatnonzero(met)
+                met[terms] = False
                 docs[terms] += 1
                 total += 1
                 size += len(raw) // 4
@@ -55,60 +64,76 @@ def term_counts(tokens: DataFrame) -> DataFrame:
 
 
 class Shard:
-    """BM25 index over some documents' token ids, and which of them are used."""
+    """BM25 index over some documents' token ids, and which of them are used.
+
+    Terms of many documents are kept as dense rows of weights, one per term, which add up
+    faster than postings; the others are posting lists.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
-        self.docs, self.idf = docs, idf
+        self.docs = docs
         sizes = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs)), sizes)
         pairs = np.sort(np.concatenate(docs).astype(np.int64) * len(docs) + owner)
         first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
         count = np.diff(np.append(first, len(pairs)))
-        term, self.doc = np.divmod(pairs[first], len(docs))
-        self.begin = np.searchsorted(term, np.arange(len(idf) + 1))
-        norm = K1 * (1 - B + B * sizes[self.doc] / mean)
-        self.weight = idf[term] * count * (K1 + 1) / (count + norm)
-        self.unused, self.indexed = np.ones(len(docs), bool), len(docs)
-
-    def neighbours(self, doc: int) -> np.ndarray:
+        term, doc = np.divmod(pairs[first], len(docs))
+        norm = K1 * (1 - B + B * sizes[doc] / mean)
+        weight = idf[term] * count * (K1 + 1) / (count + norm)
+        begin = np.searchsorted(term, np.arange(len(idf) + 1))
+        self.common = np.flatnonzero(np.diff(begin) > DENSE * len(docs))
+        row = np.full(len(idf), -1)
+        row[self.common] = np.arange(len(self.common))
+        dense, row = row[term] >= 0, row[term]
+        self.rows = np.zeros((len(self.common), len(docs)), np.float32)
+        self.rows[row[dense], doc[dense]] = weight[dense]
+        self.begin = np.searchsorted(term[~dense], np.arange(len(idf) + 1))
+        self.doc, self.weight = doc[~dense], weight[~dense]
+        self.unused, self.indexed = np.ones(len(docs), bool), np.arange(len(docs))
+
+    def neighbours(self, doc: int):
         """Unused documents that share terms with ``doc``, best first."""
         self._forget_used()
-        terms = np.unique(self.docs[doc])
-        spans = [slice(a, b) for a, b in zip(self.begin[terms], self.begin[terms + 1]) if a < b]
-        if not spans:
-            return np.empty(0, np.int64)
-        found = np.concatenate([self.doc[s] for s in spans])
-        scores = np.bincount(found, np.concatenate([self.weight[s] for s in spans]))
-        found = np.flatnonzero((scores > 0) & self.unused[:len(scores)])
-        return found[np.argsort(-scores[found], kind="stable")]
-
+        met = np.zeros(len(self.begin) - 1, bool)
+        met[self.docs[doc]] = True
+        scores = np.zeros(len(self.docs), np.float32)
+        scores[self.indexed] = met[self.common].astype(np.float32) @ self.rows
+        terms = np.flatnonzero(met)
+        begin = self.begin[terms]
+        size = self.begin[terms + 1] - begin
+        ends = np.cumsum(size)
+        postings = np.arange(ends[-1]) + np.repeat(begin - ends + size, size)
+        scores += np.bincount(self.doc[postings], self.weight[postings], len(scores))
+        found = np.flatnonzero((scores > 0) & self.unused)
+        while len(found):
+            least = np.partition(scores[found], -FIRST)[-FIRST] if len(found) > FIRST else 0
+            best = scores[found] >= least
+            yield from found[best][np.argsort(-scores[found[best]], kind="stable")].tolist()
+            found = found[~best]
     def _forget_used(self) -> None:
-        """Drop the postings of used documents once they are a quarter of the indexed ones."""
-        left = np.count_nonzero(self.unused)
-        if left <= 0.75 * self.indexed:
+        """Drop used documents from the index once they are a quarter of it."""
+        keep = self.unused[self.indexed]
+        if np.count_nonzero(keep) <= 0.75 * len(keep):
+            self.rows, self.indexed = self.rows[:, keep], self.indexed[keep]
             keep = self.unused[self.doc]
             self.begin = np.concatenate(([0], np.cumsum(keep)))[self.begin]
-            self.doc, self.weight, self.indexed = self.doc[keep], self.weight[keep], left
+            self.doc, self.weight = self.doc[keep], self.weight[keep]
 
     def pieces(self, window: int):
         """(document, start, length, sequence, offset) of every piece."""
-        queue, sequence, room, held = [], 0, window, []
+        sequence, room, held = 0, window, []
         following = iter(range(len(self.docs)))
-        seed = None
+        near, seed = iter(()), None
         while True:
-            if queue:
-                doc = queue.pop()
-            elif seed is not None and len(near := self.neighbours(seed)):
-                queue, seed = near[::-1].tolist(), None
+            doc = next(near, None)
+            if doc is None and seed is not None:
+                near, seed = self.neighbours(seed), None
                 continue
-            else:
+            if doc is None:
                 doc = next((d for d in following if self.unused[d]), None)
                 if doc is None:
                     break
-            if not self.unused[doc]:
-                continue
-            self.unused[doc] = False
-            seed = doc if not queue else seed
+            self.unused[doc], seed = False, doc
             start, size = 0, len(self.docs[doc])
             while start < size:
                 length = min(room, size - start)
@@ -116,8 +141,7 @@ class Shard:
                 start, room = start + length, room - length
                 if not room:
                     yield from held
-                    held, sequence, room = [], sequence + 1, window
-                    queue, seed = [], doc
+                    held, sequence, room, near = [], sequence + 1, window, iter(())
         yield from _cut_at_powers(held, sequence)
 
 

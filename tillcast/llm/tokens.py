@@ -9,59 +9,77 @@ import string
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillcast.llm.common import map_arrow, texts_of, worker_store, word_pieces
+from tillcast.llm.common import map_arrow, texts_of, worker_store
 
 #: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
-_PLAIN = re.compile("[a-z]+")
-_LETTERS = re.compile(rb"[a-z\x80-\xff]*[a-z]")
-_SIGNS = string.punctuation.encode()
+_LATIN = re.compile("[a-zß-öø-ÿ]+")
 
 
-class WordTokenizer:
-    """Encodes texts word by word, each distinct word once.
+class WordIds(dict):
+    """Token ids of words as 32-bit numbers; a word is encoded when it is first looked up.
 
-    This holds for tokenizers whose pieces never span white space, such as BPE with
-    word ends.  Signs after a word are pieces of their own, and words of a-z reach the
-    vocabulary as they are, so they skip the tokenizer's general text steps.
+    Signs after a word are pieces of their own.  Words of Latin letters reach the
+    vocabulary letter by letter, so they skip the tokenizer's general text steps.
     """
 
-    def __init__(self, definition: str, memory: dict):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        if memory.get("definition") != definition:
-            memory.update(definition=definition, words={}, tokenizer=Tokenizer.from_str(definition))
-        self.words, self.tokenizer = memory["words"], memory["tokenizer"]
-
-    def _ids(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        if _PLAIN.fullmatch(text):
-            ids = [token.id for token in self.tokenizer.model.tokenize(text)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _learn(self, word: bytes) -> None:
-        core = word.rstrip(_SIGNS)
-        if core != word and _LETTERS.fullmatch(core):
-            for part in (core, word[len(core):]):
-                if part not in self.words:
-                    self.words[part] = self._ids(part)
-            self.words[word] = self.words[core] + self.words[word[len(core):]]
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.model, self.letters = self.tokenizer.model, {
+            ord(c): shown(c)[0][0] for c in map(chr, range(256)) if _LATIN.fullmatch(c)}
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(string.punctuation)
+        if _LATIN.fullmatch(lower := core.lower()):
+            if core != word:
+                ids = self[core] + self[word[len(core):]]
+            else:
+                found = self.model.tokenize(lower.translate(self.letters))
+                ids = np.array([token.id for token in found], "<u4").tobytes()
         else:
-            self.words[word] = self._ids(word)
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids,
+                           "<u4").tobytes()
+        self[word] = ids
+        return ids
+
 
-    def encode(self, raw: bytes | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        out = []
-        for words in word_pieces((raw or b"").lower()):
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            for word in set(words).difference(self.words):
-                self._learn(word)
-            out += map(self.words.__getitem__, words)
-        return b"".join(out)
+def encode(texts, words: WordIds, end: int | None = None):
+    """Token ids of each text of an Arrow array, as 32-bit numbers in an Arrow array.
+
+    Each distinct word is looked up once.  This holds for tokenizers whose pieces never
+    span white space, such as BPE with word ends.  ``end`` follows every text; null and
+    empty texts have no other id.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:  # bytes that are no characters
+        texts = pa.array([(raw or b"").decode("utf-8", "replace") for raw in texts.to_pylist()],
+                         pa.string())
+    # A text that starts or ends with white space yields empty words, which have no ids.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    coded = split.flatten().dictionary_encode()
+    if len(words) > REMEMBERED:
+        words.clear()
+    found = [words[w] for w in coded.dictionary.to_numpy(zero_copy_only=False)]
+    found.append(b"" if end is None else np.array([end], "<u4").tobytes())
+    size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    begin, ids = np.cumsum(size) - size, np.frombuffer(b"".join(found), "<u4")
+    ends = split.offsets.to_numpy() - split.offsets[0].as_py()
+    word = np.insert(coded.indices.to_numpy(), ends[1:], len(found) - 1)
+    lengths = size[word]
+    total = np.concatenate(([0], np.cumsum(lengths)))
+    out = ids[np.arange(total[-1]) + np.repeat(begin[word] - total[:-1], lengths)]
+    offsets = total[ends + np.arange(len(ends))] * 4
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
 
 
 def definition(path: str | None = None) -> str:
@@ -77,14 +95,14 @@ def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     ``tokenizer`` is the content of a tokenizer file.  Null and empty texts have the end
     id alone.
     """
-    context = docs.sparkSession.sparkContext
-    shared, end = context.broadcast(tokenizer), np.array([end_id], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def step(batch):
         import pyarrow as pa
 
-        encode = WordTokenizer(shared.value, worker_store("tokens")).encode
-        ids = [encode(raw) + end for raw in batch.column(1).to_pylist()]
-        return {"id": batch.column(0), "ids": pa.array(ids, pa.binary())}
+        words = worker_store("tokens").setdefault(shared.value, WordIds(shared.value))
+        return {"id": batch.column(0),
+                "ids": encode(batch.column(1), words, end_id).cast(pa.binary())}
 
-    return map_arrow(texts_of(docs, id_col, text_col), step, "id long, ids binary")
+    return map_arrow(texts_of(docs, id_col, text_col), step, "id long, ids binary",
+                     memory="tokens")

@@ -107,7 +107,8 @@ def test_related_documents_meet_across_many_shards(spark):
     topics = rng.permutation(np.repeat(np.arange(40), 20))
     rows = [(i, bytearray(np.append(rng.integers(50 * t + 3, 50 * t + 53, 100), 2).astype("<u4")))
             for i, t in enumerate(topics.tolist())]
-    docs = spark.createDataFrame(rows, "id long, ids binary").repartition(8)
+    rows = [(*row, bytearray(tokens.terms_seen([bytes(row[1])]))) for row in rows]
+    docs = spark.createDataFrame(rows, "id long, ids binary, seen binary").repartition(8)
     mates = defaultdict(set)
     for r in packing.pack(docs, window=1000, shard_tokens=4000).collect():
         mates[r.sequence_id].add(topics[r.doc_id])

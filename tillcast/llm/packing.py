@@ -40,26 +40,20 @@ def term_counts(tokens: DataFrame) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        docs, total, size = np.zeros(1, np.int64), 0, 0
-        met = np.zeros(1, bool)
+        total = np.zeros(2, np.int64)
         for batch in batches:
             for raw in batch.column(0).to_pylist():
-                ids = np.frombuffer(raw, "<u4")
-                if (top := int(ids.max())) >= len(docs):
-                    docs = np.concatenate((docs, np.zeros(top + 1, np.int64)))
-                    met = np.zeros(len(docs), bool)
-                met[ids] = True
-                terms = np.flatnonzero(met)
-                met[terms] = False
-                docs[terms] += 1
-                total += 1
-                size += len(raw) // 4
-        found = np.flatnonzero(docs)
+                seen = np.frombuffer(raw, "<i4")
+                if len(seen) > len(total):
+                    total = np.concatenate((total, np.zeros(len(seen) - len(total), np.int64)))
+                total[:len(seen)] += seen
+        found = np.flatnonzero(total[2:])
         yield pa.RecordBatch.from_pydict({
-            "term": np.append(found, -1), "docs": np.append(docs[found], total),
-            "tokens": np.append(np.zeros(len(found), np.int64), size)})
+            "term": np.append(found, -1), "docs": np.append(total[2:][found], total[0]),
+            "tokens": np.append(np.zeros(len(found), np.int64), total[1])})
 
-    partial = tokens.select("ids").mapInArrow(run, "term long, docs long, tokens long")
+    partial = tokens.filter("seen IS NOT NULL").select("seen").mapInArrow(
+        run, "term long, docs long, tokens long")
     return partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
 
 
@@ -158,38 +152,64 @@ def _cut_at_powers(held, sequence):
                 sequence, room, offset = sequence + 1, 1 << left.bit_length() - 1, 0
 
 
-def by_topic(tokens: DataFrame, idf: np.ndarray, parts: int) -> DataFrame:
-    """The rows of ``tokens`` in ``parts`` partitions, related documents side by side.
-
-    A document's key is a min-hash of its terms, weighted by their rarity in the whole
-    corpus: the more weight two documents share, the likelier their keys are equal.  A
-    second key orders documents with equal first keys, so a topic that is too large for
-    one partition is split into narrower ones.
-    """
+def _topic_keys(idf: np.ndarray):
+    """A function that gives documents' lexical keys: two min-hashes of a document's terms,
+    weighted by their rarity in the whole corpus, one after the other in one number."""
     lots = np.random.default_rng(0).exponential(size=(len(idf), 2))
     order = np.argsort(lots / np.maximum(idf, 1e-9)[:, None] ** 2, axis=0)
     ranks = np.empty_like(order)
     np.put_along_axis(ranks, order, np.arange(len(idf))[:, None], axis=0)
-    shared = tokens.sparkSession.sparkContext.broadcast(ranks.T.copy())
+    ranks = ranks.T.astype(np.int64)
 
-    def step(batch):
-        raw = batch.column(1).to_pylist()
+    def keys(raw: list[bytes]) -> np.ndarray:
         begin = np.cumsum([0, *map(len, raw)])[:-1] // 4
         terms = np.frombuffer(b"".join(raw), "<u4")
-        first, second = (np.minimum.reduceat(r[terms], begin) for r in shared.value)
-        return {"first": first, "second": second, "id": batch.column(0), "ids": batch.column(1)}
+        first, second = (np.minimum.reduceat(r[terms], begin) for r in ranks)
+        return (first << 32) + second
+
+    return keys
+
+
+def by_topic(tokens: DataFrame, idf: np.ndarray, docs: int, parts: int) -> DataFrame:
+    """The rows of ``tokens`` in ``parts`` partitions, related documents side by side.
+
+    The more weight two documents share, the likelier their first keys are equal.  The
+    second key orders documents with equal first keys, so a topic that is too large for one
+    partition is split into narrower ones.  Partitions hold about as many tokens each; the
+    keys where they begin are estimated from some hundred documents per partition.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(idf)
+
+    def key_of(batch):
+        raw = batch.column(0).to_pylist()
+        return {"key": _topic_keys(shared.value)(raw), "size": np.array([*map(len, raw)])}
+
+    some = tokens.select("ids").sample(min(1.0, 100 * parts / max(docs, 1)), seed=1)
+    keys = map_arrow(some, key_of, "key long, size long").toPandas().sort_values("key")
+    share = keys["size"].cumsum().to_numpy() / max(keys["size"].sum(), 1)
+    at = np.searchsorted(share, np.arange(1, parts) / parts)
+    bounds = tokens.sparkSession.sparkContext.broadcast(keys["key"].to_numpy()[at])
+
+    def step(batches):
+        import pyarrow as pa
+
+        keys_of = _topic_keys(shared.value)
+        for batch in batches:
+            key = keys_of(batch.column(1).to_pylist())
+            low, high = (np.searchsorted(bounds.value, key, side) for side in ("left", "right"))
+            # A key that fills whole partitions, as copies do, is dealt out to all of them.
+            part = low + np.arange(len(key)) % (high - low + 1)
+            yield pa.RecordBatch.from_pydict({"part": part.astype(np.int32), "key": key, "id": batch.column(0),
+                                              "ids": batch.column(1)})
 
-    keyed = map_arrow(tokens.select("id", "ids"), step,
-                      "first long, second long, id long, ids binary")
-    return (keyed.withColumn("row", F.monotonically_increasing_id())  # splits exact copies too
-            .repartitionByRange(parts, "first", "second", "row")
-            .sortWithinPartitions("first", "second", "row").select("id", "ids"))
+    keyed = tokens.select("id", "ids").mapInArrow(step, "part int, key long, id long, ids binary")
+    return keyed.repartitionById(parts, "part").sortWithinPartitions("key", "id").select("id", "ids")
 
 
 def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
-    ``tokens(id, ids binary)`` comes from :func:`tillcast.llm.tokens.token_ids`.  Each id
+    ``tokens(id, ids, seen)`` comes from :func:`tillcast.llm.tokens.token_ids`.  Each id
     lies in exactly one piece.  ``ids`` holds the piece's own ids as 32-bit numbers; the
     pieces of a sequence, joined in the order of ``offset``, are the training sequence.
     """
@@ -217,9 +237,8 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
                 "ids": pa.array(cut, pa.binary())})
             first += int(sequence.max()) + 1
 
-    # Partitions differ in size; at three quarters of a shard most still fit into one.
-    parts = 1 + 4 * total // (3 * shard_tokens)
-    return by_topic(tokens, idf, parts).mapInArrow(run, _PIECES)
+    parts = 1 + 5 * total // (4 * shard_tokens)  # most then fit into one shard
+    return by_topic(tokens, idf, n, parts).mapInArrow(run, _PIECES)
 
 
 def _shards(batches, shard_tokens):

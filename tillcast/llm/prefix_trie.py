@@ -280,7 +280,7 @@ def prefix_trie(conversations: DataFrame, shard_turns: int = SHARD_TURNS) -> Dat
     dealt = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
     nodes = stored(dealt.sortWithinPartitions(*order).mapInArrow(_shards(shard_turns), _NODES),
                    "trie-shards")
-    spines = nodes.filter("number IS NOT NULL").repartitionByRange(1, "shard", "number")
+    spines = nodes.filter("number IS NOT NULL").repartition(1)
     merged = stored(spines.sortWithinPartitions("shard", "number").mapInArrow(
         _merge_spines, _NODES), "trie-spines")
 

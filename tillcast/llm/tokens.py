@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from tillcast.llm.common import map_arrow, texts_of, worker_store
 
-#: Words whose ids a Python worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+#: Words after which a Python worker forgets those that it met only long ago.
+REMEMBERED = 400_000
 
 _LATIN = re.compile("[a-zß-öø-ÿ]+")
 
@@ -21,32 +21,55 @@ class WordIds(dict):
     """Token ids of words as 32-bit numbers; a word is encoded when it is first looked up.
 
     Signs after a word are pieces of their own.  Words of Latin letters reach the
-    vocabulary letter by letter, so they skip the tokenizer's general text steps.
+    vocabulary letter by letter, so they skip the tokenizer's general text steps.  Words that
+    were not met again since the memory was last full are forgotten.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.earlier = Tokenizer.from_str(definition), {}
         shown = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model, self.letters = self.tokenizer.model, {
             ord(c): shown(c)[0][0] for c in map(chr, range(256)) if _LATIN.fullmatch(c)}
 
+    def make_room(self) -> None:
+        if len(self) > REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(string.punctuation)
-        if _LATIN.fullmatch(lower := core.lower()):
-            if core != word:
-                ids = self[core] + self[word[len(core):]]
-            else:
-                found = self.model.tokenize(lower.translate(self.letters))
-                ids = np.array([token.id for token in found], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids,
-                           "<u4").tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self._learn(word)
         self[word] = ids
         return ids
 
+    def _learn(self, word: str) -> bytes:
+        core = word.rstrip(string.punctuation)
+        if not _LATIN.fullmatch(lower := core.lower()):
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif core != word:
+            return self[core] + self[word[len(core):]]
+        else:
+            found = [token.id for token in self.model.tokenize(lower.translate(self.letters))]
+        return np.array(found, "<u4").tobytes()
+
+
+def terms_seen(ids: list[bytes]) -> bytes:
+    """The number of texts, of all their token ids, and of the texts that hold each id."""
+    texts = [np.frombuffer(raw, "<u4") for raw in ids]
+    seen = np.zeros(3 + max((int(t.max()) for t in texts if len(t)), default=0), "<i4")
+    met = np.zeros(len(seen) - 2, bool)
+    for text in texts:
+        met[text] = True
+        terms = np.flatnonzero(met)
+        met[terms] = False
+        seen[2 + terms] += 1
+    seen[:2] = len(texts), sum(map(len, texts))
+    return seen.tobytes()
+
 
 def encode(texts, words: WordIds, end: int | None = None):
     """Token ids of each text of an Arrow array, as 32-bit numbers in an Arrow array.
@@ -66,8 +89,7 @@ def encode(texts, words: WordIds, end: int | None = None):
     # A text that starts or ends with white space yields empty words, which have no ids.
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     coded = split.flatten().dictionary_encode()
-    if len(words) > REMEMBERED:
-        words.clear()
+    words.make_room()
     found = [words[w] for w in coded.dictionary.to_numpy(zero_copy_only=False)]
     found.append(b"" if end is None else np.array([end], "<u4").tobytes())
     size = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -90,7 +112,9 @@ def definition(path: str | None = None) -> str:
 
 def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
               end_id: int = 2) -> DataFrame:
-    """``(id, ids binary)``: each text's ids and then ``end_id``, as 32-bit numbers.
+    """``(id, ids binary, seen binary)``: each text's ids and then ``end_id``, as 32-bit
+    numbers.  Some rows also have in ``seen`` the counts of :func:`terms_seen` over
+    themselves and the rows after them.
 
     ``tokenizer`` is the content of a tokenizer file.  Null and empty texts have the end
     id alone.
@@ -101,8 +125,9 @@ def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
         import pyarrow as pa
 
         words = worker_store("tokens").setdefault(shared.value, WordIds(shared.value))
-        return {"id": batch.column(0),
-                "ids": encode(batch.column(1), words, end_id).cast(pa.binary())}
+        ids = encode(batch.column(1), words, end_id).cast(pa.binary())
+        seen = [terms_seen(ids.to_pylist()), *[None] * (len(ids) - 1)]
+        return {"id": batch.column(0), "ids": ids, "seen": pa.array(seen, pa.binary())}
 
-    return map_arrow(texts_of(docs, id_col, text_col), step, "id long, ids binary",
+    return map_arrow(texts_of(docs, id_col, text_col), step, "id long, ids binary, seen binary",
                      memory="tokens")

@@ -26,11 +26,6 @@ def day_number(date_col: Column, epoch: str = SALES_EPOCH) -> Column:
     return F.datediff(date_col, F.lit(epoch).cast("date")) + 1
 
 
-def day_label(date_col: Column, epoch: str = SALES_EPOCH) -> Column:
-    """Day label ``d_n`` of a date, n counted from the epoch (day 1)."""
-    return F.concat(F.lit("d_"), day_number(date_col, epoch).cast("string"))
-
-
 def date_of_day(day_num: Column, epoch: str = SALES_EPOCH) -> Column:
     """Date of day number n (the inverse of :func:`day_number`)."""
     return F.date_add(F.lit(epoch).cast("date"), (day_num - 1).cast("int"))
@@ -66,6 +61,12 @@ def snap_flag(state: Column, flags: dict[str, Column]) -> Column:
     return expr.otherwise(F.lit(0)).cast("long")
 
 
-def round6(col: Column) -> Column:
-    """Round half up to 6 decimals, identically in Spark and DuckDB."""
-    return F.floor(col * F.lit(1e6) + F.lit(0.5)) / F.lit(1e6)
+def block_digests(cells: Column, until: Column, block: int) -> Column:
+    """A digest of every ``block`` cells of an array, up to a number of cells.
+
+    Null differs from every number that is no negative one, wherever it stands.
+    """
+    numbers = F.slice(F.sequence(F.lit(0), F.lit(10_000)), F.lit(1), F.ceil(until / block).cast("int"))
+    return F.transform(numbers, lambda k: F.xxhash64(F.transform(
+        F.slice(cells, k * block + 1, F.least(F.lit(block), until - k * block)),
+        lambda x: F.coalesce(x, F.lit(-1.0)))))

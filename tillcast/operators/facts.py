@@ -28,7 +28,7 @@ copies of its keys, so no partition can be dominated by one huge key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import (
@@ -104,10 +104,20 @@ def daily_sales_fact(sales_wide: DataFrame, calendar: DataFrame, prices: DataFra
     repeated price or weather key multiplies fact rows; an unmatched row keeps
     nulls in the joined columns.  See the module docstring for the plan.
     """
+    return fact_of_cells(by_series(sales_cells(sales_wide, n_days)), calendar,
+                         series_price_lists(prices), weather, epoch)
+
+
+def fact_of_cells(cells: DataFrame, calendar: DataFrame, price_lists: DataFrame,
+                  weather: DataFrame, epoch: str = SALES_EPOCH, first_day: Column | None = None,
+                  more: tuple[str, ...] = ()) -> DataFrame:
+    """The fact over packed sales rows and :func:`series_price_lists`.
+
+    ``cells`` may hold a part of each history that begins with ``first_day``; its columns
+    named in ``more`` are carried along.
+    """
     cal = keyed_calendar(calendar, epoch)
-    joined = by_series(sales_cells(sales_wide, n_days)).join(
-        series_price_lists(prices), list(SERIES_KEYS), "left")
-    long = explode_cells(joined)
+    long = explode_cells(cells.join(price_lists, list(SERIES_KEYS), "left"), first_day=first_day)
     dated = long.join(cal, "day_num", "left")
     slot = F.nullif(F.array_position("price_weeks", F.col("wm_yr_wk")), F.lit(0)).cast("int")
     keep = [c for c in dated.columns if c not in ("price_weeks", "price_lists")]
@@ -123,7 +133,7 @@ def daily_sales_fact(sales_wide: DataFrame, calendar: DataFrame, prices: DataFra
     return full.select(
         F.col("id").alias("sale_id"), "item_id", "dept_id", "cat_id", "store_id", "state_id",
         F.concat(F.lit("d_"), F.col("day_num").cast("string")).alias("day_id"),
-        *FACT_COLUMNS[7:])
+        *FACT_COLUMNS[7:], *more)
 
 
 def dated_sales(sales_wide: DataFrame, calendar: DataFrame, epoch: str = SALES_EPOCH,
@@ -160,10 +170,14 @@ def demand_features(fact: DataFrame) -> DataFrame:
     window columns share one partitioning and ordering, so Spark evaluates
     them in a single window operator.
     """
+    return fact.select(*FEATURE_COLUMNS[:20], *feature_expressions())
+
+
+def feature_expressions() -> list[Column]:
+    """The last eight feature columns, computed from the fact's columns."""
     w = series_window()
     sales = F.col("sales")
-    return fact.select(
-        *FEATURE_COLUMNS[:20],
+    return [
         F.lag(sales, 7).over(w).alias("sales_lag_7"),
         F.lag(sales, 14).over(w).alias("sales_lag_14"),
         F.lag(sales, 28).over(w).alias("sales_lag_28"),
@@ -173,7 +187,7 @@ def demand_features(fact: DataFrame) -> DataFrame:
         event_flag(F.col("event_name_1")).alias("has_event"),
         snap_flag(F.col("state_id"), {"CA": F.col("snap_ca"), "TX": F.col("snap_tx"),
                                       "WI": F.col("snap_wi")}).alias("snap_applicable"),
-    )
+    ]
 
 
 def training_frame(features: DataFrame) -> DataFrame:

@@ -96,12 +96,18 @@ def sales_cells(wide: DataFrame, n_days: int = HISTORY_DAYS) -> DataFrame:
     )
 
 
-def explode_cells(cells: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per non-null cell with ``day_num`` (1-based) and ``sales``."""
+def explode_cells(cells: DataFrame, keep: list[str] | None = None,
+                  first_day: Column | None = None) -> DataFrame:
+    """One row per non-null cell with ``day_num`` and ``sales``.
+
+    The first cell is day 1, or ``first_day`` where ``cells`` holds a part of the history.
+    """
+    first_day = F.lit(1) if first_day is None else first_day
     keep = keep if keep is not None else [c for c in cells.columns if c != "cells"]
-    return (cells.select(*keep, F.posexplode("cells").alias("pos", "sales"))
+    return (cells.select(*keep, first_day.alias("_first"),
+                         F.posexplode("cells").alias("pos", "sales"))
             .where(F.col("sales").isNotNull())
-            .select(*keep, (F.col("pos") + 1).alias("day_num"), "sales"))
+            .select(*keep, (F.col("pos") + F.col("_first")).alias("day_num"), "sales"))
 
 
 def unpivot_sales(wide: DataFrame, n_days: int = HISTORY_DAYS) -> DataFrame:

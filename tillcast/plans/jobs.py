@@ -12,8 +12,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import (approx, facts, prices, quality, reports, series, staging,
-                                weather)
+from tillcast.operators import (approx, drift, facts, prices, quality, reports, series, staging,
+                                summaries, weather)
 from tillcast.functions.columns import HISTORY_DAYS, history_end
 from tillcast.operators.forecast import drivers, models, prepare, scores
 from tillcast.plans import dashboard, layers, refresh
@@ -21,7 +21,7 @@ from tillcast.session import storage_path
 from tillcast.sources import storage
 from tillcast.sources.raw import (read_table, scan_calendar_csv, scan_prices_csv,
                                   scan_sales_wide_csv, scan_weather_jsonl)
-from tillcast.streaming import weather_feed
+from tillcast.streaming import feed_alerts, weather_feed
 
 
 def output_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
@@ -451,9 +451,32 @@ def upsert_weather_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, source_dir, f"{out}/table", f"{out}/checkpoint", file_pattern="weather_raw*")
 
 
+def weather_feed_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert for every time that a weather feed delivered nothing for over 14 days."""
+    out = output_dir(spark, source_dir, "feed_alerts")
+    return feed_alerts.watch_feeds(spark, source_dir, f"{out}/tables", f"{out}/checkpoint",
+                                   file_pattern="weather_raw*")
+
+
 def weekly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the views, then store every stage from staged tables to forecasts."""
     layers.publish_gold(spark, source_dir)
     return refresh.weekly_refresh(
         spark, raw_inputs(spark, source_dir), output_dir(spark, source_dir, "refresh"),
         models_path=model_dir(spark, source_dir))
+
+
+def kpis_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and active series of every range of months, from stored daily summaries."""
+    path = output_dir(spark, source_dir, "daily_summaries")
+    summaries.daily_summaries(_fact(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return summaries.month_range_kpis(spark.read.parquet(path))
+
+
+def load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price and sales distributions of each store's weekly loads against the load before."""
+    raw, path = raw_inputs(spark, source_dir), output_dir(spark, source_dir, "load_profiles")
+    profiles = drift.load_profiles(raw.sales_wide, staging.stage_calendar(raw.calendar_days),
+                                   staging.stage_sell_prices(raw.sell_prices))
+    profiles.write.mode("overwrite").parquet(path)
+    return drift.load_drift(spark.read.parquet(path))

@@ -27,8 +27,9 @@ LATEST_COLUMNS = ["state_id", "weather_date", "temperature_max", "precipitation_
                   "emitted_at"]
 
 
-def _stream(spark: SparkSession, source_dir: str, file_pattern: str | None,
-            max_files_per_trigger: int | None) -> DataFrame:
+def record_stream(spark: SparkSession, source_dir: str, file_pattern: str | None,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    """Weather envelopes as their files arrive."""
     reader = spark.readStream.schema(WEATHER_RAW_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -45,7 +46,7 @@ def sync_weather_feed(spark: SparkSession, source_dir: str, table_dir: str,
     All four envelope columns are copied unchanged (the payload byte for
     byte); a record that landed twice stays twice.
     """
-    stream = _stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    stream = record_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     query = (stream.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start(table_dir))
@@ -61,7 +62,7 @@ def upsert_weather_revisions(spark: SparkSession, source_dir: str, table_dir: st
     An existing key is replaced only by a record with a later emission time,
     or the same time and a greater record id.  Returns the published table.
     """
-    stream = _stream(spark, source_dir, file_pattern, max_files_per_trigger)
+    stream = record_stream(spark, source_dir, file_pattern, max_files_per_trigger)
     staged = weather_rows(stream, ["_airbyte_emitted_at", "_airbyte_ab_id"])
     merged = latest_by_key(staged)
 

@@ -286,11 +286,11 @@ def validate_sell_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 # Forecast preparation ----------------------------------------------------
 
 def _regular(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.regularize_series(_training(spark, source_dir))
+    return prepare.regularize_series(_model_input(spark, source_dir))
 
 
 def infer_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.infer_frequency(_training(spark, source_dir))
+    return prepare.infer_frequency(_model_input(spark, source_dir))
 
 
 def regularize_series(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from tillcast.operators import facts, prices, quality, reports, series, staging, weather
+from tillcast.operators import facts, prices, quality, reports, series, staging, stock, weather
 from tillcast.operators.forecast import models, prepare
 from tillcast.plans import jobs
 
@@ -47,6 +47,7 @@ REFERENCE = {
     "demand_classification": (jobs.demand_classification, series.DEMAND_CLASSIFICATION_SQL),
     "stockout_runs": (jobs.stockout_runs, series.STOCKOUT_RUNS_SQL),
     "dormant_series": (jobs.dormant_series, series.DORMANT_SERIES_SQL),
+    "lost_sales": (jobs.lost_sales, stock.LOST_SALES_SQL),
     "price_change_log": (jobs.price_change_log, prices.PRICE_CHANGE_LOG_SQL),
     "price_index_by_dept": (jobs.price_index_by_dept, prices.PRICE_INDEX_BY_DEPT_SQL),
     "promotion_lift": (jobs.promotion_lift, prices.PROMOTION_LIFT_SQL),

@@ -124,6 +124,25 @@ def demand_classification(sales_wide: DataFrame, n_days: int = HISTORY_DAYS,
                                                      klass.alias("demand_class"))
 
 
+def zero_runs(cells: DataFrame, min_days: int = 14) -> DataFrame:
+    """``cells`` with one row per run of at least ``min_days`` zero-sale days inside an id's
+    selling life; ``run_start`` and ``run_end`` are its first and last day number."""
+    rows = _with_sale_bounds(cells).withColumn(
+        "zero", F.transform("cells", lambda x: F.coalesce(x == 0, F.lit(False))))
+    zero, n_days = F.col("zero"), F.size("cells")
+    idx = F.sequence(F.lit(1), n_days)
+    starts = F.filter(idx, lambda i: F.element_at(zero, i) & (
+        (i == 1) | ~F.element_at(zero, F.greatest(i - 1, F.lit(1)))))
+    ends = F.filter(idx, lambda i: F.element_at(zero, i) & (
+        (i == n_days) | ~F.element_at(zero, F.least(i + 1, n_days))))
+    runs = rows.select(*cells.columns, "first", "last",
+                       F.explode(F.arrays_zip(starts.alias("s"), ends.alias("e"))).alias("run"))
+    found = runs.where((F.col("run.e") - F.col("run.s") + 1 >= min_days)
+                       & (F.col("run.s") > F.col("first")) & (F.col("run.e") < F.col("last")))
+    return found.select(*cells.columns, F.col("run.s").alias("run_start"),
+                        F.col("run.e").alias("run_end"))
+
+
 def stockout_runs(sales_wide: DataFrame, min_days: int = 14, n_days: int = HISTORY_DAYS,
                   epoch: str = SALES_EPOCH) -> DataFrame:
     """Runs of at least ``min_days`` zero-sale days inside each id's selling life.
@@ -132,21 +151,10 @@ def stockout_runs(sales_wide: DataFrame, min_days: int = 14, n_days: int = HISTO
     a value ends it.  Only runs that start after the first positive sale and
     end before the last one are reported.
     """
-    cells = _with_sale_bounds(sales_cells(sales_wide, n_days)).withColumn(
-        "zero", F.transform("cells", lambda x: F.coalesce(x == 0, F.lit(False))))
-    idx = _positions(n_days)
-    zero = F.col("zero")
-    starts = F.filter(idx, lambda i: F.element_at(zero, i) & (
-        (i == 1) | ~F.element_at(zero, F.greatest(i - 1, F.lit(1)))))
-    ends = F.filter(idx, lambda i: F.element_at(zero, i) & (
-        (i == n_days) | ~F.element_at(zero, F.least(i + 1, F.lit(n_days)))))
-    runs = cells.select("id", "first", "last",
-                        F.explode(F.arrays_zip(starts.alias("s"), ends.alias("e"))).alias("run"))
-    found = runs.where((F.col("run.e") - F.col("run.s") + 1 >= min_days)
-                       & (F.col("run.s") > F.col("first")) & (F.col("run.e") < F.col("last")))
-    out = found.select("id", date_of_day(F.col("run.s"), epoch).alias("start_date"),
-                       date_of_day(F.col("run.e"), epoch).alias("end_date"),
-                       (F.col("run.e") - F.col("run.s") + 1).cast("long").alias("n_days"))
+    start, end = F.col("run_start"), F.col("run_end")
+    out = zero_runs(sales_cells(sales_wide, n_days), min_days).select(
+        "id", date_of_day(start, epoch).alias("start_date"),
+        date_of_day(end, epoch).alias("end_date"), (end - start + 1).cast("long").alias("n_days"))
     return out.dropDuplicates(["id", "start_date"])
 
 

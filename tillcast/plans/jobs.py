@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import (approx, drift, facts, prices, quality, reports, series, staging,
-                                summaries, weather)
+                                stock, summaries, weather)
 from tillcast.functions.columns import HISTORY_DAYS, history_end
-from tillcast.operators.forecast import drivers, models, prepare, scores
+from tillcast.operators.forecast import drivers, models, prepare, reconcile, scores
 from tillcast.plans import dashboard, layers, refresh
 from tillcast.session import storage_path
 from tillcast.sources import storage
@@ -215,6 +215,19 @@ def dormant_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.dormant_series(read_table(spark, source_dir, "sales_wide"))
 
 
+def lost_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue that likely stock-outs cost, per department and store."""
+    raw = raw_inputs(spark, source_dir)
+    return stock.lost_sales(staging.sales_cells(raw.sales_wide),
+                            facts.keyed_calendar(staging.stage_calendar(raw.calendar_days)),
+                            staging.stage_sell_prices(raw.sell_prices))
+
+
+def stock_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units that cover a week's demand of each series with 95% probability."""
+    return stock.stock_targets(staging.sales_cells(read_table(spark, source_dir, "sales_wide")))
+
+
 # Prices and weather ------------------------------------------------------
 
 def price_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,6 +354,14 @@ def hierarchy_forecast_score(spark: SparkSession, source_dir: str) -> DataFrame:
         models.forecast_window(facts.dated_sales(raw.sales_wide, calendar), held_out_from))
 
 
+def reconciled_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """28-day forecasts with intervals that add up over all hierarchy levels."""
+    path = output_dir(spark, source_dir, "window_forecasts")
+    reconcile.window_forecasts(staging.sales_cells(read_table(
+        spark, source_dir, "sales_wide"))).write.mode("overwrite").parquet(path)
+    return reconcile.reconciled_forecasts(spark.read.parquet(path))
+
+
 # Models and forecasts ----------------------------------------------------
 
 def model_dir(spark: SparkSession, source_dir: str) -> str:

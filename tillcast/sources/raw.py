@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SALES_ID_COLUMNS = ["id", "item_id", "dept_id", "cat_id", "store_id", "state_id"]
@@ -74,12 +75,30 @@ def sales_wide_schema(n_days: int = 1913) -> T.StructType:
     return T.StructType(fields)
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file must be parsed from its start: when a line has an unpaired quote,
+    so that a quoted field may go on in the next line, or holds nothing but blanks, which
+    line by line would be skipped.  Plain lines are checked in parallel."""
+    line = F.col("value")
+    unpaired = (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    return bool(spark.read.text(path).agg(
+        F.bool_or(unpaired | line.rlike(r"^[\x00-\x20]+$"))).first()[0])
+
+
 def _scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Strict CSV scan: every field of every line is parsed, whatever columns a query
-    uses, and a malformed line fails the job.  Quoted fields may hold line breaks."""
-    return spark.read.schema(schema).options(
-        header=True, mode="FAILFAST", escape='"', multiLine=True, enforceSchema=False,
-        columnPruning=False).csv(path)
+    uses, and a malformed line fails the job.
+
+    Quoted fields may hold line breaks.  Where none does, large files are split and parsed
+    by many tasks; a file with line breaks is parsed by one.
+    """
+    rows = spark.read.schema(schema).options(
+        header=True, mode="FAILFAST", escape='"', multiLine=_needs_whole_files(spark, path),
+        enforceSchema=False, columnPruning=False).csv(path)
+    # Spark converts only the fields that a query uses; this always true condition uses all
+    # fields that may fail to convert.
+    typed = [f"`{f.name}`" for f in schema if f.dataType != T.StringType()]
+    return rows.where(f"size(array({', '.join(typed)})) = {len(typed)}")
 
 
 def scan_calendar_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ at most), never over a store or department as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.staging import STAGE_CALENDAR_SQL, UNPIVOT_SALES_SQL
@@ -66,8 +66,8 @@ def promotion_lift(cells: DataFrame, calendar: DataFrame, prices: DataFrame) ->
     weeks = (calendar.where(F.col("wm_yr_wk").isNotNull()).groupBy("wm_yr_wk")
              .agg(F.collect_list("day_num").alias("days"))
              .withColumn("n", F.row_number().over(Window.orderBy("wm_yr_wk"))))
-    weekly = week_prices(prices).join(weeks, "wm_yr_wk").select(
-        *PAIR, "n", "days", F.round(F.col("price") * 100).cast("long").alias("cents"))
+    weekly = week_prices(prices.repartition(*PAIR)).join(weeks.drop("days"), "wm_yr_wk").select(
+        *PAIR, "n", F.round(F.col("price") * 100).cast("long").alias("cents"))
     w = Window.partitionBy(*PAIR).orderBy("n")
     around = F.least(F.lag("cents").over(w), F.lead("cents").over(w))
     dips = (weekly.withColumn("around", around)
@@ -75,14 +75,19 @@ def promotion_lift(cells: DataFrame, calendar: DataFrame, prices: DataFrame) ->
                         & (F.lead("n").over(w) == F.col("n") + 1))
             .where(F.col("between") & (F.col("cents") < F.col("around"))
                    & (F.col("cents") * 10 <= F.col("around") * 9))
+            .join(weeks.select("n", "days"), "n")
             .groupBy(*PAIR).agg(F.collect_list(F.struct("n", "days")).alias("dips")))
 
-    days = (cells.dropDuplicates(["id"]).join(dips, PAIR)
-            .select(*PAIR, "cells", F.inline("dips"))
-            .select(*PAIR, "cells", "n", F.explode("days").alias("day"))
-            .select(*PAIR, "n", "day", *[
-                F.get("cells", F.col("day") - 1 + shift).alias(name)
-                for name, shift in (("units", 0), ("before", -7), ("after", 7))])
+    def counted_days(dip: Column) -> Column:
+        return F.transform(dip["days"], lambda day: F.struct(
+            dip["n"].alias("n"), day.alias("day"), *[
+                F.get("cells", day - 1 + shift).alias(name)
+                for name, shift in (("units", 0), ("before", -7), ("after", 7))]))
+
+    # Spark takes packed rows for much smaller than they are.  The hint keeps it from
+    # sending all of them to every task.
+    days = (cells.dropDuplicates([*PAIR, "id"]).join(dips.hint("shuffle_hash"), PAIR)
+            .select(*PAIR, F.inline(F.flatten(F.transform("dips", counted_days))))
             .groupBy(*PAIR, "n", "day").agg(*[F.sum(c).alias(c)
                                               for c in ("units", "before", "after")]))
     counted = days.dropna(subset=["units", "before", "after"])

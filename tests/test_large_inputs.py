@@ -3,6 +3,7 @@
 import os
 
 from tillcast.operators import facts, prices, staging
+from tillcast.streaming import weather_feed
 
 
 def test_price_dips_never_send_the_packed_sales_to_every_task(spark, small_dir):
@@ -16,3 +17,17 @@ def test_price_dips_never_send_the_packed_sales_to_every_task(spark, small_dir):
     plan = lift._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "item_id" in line]
     assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
+def test_feed_files_may_lie_in_a_folder(spark, tmp_path):
+    # A record made up for the test.
+    record = ("a1", 5, '{"time": ["2020-01-01"], "temperature_2m_max": [3.5], '
+                       '"precipitation_sum": [0]}', "CA")
+    spark.createDataFrame([record], weather_feed.WEATHER_RAW_SCHEMA).write.parquet(
+        str(tmp_path / "in" / "weather_raw.parquet"))
+    spark.range(3).write.parquet(str(tmp_path / "in" / "other.parquet"))
+    got = weather_feed.upsert_weather_revisions(
+        spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c"),
+        file_pattern="weather_raw*")
+    assert [(r.state_id, str(r.weather_date), r.temperature_max, r.precipitation_sum,
+             r.emitted_at) for r in got.collect()] == [("CA", "2020-01-01", 3.5, 0.0, 5)]

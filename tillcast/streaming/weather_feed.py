@@ -18,6 +18,8 @@ stop, which suits a scheduled weekly job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.staging import latest_by_key, weather_rows
@@ -29,13 +31,14 @@ LATEST_COLUMNS = ["state_id", "weather_date", "temperature_max", "precipitation_
 
 def record_stream(spark: SparkSession, source_dir: str, file_pattern: str | None,
                   max_files_per_trigger: int | None) -> DataFrame:
-    """Weather envelopes as their files arrive."""
+    """Weather envelopes as their files arrive.
+
+    ``file_pattern`` picks the files of ``source_dir``, or folders with all files in them.
+    """
     reader = spark.readStream.schema(WEATHER_RAW_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(os.path.join(source_dir, file_pattern) if file_pattern else source_dir)
 
 
 def sync_weather_feed(spark: SparkSession, source_dir: str, table_dir: str,

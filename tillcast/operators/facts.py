@@ -153,6 +153,23 @@ def dated_sales(sales_wide: DataFrame, calendar: DataFrame, epoch: str = SALES_E
         *TRAINING_COLUMNS)
 
 
+def series_sales(sales_wide: DataFrame, calendar: DataFrame, epoch: str = SALES_EPOCH,
+                 n_days: int = HISTORY_DAYS) -> DataFrame:
+    """The sales of :func:`dated_sales` with one row per series, as forecasting reads them.
+
+    ``days`` holds the date of each day cell as days since 1970-01-01, null where the
+    calendar lacks it, and ``sales`` an array of day cells for each sales row of the series.
+    Single days are neither shuffled nor sorted.
+    """
+    cells = by_series(sales_cells(sales_wide, n_days).select(*SERIES_KEYS, "cells"))
+    first = F.unix_date(F.lit(epoch).cast("date")) - 1
+    days = keyed_calendar(calendar, epoch).agg(F.collect_set("day_num").alias("known")).select(
+        F.transform(F.sequence(F.lit(1), F.lit(n_days)),
+                    lambda n: F.when(F.array_contains("known", n), n + first)).alias("days"))
+    return cells.groupBy(*SERIES_KEYS).agg(F.collect_list("cells").alias("sales")).join(
+        F.broadcast(days)).select(*SERIES_KEYS, "days", "sales")
+
+
 def series_window() -> Window:
     """Rows of one series in date order (null dates first)."""
     return Window.partitionBy(*SERIES_KEYS).orderBy(F.col("calendar_date").asc_nulls_first())

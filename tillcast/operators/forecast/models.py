@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillcast.functions.columns import SERIES_KEYS
 from tillcast.operators.forecast import arima, kernel
@@ -166,8 +167,8 @@ def _days_of(dates: pd.Series) -> np.ndarray:
         np.int64)
 
 
-def _model_row(key, prepared: kernel.PreparedSeries, y_days, horizon: int, max_order: int):
-    """Fit one prepared series and return its model-table row as a dict."""
+def _model_row(prepared: kernel.PreparedSeries, y_days, horizon: int, max_order: int):
+    """Fit one prepared series and return its model-table row without its keys."""
     s7, s365 = prepared.seasonal_7[:len(y_days)], prepared.seasonal_365[:len(y_days)]
     y = prepared.adjusted[:len(y_days)] - s7 - s365
     try:
@@ -181,7 +182,7 @@ def _model_row(key, prepared: kernel.PreparedSeries, y_days, horizon: int, max_o
     else:
         future = _future_seasonal(s7, s365, horizon)
     return {
-        "item_id": key[0], "store_id": key[1], "frequency": prepared.frequency,
+        "frequency": prepared.frequency,
         "last_date": (_EPOCH_DAY + int(y_days[-1])).astype(object),
         "n_obs": int(prepared.n_obs), "horizon": horizon, "p": model.p, "d": model.d,
         "q": model.q, "constant": model.constant, "ar": model.ar, "ma": model.ma,
@@ -191,36 +192,90 @@ def _model_row(key, prepared: kernel.PreparedSeries, y_days, horizon: int, max_o
     }
 
 
-def _train_group(horizon: int, max_order: int):
-    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        prepared = kernel.prepare_series(_days_of(pdf["calendar_date"]),
-                                         pdf["sales"].to_numpy(dtype=float))
-        return pd.DataFrame([_model_row(key, prepared, prepared.days, horizon, max_order)])
-    return train
+def _by_series(training: DataFrame) -> DataFrame:
+    """One row per series with its dates and sales, as in :func:`facts.series_sales`."""
+    if "days" in training.columns:
+        return training.select(*KEYS, "days", "sales")
+    day = F.struct(F.unix_date("calendar_date").alias("day"), F.col("sales").cast("double"))
+    series = training.where(F.col("calendar_date").isNotNull()).groupBy(*KEYS).agg(
+        F.collect_list(day.cast("struct<day:int,sales:double>")).alias("rows"))
+    return series.select(*KEYS, F.col("rows.day").alias("days"),
+                         F.array("rows.sales").alias("sales"))
+
+
+def _each_series(training: DataFrame, work, schema: T.StructType,
+                 rows_at_once: int = 50_000) -> DataFrame:
+    """Run ``work(days, sales)`` on the known days of every series.
+
+    It returns the columns of ``schema`` after the keys, as arrays or lists of one length,
+    or None for a series without rows.  ``training`` has a row per day, or per series.
+    """
+    def run(batches):
+        import pyarrow as pa
+
+        types = to_arrow_schema(schema)
+
+        def rows(keys, found):
+            lengths = [len(columns[schema.names[2]]) for columns in found]
+            at = pa.array(np.repeat(np.arange(len(found)), lengths))
+            arrays = [pa.array(key, pa.string()).take(at) for key in zip(*keys)]
+            for name in schema.names[2:]:
+                parts = [columns[name] for columns in found]
+                values = (np.concatenate(parts) if isinstance(parts[0], np.ndarray)
+                          else [v for part in parts for v in part])
+                arrays.append(pa.array(values, types.field(name).type, from_pandas=True))
+            return pa.RecordBatch.from_arrays(arrays, schema.names)
+
+        for batch in batches:
+            keys, found, n_rows = [], [], 0
+            for item, store, days, sales in zip(*batch.columns):
+                days = days.values.to_numpy(zero_copy_only=False).astype(float)
+                sales = sales.values.flatten().to_numpy(zero_copy_only=False).astype(float)
+                days = np.tile(days, len(sales) // max(len(days), 1))
+                known = ~(np.isnan(days) | np.isnan(sales))
+                columns = work(days[known].astype(np.int64), sales[known]) if known.any() else None
+                if columns is None:
+                    continue
+                keys.append((item.as_py(), store.as_py()))
+                found.append(columns)
+                n_rows += len(columns[schema.names[2]])
+                if n_rows >= rows_at_once:
+                    yield rows(keys, found)
+                    keys, found, n_rows = [], [], 0
+            if found:
+                yield rows(keys, found)
+
+    return _by_series(training).mapInArrow(run, schema)
+
+
+def _one_row(values: dict) -> dict:
+    return {name: [value] for name, value in values.items()}
 
 
 def train_models(training: DataFrame, horizon: int = HORIZON, max_order: int = 5) -> DataFrame:
     """Prepare and fit every series in one pass; returns the full model table.
 
     ``training`` has ``item_id, store_id, calendar_date, sales`` (rows with a
-    null date are ignored, repeated dates averaged).  The rows are shuffled
-    once by series; each group (one series, bounded by its number of days) is
-    regularized, cleaned, level-adjusted, tested for seasonality, decomposed
+    null date are ignored, repeated dates averaged) or is the output of
+    :func:`facts.series_sales`.  A series (bounded by its number of days)
+    is regularized, cleaned, level-adjusted, tested for seasonality, decomposed
     and fitted in its task with :mod:`kernel` and :mod:`arima`, following the
     same definitions as the DataFrame steps in :mod:`prepare`.
     """
-    rows = training.where(F.col("calendar_date").isNotNull()).select(
-        *KEYS, "calendar_date", "sales")
-    return rows.groupBy(*KEYS).applyInPandas(_train_group(horizon, max_order), MODEL_SCHEMA)
+    def train(days: np.ndarray, sales: np.ndarray) -> dict:
+        prepared = kernel.prepare_series(days, sales)
+        return _one_row(_model_row(prepared, prepared.days, horizon, max_order))
+
+    return _each_series(training, train, MODEL_SCHEMA)
 
 
-def _forecast_days(key, prepared: kernel.PreparedSeries, first_day: int, n_days: int,
+def _forecast_days(prepared: kernel.PreparedSeries, first_day: int, n_days: int,
                    max_order: int) -> tuple[np.ndarray, np.ndarray]:
     """Fit one prepared series and forecast ``n_days`` from ``first_day`` on: values and
     standard errors.  Days between its last sale record and ``first_day`` are forecast
     too and dropped."""
     gap = int(first_day - 1 - prepared.days[-1])
-    row = _model_row(key, prepared, prepared.days, gap + n_days, max_order)
+    row = _model_row(prepared, prepared.days, gap + n_days, max_order)
     model = arima.ArimaModel(
         p=row["p"], d=row["d"], q=row["q"], constant=row["constant"], ar=row["ar"],
         ma=row["ma"], sigma2=row["sigma2"], tail_values=row["tail_values"],
@@ -242,11 +297,10 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
 
     z = CONFIDENCE_Z.get(confidence) or NormalDist().inv_cdf((1 + confidence) / 2)
 
-    def score(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        grid, value, imputed, _ = kernel.regularize(_days_of(pdf["calendar_date"]),
-                                                    pdf["sales"].to_numpy(dtype=float))
+    def score(days: np.ndarray, sales: np.ndarray) -> dict | None:
+        grid, value, imputed, _ = kernel.regularize(days, sales)
         if len(grid) < min_dates:
-            return pd.DataFrame(columns=BACKTEST_SCHEMA.names)
+            return None
         train_days, train_values = grid[:-holdout], value[:-holdout]
         actual = value[-holdout:]
         # Earlier days without a record were interpolated towards held-out values:
@@ -254,7 +308,7 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
         observed = ~imputed[:-holdout]
         prepared = kernel.prepare_series(train_days[observed], train_values[observed])
         first_day = int(grid[-holdout])
-        point, se = _forecast_days(key, prepared, first_day, holdout, max_order)
+        point, se = _forecast_days(prepared, first_day, holdout, max_order)
         err = point - actual
         inside = (actual >= point - z * se) & (actual <= point + z * se)
         naive_err = np.abs(_repeated_week(prepared, first_day, holdout) - actual)
@@ -262,13 +316,13 @@ def _backtest_group(holdout: int, min_dates: int, confidence: float, max_order:
         seasonal_diff = train_values[7:] - train_values[:-7]
         scale = float(np.mean(np.abs(seasonal_diff))) if len(seasonal_diff) else 0.0
         mae = float(np.mean(np.abs(err)))
-        return pd.DataFrame([{
-            "item_id": key[0], "store_id": key[1], "n_test": holdout,
+        return _one_row({
+            "n_test": holdout,
             "actual_units": float(np.sum(actual)), "mae": mae,
             "rmse": float(np.sqrt(np.mean(err ** 2))), "coverage": float(np.mean(inside)),
             "naive_mae": float(np.mean(known)) if len(known) else None,
             "mase": mae / scale if scale > 0 else None,
-        }])
+        })
     return score
 
 
@@ -283,10 +337,8 @@ def backtest_models(training: DataFrame, holdout: int = HORIZON, min_dates: int
     ``mase`` scales ``mae`` by the mean absolute 7-day difference of the earlier
     days.  ``actual_units`` adds up the held-out values.
     """
-    rows = training.where(F.col("calendar_date").isNotNull()).select(
-        *KEYS, "calendar_date", "sales")
-    return rows.groupBy(*KEYS).applyInPandas(
-        _backtest_group(holdout, min_dates, confidence, max_order), BACKTEST_SCHEMA)
+    return _each_series(training, _backtest_group(holdout, min_dates, confidence, max_order),
+                        BACKTEST_SCHEMA)
 
 
 WINDOW_SCHEMA = T.StructType([
@@ -304,17 +356,16 @@ def forecast_window(training: DataFrame, first_date: str, n_days: int = HORIZON,
     have no rows."""
     start = int((np.datetime64(first_date, "D") - _EPOCH_DAY).astype(int))
 
-    def forecast(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        prepared = kernel.prepare_series(_days_of(pdf["calendar_date"]),
-                                         pdf["sales"].to_numpy(dtype=float))
-        values, _ = _forecast_days(key, prepared, start, n_days, max_order)
-        dates = (_EPOCH_DAY + np.arange(start, start + n_days)).astype(object)
-        return pd.DataFrame({"item_id": key[0], "store_id": key[1], "calendar_date": dates,
-                             "forecast_value": values})
+    def forecast(days: np.ndarray, sales: np.ndarray) -> dict | None:
+        earlier = days < start
+        if not earlier.any():
+            return None
+        prepared = kernel.prepare_series(days[earlier], sales[earlier])
+        values, _ = _forecast_days(prepared, start, n_days, max_order)
+        return {"calendar_date": _EPOCH_DAY + np.arange(start, start + n_days),
+                "forecast_value": values}
 
-    rows = training.where(F.col("calendar_date") < F.lit(first_date).cast("date")).select(
-        *KEYS, "calendar_date", "sales")
-    return rows.groupBy(*KEYS).applyInPandas(forecast, WINDOW_SCHEMA)
+    return _each_series(training, forecast, WINDOW_SCHEMA)
 
 
 PREPARED_SCHEMA = T.StructType([
@@ -343,40 +394,34 @@ SEASONALITY_SCHEMA = T.StructType([
 ])
 
 
-def _prepared_rows(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    p = kernel.prepare_series(_days_of(pdf["calendar_date"]), pdf["sales"].to_numpy(dtype=float))
-    dates = (_EPOCH_DAY + p.days).astype("datetime64[D]").astype(object)
-    return pd.DataFrame({
-        "item_id": key[0], "store_id": key[1], "calendar_date": dates, "value": p.value,
-        "imputed": p.imputed, "cleaned": p.cleaned, "spike": p.spike, "adjusted": p.adjusted,
-        "step": p.step, "step_delta": p.step_delta, "trend": p.trend(),
-        "seasonal_7": p.seasonal_7, "seasonal_365": p.seasonal_365})
-
-
-def _seasonality_rows(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    p = kernel.prepare_series(_days_of(pdf["calendar_date"]), pdf["sales"].to_numpy(dtype=float))
-    return pd.DataFrame([{"item_id": key[0], "store_id": key[1], "period": period,
-                          "n_used": n_used, "f_ratio": f, "seasonal": flag}
-                         for period, (f, flag, n_used) in sorted(p.seasonal.items())],
-                        columns=SEASONALITY_SCHEMA.names)
-
+def prepared_history(training: DataFrame, *columns: str) -> DataFrame:
+    """Every series on its regular grid with the preparation columns named (by default
+    all), per row.
 
-def prepared_history(training: DataFrame) -> DataFrame:
-    """Every series on its regular grid with all preparation columns, per row.
-
-    One shuffle of the model input by series and one grouped pandas pass; the
+    One shuffle of the model input by series and one pass over each; the
     definitions are those of the DataFrame steps in :mod:`prepare`.
     """
-    rows = training.where(F.col("calendar_date").isNotNull()).select(
-        *KEYS, "calendar_date", "sales")
-    return rows.groupBy(*KEYS).applyInPandas(_prepared_rows, PREPARED_SCHEMA)
+    schema = T.StructType([f for f in PREPARED_SCHEMA
+                           if not columns or f.name in (*KEYS, *columns)])
+
+    def prepare(days: np.ndarray, sales: np.ndarray) -> dict:
+        p = kernel.prepare_series(days, sales)
+        return {name: _EPOCH_DAY + p.days if name == "calendar_date" else
+                p.trend() if name == "trend" else getattr(p, name) for name in schema.names[2:]}
+
+    return _each_series(training, prepare, schema)
 
 
 def seasonality_tests(training: DataFrame) -> DataFrame:
     """Per series and candidate period: rows used, variance ratio, seasonal flag."""
-    rows = training.where(F.col("calendar_date").isNotNull()).select(
-        *KEYS, "calendar_date", "sales")
-    return rows.groupBy(*KEYS).applyInPandas(_seasonality_rows, SEASONALITY_SCHEMA)
+    def test(days: np.ndarray, sales: np.ndarray) -> dict:
+        found = sorted(kernel.prepare_series(days, sales).seasonal.items())
+        return {"period": [period for period, _ in found],
+                "n_used": [n_used for _, (_, _, n_used) in found],
+                "f_ratio": [f for _, (f, _, _) in found],
+                "seasonal": [flag for _, (_, flag, _) in found]}
+
+    return _each_series(training, test, SEASONALITY_SCHEMA)
 
 
 def decomposition(prepared: DataFrame) -> DataFrame:

@@ -66,6 +66,11 @@ def _model_input(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.dated_sales(raw.sales_wide, staging.stage_calendar(raw.calendar_days))
 
 
+def _series_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = raw_inputs(spark, source_dir)
+    return facts.series_sales(raw.sales_wide, staging.stage_calendar(raw.calendar_days))
+
+
 def _long_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.explode_cells(staging.sales_cells(read_table(spark, source_dir, "sales_wide")))
 
@@ -311,21 +316,21 @@ def regularize_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.prepared_history(_model_input(spark, source_dir)).select(
-        "item_id", "store_id", "calendar_date", "value", "cleaned", "spike")
+    return models.prepared_history(_series_sales(spark, source_dir),
+                                   "calendar_date", "value", "cleaned", "spike")
 
 
 def adjust_steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.prepared_history(_model_input(spark, source_dir)).select(
-        "item_id", "store_id", "calendar_date", "cleaned", "adjusted", "step", "step_delta")
+    return models.prepared_history(_series_sales(spark, source_dir), "calendar_date", "cleaned",
+                                   "adjusted", "step", "step_delta")
 
 
 def detect_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.seasonality_tests(_model_input(spark, source_dir))
+    return models.seasonality_tests(_series_sales(spark, source_dir))
 
 
 def decompose_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.decomposition(models.prepared_history(_model_input(spark, source_dir)))
+    return models.decomposition(models.prepared_history(_series_sales(spark, source_dir)))
 
 
 def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,13 +338,13 @@ def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.backtest_models(_model_input(spark, source_dir)).select(
+    return models.backtest_models(_series_sales(spark, source_dir)).select(
         *models.BACKTEST_COLUMNS)
 
 
 def series_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtest errors per department and store, against the repeated last week."""
-    return models.forecast_accuracy(models.backtest_models(_model_input(spark, source_dir)),
+    return models.forecast_accuracy(models.backtest_models(_series_sales(spark, source_dir)),
                                     read_table(spark, source_dir, "sales_wide"))
 
 
@@ -351,7 +356,7 @@ def hierarchy_forecast_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.hierarchy_forecast_score(
         staging.sales_cells(raw.sales_wide), facts.keyed_calendar(calendar),
         staging.stage_sell_prices(raw.sell_prices),
-        models.forecast_window(facts.dated_sales(raw.sales_wide, calendar), held_out_from))
+        models.forecast_window(facts.series_sales(raw.sales_wide, calendar), held_out_from))
 
 
 def reconciled_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,7 +381,7 @@ def fit_and_store_models(spark: SparkSession, training: DataFrame, path: str) ->
 
 def train_forecast_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit one model per series, store the model table and return its summary."""
-    stored = fit_and_store_models(spark, _model_input(spark, source_dir),
+    stored = fit_and_store_models(spark, _series_sales(spark, source_dir),
                                   model_dir(spark, source_dir))
     return stored.select(*models.MODEL_COLUMNS)
 
@@ -386,7 +391,7 @@ def stored_models(spark: SparkSession, source_dir: str) -> DataFrame:
     path = model_dir(spark, source_dir)
     table = storage.try_read_parquet(spark, path, models.MODEL_SCHEMA)
     if table is None:
-        table = fit_and_store_models(spark, _model_input(spark, source_dir), path)
+        table = fit_and_store_models(spark, _series_sales(spark, source_dir), path)
     return table
 
 

@@ -394,6 +394,33 @@ SEASONALITY_SCHEMA = T.StructType([
 ])
 
 
+FREQUENCY_SCHEMA = T.StructType([
+    T.StructField("item_id", T.StringType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("frequency", T.StringType()),
+    T.StructField("n_dates", T.LongType()),
+])
+
+
+def regular_history(training: DataFrame) -> DataFrame:
+    """Every series on its regular grid, as :func:`prepare.regularize_series` defines it."""
+    def regularize(days: np.ndarray, sales: np.ndarray) -> dict:
+        grid, value, imputed, _ = kernel.regularize(days, sales)
+        return {"calendar_date": _EPOCH_DAY + grid, "value": value, "imputed": imputed}
+
+    return _each_series(training, regularize, T.StructType(PREPARED_SCHEMA.fields[:5]))
+
+
+def series_frequency(training: DataFrame) -> DataFrame:
+    """Spacing and number of dates per series, as :func:`prepare.infer_frequency` defines
+    them."""
+    def infer(days: np.ndarray, sales: np.ndarray) -> dict:
+        dates = np.unique(days)
+        return _one_row({"frequency": kernel.frequency_of(dates), "n_dates": len(dates)})
+
+    return _each_series(training, infer, FREQUENCY_SCHEMA)
+
+
 def prepared_history(training: DataFrame, *columns: str) -> DataFrame:
     """Every series on its regular grid with the preparation columns named (by default
     all), per row.
@@ -501,17 +528,20 @@ def seasonal_naive_forecast(regular: DataFrame, horizon: int = HORIZON,
     ``L`` is the last date; imputed days count as observed, and a source day
     before the series' first date gives null.
     """
-    last = regular.groupBy(*KEYS).agg(F.max("calendar_date").alias("last_date"))
-    steps = last.select(*KEYS, "last_date", F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-                        .alias("horizon"))
-    steps = steps.select(*KEYS, F.col("horizon").cast("long").alias("horizon"),
-                         F.date_add("last_date", F.col("horizon").cast("int")).alias(
-                             "forecast_date"),
-                         F.date_add("last_date", (F.lit(1 - season) + (F.col("horizon") - 1)
-                                                  % season).cast("int")).alias("src"))
-    src = regular.select(*KEYS, F.col("calendar_date").alias("src"), "value")
-    return steps.join(src, [*KEYS, "src"], "left").select(
-        *KEYS, "horizon", "forecast_date", F.col("value").alias("forecast_value"))
+    # The latest date of each phase is the last season: few rows per series are shuffled.
+    phases = regular.groupBy(
+        *KEYS, F.pmod(F.unix_date("calendar_date"), F.lit(season)).alias("phase")).agg(
+        F.max("calendar_date").alias("date"), F.max_by("value", "calendar_date").alias("value"))
+    last = phases.groupBy(*KEYS).agg(
+        F.max("date").alias("last_date"),
+        F.map_from_entries(F.collect_list(F.struct("date", "value"))).alias("known"))
+    steps = last.select(*KEYS, "last_date", "known", F.explode(
+        F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    source = F.date_add("last_date", (F.lit(1 - season) + (F.col("horizon") - 1) % season)
+                        .cast("int"))
+    return steps.select(*KEYS, F.col("horizon").cast("long").alias("horizon"),
+                        F.date_add("last_date", F.col("horizon")).alias("forecast_date"),
+                        F.try_element_at("known", source).alias("forecast_value"))
 
 
 def series_attributes(sales_wide: DataFrame, *columns: str) -> DataFrame:

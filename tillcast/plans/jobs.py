@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import (approx, drift, facts, prices, quality, reports, series, staging,
                                 stock, summaries, weather)
 from tillcast.functions.columns import HISTORY_DAYS, history_end
-from tillcast.operators.forecast import drivers, models, prepare, reconcile, scores
+from tillcast.operators.forecast import drivers, models, reconcile, scores
 from tillcast.plans import dashboard, layers, refresh
 from tillcast.session import storage_path
 from tillcast.sources import storage
@@ -61,11 +61,6 @@ def _training(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.training_frame(_features(spark, source_dir))
 
 
-def _model_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = raw_inputs(spark, source_dir)
-    return facts.dated_sales(raw.sales_wide, staging.stage_calendar(raw.calendar_days))
-
-
 def _series_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = raw_inputs(spark, source_dir)
     return facts.series_sales(raw.sales_wide, staging.stage_calendar(raw.calendar_days))
@@ -304,11 +299,11 @@ def validate_sell_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 # Forecast preparation ----------------------------------------------------
 
 def _regular(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.regularize_series(_model_input(spark, source_dir))
+    return models.regular_history(_series_sales(spark, source_dir))
 
 
 def infer_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prepare.infer_frequency(_model_input(spark, source_dir))
+    return models.series_frequency(_series_sales(spark, source_dir))
 
 
 def regularize_series(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 
-from tillcast.operators import facts, prices, staging
+from tillcast.operators import facts, prices, reports, staging
 from tillcast.streaming import weather_feed
 
 
@@ -31,3 +31,15 @@ def test_feed_files_may_lie_in_a_folder(spark, tmp_path):
         file_pattern="weather_raw*")
     assert [(r.state_id, str(r.weather_date), r.temperature_max, r.precipitation_sum,
              r.emitted_at) for r in got.collect()] == [("CA", "2020-01-01", 3.5, 0.0, 5)]
+
+
+def test_hierarchy_of_packed_rows_equals_that_of_single_days(spark):
+    cells = spark.createDataFrame(
+        [("CA", "CA_1", "P", "P_1", "x", [1.0, None, 0.0]), (None, "CA_1", "P", "P_1", "x", [2.0, None, 3.0]),
+         ("CA", "CA_2", "Q", "Q_1", "y", [None, None, 5.5]), ("CA", "CA_1", "P", "P_1", "x", [1.0, None, 0.0])],
+        "state_id string, store_id string, cat_id string, dept_id string, item_id string, "
+        "cells array<double>").repartition(3)
+    packed = reports.hierarchy_daily_totals(cells)
+    days = reports.hierarchy_daily_totals(staging.explode_cells(cells))
+    assert sorted(packed.collect()) == sorted(days.collect())
+    assert "posexplode" not in reports.hierarchy_cells(cells)._jdf.queryExecution().toString()

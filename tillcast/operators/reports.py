@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import SALES_EPOCH, SNAP_STATES, date_of_day
@@ -163,13 +164,63 @@ def hierarchy_sums(rows: DataFrame, by: str, values: list[str]) -> DataFrame:
     return totals(filled, items).unionByName(totals(groups, others))
 
 
-def hierarchy_daily_totals(long_sales: DataFrame, epoch: str = SALES_EPOCH) -> DataFrame:
+def _level_cells(rows_at_once: int = 4000):
+    """Add up the day cells of the rows that share a key, per level; null where none has a
+    value."""
+    def run(batches):
+        import pyarrow as pa
+
+        for whole in batches:
+            for first in range(0, whole.num_rows, rows_at_once):
+                batch = whole.slice(first, rows_at_once)
+                cells = batch.column("cells").flatten().to_numpy(zero_copy_only=False).reshape(
+                    batch.num_rows, -1)
+                missing = np.isnan(cells)
+                filled = np.where(missing, 0.0, cells)
+                for level, _ in HIERARCHY_LEVELS:
+                    coded = batch.column(level).dictionary_encode()
+                    codes = coded.indices.to_numpy()
+                    order = np.argsort(codes, kind="stable")
+                    starts = np.searchsorted(codes[order], np.arange(len(coded.dictionary)))
+                    sums = np.add.reduceat(filled[order], starts)
+                    sums[np.logical_and.reduceat(missing[order], starts)] = np.nan
+                    offsets = np.arange(len(sums) + 1, dtype=np.int32) * cells.shape[1]
+                    yield pa.RecordBatch.from_pydict({
+                        "level": pa.array([level] * len(sums)), "key": coded.dictionary,
+                        "cells": pa.ListArray.from_arrays(
+                            pa.array(offsets), pa.array(sums.ravel(), from_pandas=True))})
+    return run
+
+
+def hierarchy_cells(cells: DataFrame) -> DataFrame:
+    """``level, key, cells``: packed sales rows added up at all levels of the hierarchy.
+
+    Rows are added up where they are read, so that only packed sums are shuffled.
+    """
+    keys = [(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in columns]) if columns
+             else F.lit("all")).alias(level) for level, columns in HIERARCHY_LEVELS]
+    parts = cells.select(*keys, "cells").mapInArrow(
+        _level_cells(), "level string, key string, cells array<double>")
+
+    def add(total: Column, part: Column) -> Column:
+        return F.zip_with(total, part, lambda a, b: F.coalesce(a + b, a, b))
+
+    sums = parts.groupBy("level", "key").agg(F.collect_list("cells").alias("parts"))
+    return sums.select("level", "key", F.aggregate(
+        F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0)), add).alias("cells"))
+
+
+def hierarchy_daily_totals(sales: DataFrame, epoch: str = SALES_EPOCH) -> DataFrame:
     """Daily units at all twelve levels of the product-store hierarchy.
 
-    ``long_sales`` has the id columns, ``day_num`` and ``sales`` (one row per
-    series, day and value).
+    ``sales`` has the id columns and either packed ``cells`` or ``day_num`` and ``sales``
+    (one row per series, day and value).
     """
-    rows = long_sales.select(*_HIERARCHY_COLUMNS,
+    if "cells" in sales.columns:
+        return explode_cells(hierarchy_cells(sales)).select(
+            "level", "key", date_of_day(F.col("day_num"), epoch).alias("calendar_date"),
+            F.col("sales").alias("units"))
+    rows = sales.select(*_HIERARCHY_COLUMNS,
                              date_of_day(F.col("day_num"), epoch).alias("calendar_date"),
                              F.col("sales").alias("units"))
     return hierarchy_sums(rows, "calendar_date", ["units"])

@@ -141,7 +141,8 @@ def feature_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hierarchy_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hierarchy_daily_totals(_long_sales(spark, source_dir))
+    return reports.hierarchy_daily_totals(
+        staging.sales_cells(read_table(spark, source_dir, "sales_wide")))
 
 
 def weekly_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,6 +85,15 @@ def test_ranges_from_daily_summaries(spark):
     assert days == {("CA", 2.0, 2.0), (None, 0.0, 0.0)}
 
 
+def test_ranges_that_begin_without_sales(spark):
+    rows = [("CA", dt.date(2012, m, 1), "a", "1", units) for m, units in ((1, 0.0), (2, 3.0), (3, 0.0))]
+    fact = spark.createDataFrame(rows, "state_id string, calendar_date date, item_id string, "
+                                       "store_id string, sales double")
+    got = {(r.first_month.month, r.last_month.month): r.active_series
+           for r in summaries.month_range_kpis(summaries.daily_summaries(fact)).collect()}
+    assert got == {(1, 1): 0.0, (1, 2): 1.0, (1, 3): 1.0, (2, 2): 1.0, (2, 3): 1.0, (3, 3): 0.0}
+
+
 def test_estimates_stay_close(spark):
     fact = spark.range(30_000).selectExpr(
         "'CA' AS state_id", "date_add(DATE '2012-01-01', CAST(id % 90 AS INT)) AS calendar_date",

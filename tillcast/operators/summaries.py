@@ -50,6 +50,8 @@ def month_range_kpis(summaries: DataFrame) -> DataFrame:
     months = summaries.groupBy("state_id", F.trunc("calendar_date", "month").alias("last_month")).agg(
         F.sum("units").alias("units"), F.hll_union_agg("series").alias("series"),
         F.count("series").alias("n"))
+    # The union of no sketches has a size of its own, which merges with no other.
+    months = months.withColumn("series", F.when(F.col("n") > 0, F.col("series")))
     starts = months.select(F.col("state_id").alias("state"), F.col("last_month").alias("first_month"))
     pairs = months.join(starts, F.col("state_id").eqNullSafe(F.col("state"))
                         & (F.col("first_month") <= F.col("last_month")))

@@ -94,3 +94,12 @@ def test_reconciled_levels_add_up_and_ignore_their_own_window(spark):
     changed = forecasts({k: v[:-28] + [500] * 28 for k, v in sales.items() if k[0] != "e"})
     assert all(changed[k].upper_bound == pytest.approx(r.upper_bound)
                for k, r in got.items() if r.split == "holdout")
+
+
+def test_window_forecasts_hold_a_row_per_week(spark):
+    rows = reconcile.window_forecasts(series(spark, {("a", "CA_1"): [2] * 900}), 900)
+    windows = 2 * (reconcile.PAST_WINDOWS + 1)
+    assert rows.count() == windows * reconcile.HORIZON // 7
+    got = rows.where("split = 'holdout' AND back = 0 AND week = 3").first()
+    assert (got.day, got.actual_6, got.year_actual) == (894, 2.0, 14.0)
+    assert got.base_6 == pytest.approx(2.0)

@@ -1,8 +1,10 @@
 """Plans and inputs that matter once tables are large."""
 
 import os
+import re
 
 from tillcast.operators import facts, prices, reports, staging
+from tillcast.operators.forecast import scores
 from tillcast.streaming import weather_feed
 
 
@@ -43,3 +45,18 @@ def test_hierarchy_of_packed_rows_equals_that_of_single_days(spark):
     days = reports.hierarchy_daily_totals(staging.explode_cells(cells))
     assert sorted(packed.collect()) == sorted(days.collect())
     assert "posexplode" not in reports.hierarchy_cells(cells)._jdf.queryExecution().toString()
+
+
+def test_forecast_scores_never_shuffle_single_days(spark):
+    cells = spark.createDataFrame(
+        [("x_CA_1", "x", "P_1", "P", "CA_1", "CA", [1.0, 2.0] * 35)],
+        "id string, item_id string, dept_id string, cat_id string, store_id string, state_id string, "
+        "cells array<double>")
+    score = scores.hierarchy_forecast_score(
+        cells, spark.createDataFrame([(40, 6)], "day_num int, wm_yr_wk long"),
+        spark.createDataFrame([("CA_1", "x", 6, 2.0)],
+                              "store_id string, item_id string, wm_yr_wk long, sell_price double"),
+        spark.sql("SELECT 'x' AS item_id, 'CA_1' AS store_id, DATE '2020-03-01' AS calendar_date, "
+                  "1.0D AS forecast_value"), n_days=70, epoch="2020-01-01")
+    shuffles = re.findall(r"hashpartitioning\((.*)", score._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not [keys for keys in shuffles if re.search(r"\bday#", keys)]

@@ -3,7 +3,7 @@
 import os
 import re
 
-from tillcast.operators import facts, prices, reports, staging
+from tillcast.operators import facts, prices, quality, reports, staging
 from tillcast.operators.forecast import scores
 from tillcast.streaming import weather_feed
 
@@ -60,3 +60,16 @@ def test_forecast_scores_never_shuffle_single_days(spark):
                   "1.0D AS forecast_value"), n_days=70, epoch="2020-01-01")
     shuffles = re.findall(r"hashpartitioning\((.*)", score._jdf.queryExecution().executedPlan().toString())
     assert shuffles and not [keys for keys in shuffles if re.search(r"\bday#", keys)]
+
+
+def test_prices_are_checked_once_for_both_parts(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("CA_1", "x", 6, 2.0), ("CA_1", "x", 7, None), ("CA_1", "x", 8, 1.0), ("CA_1", "x", 8, 1.0)],
+        "store_id string, item_id string, wm_yr_wk long, sell_price double")
+    tables = (rows, spark.createDataFrame([(6,), (7,), (8,)], "wm_yr_wk long"),
+              spark.createDataFrame([("x", "CA_1")], "item_id string, store_id string"))
+    stored = quality.validate_sell_prices(*tables, str(tmp_path / "tagged"))
+    for part, direct in zip(stored, quality.validate_sell_prices(*tables)):
+        assert sorted(map(str, part.collect())) == sorted(map(str, direct.collect()))
+        assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
+    assert [part.count() for part in stored] == [1, 3]

@@ -73,3 +73,16 @@ def test_prices_are_checked_once_for_both_parts(spark, tmp_path):
         assert sorted(map(str, part.collect())) == sorted(map(str, direct.collect()))
         assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
     assert [part.count() for part in stored] == [1, 3]
+
+
+def test_weekly_units_shuffle_packed_sales_once(spark):
+    cells = spark.createDataFrame(
+        [("x_CA_1", "x", "CA_1", "P_1", [1.0, 2.0])] * 2 + [("y_CA_1", "y", "CA_1", "P_1", [5.0, None])],
+        "id string, item_id string, store_id string, dept_id string, cells array<double>")
+    weekly = reports.weekly_units_and_prices(
+        facts.by_series(cells), spark.createDataFrame([(1, 6), (2, 6)], "day_num int, wm_yr_wk long"),
+        spark.createDataFrame([("CA_1", "x", 6, 2.0)],
+                              "store_id string, item_id string, wm_yr_wk long, sell_price double"))
+    assert {(r.item_id, r.units, r.min_price) for r in weekly.collect()} == {("x", 3.0, 2.0), ("y", 5.0, None)}
+    plan = weekly._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(item_id" in plan and "hashpartitioning(id" not in plan

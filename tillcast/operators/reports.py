@@ -241,7 +241,9 @@ def weekly_units_and_prices(cells: DataFrame, calendar: DataFrame, prices: DataF
     ``cells`` are packed series rows (copies of an id are dropped), ``calendar`` has
     ``day_num`` and ``wm_yr_wk``.  Repeated price or weather rows do not repeat units.
     """
-    once = explode_cells(cells.dropDuplicates(["id"]), ["item_id", "store_id", "dept_id"])
+    # Copies share their series: rows dealt out by series are not shuffled again.
+    once = explode_cells(cells.dropDuplicates(["item_id", "store_id", "id"]),
+                         ["item_id", "store_id", "dept_id"])
     units = (once.join(calendar.select("day_num", "wm_yr_wk"), "day_num")
              .where(F.col("wm_yr_wk").isNotNull()).groupBy("item_id", "store_id", "wm_yr_wk")
              .agg(F.min("dept_id").alias("dept_id"), F.sum("sales").alias("units")))

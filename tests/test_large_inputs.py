@@ -86,3 +86,13 @@ def test_weekly_units_shuffle_packed_sales_once(spark):
     assert {(r.item_id, r.units, r.min_price) for r in weekly.collect()} == {("x", 3.0, 2.0), ("y", 5.0, None)}
     plan = weekly._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item_id" in plan and "hashpartitioning(id" not in plan
+
+
+def test_day_cells_are_packed_once(spark):
+    wide = spark.createDataFrame(
+        [("a", "i", "d", "c", "s", "CA", 1, None), ("b", "j", "d", "c", "s", "CA", None, None)],
+        "id string, item_id string, dept_id string, cat_id string, store_id string, "
+        "state_id string, d_1 long, d_2 long")
+    long = staging.unpivot_sales(wide, 2)
+    assert long._jdf.queryExecution().optimizedPlan().toString().count("array(cast(d_1") == 1
+    assert [(r.id, r.day, r.sales) for r in long.collect()] == [("a", "d_1", 1.0)]

@@ -102,10 +102,12 @@ def explode_cells(cells: DataFrame, keep: list[str] | None = None,
 
     The first cell is day 1, or ``first_day`` where ``cells`` holds a part of the history.
     """
+    # The outer form: for the plain one Spark would build each array once more, before it,
+    # to leave out empty ones.
     first_day = F.lit(1) if first_day is None else first_day
     keep = keep if keep is not None else [c for c in cells.columns if c != "cells"]
     return (cells.select(*keep, first_day.alias("_first"),
-                         F.posexplode("cells").alias("pos", "sales"))
+                         F.posexplode_outer("cells").alias("pos", "sales"))
             .where(F.col("sales").isNotNull())
             .select(*keep, (F.col("pos") + F.col("_first")).alias("day_num"), "sales"))
 

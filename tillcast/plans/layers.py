@@ -57,7 +57,7 @@ FROM {sell_prices}
 _STG_SALES = """
 SELECT id, item_id, dept_id, cat_id, store_id, state_id, concat('d_', pos + 1) AS day, sales
 FROM (SELECT id, item_id, dept_id, cat_id, store_id, state_id,
-             posexplode(array({day_cells})) AS (pos, sales) FROM {sales_wide})
+             posexplode_outer(array({day_cells})) AS (pos, sales) FROM {sales_wide})
 WHERE sales IS NOT NULL
 """
 
@@ -86,7 +86,7 @@ series AS (
          id, item_id, dept_id, cat_id, store_id, state_id, array({day_cells}) AS cells
   FROM {sales_wide}),
 days AS (
-  SELECT s.* EXCEPT (cells), p.by_week, posexplode(s.cells) AS (pos, sales)
+  SELECT s.* EXCEPT (cells), p.by_week, posexplode_outer(s.cells) AS (pos, sales)
   FROM series s LEFT JOIN prices p ON p.item_id = s.item_id AND p.store_id = s.store_id),
 priced AS (
   SELECT d.* EXCEPT (by_week), c.* EXCEPT (day_id),

@@ -96,3 +96,11 @@ def test_day_cells_are_packed_once(spark):
     long = staging.unpivot_sales(wide, 2)
     assert long._jdf.queryExecution().optimizedPlan().toString().count("array(cast(d_1") == 1
     assert [(r.id, r.day, r.sales) for r in long.collect()] == [("a", "d_1", 1.0)]
+
+
+def test_more_series_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "SERIES_PER_TASK", 5)
+    cells = spark.range(100).selectExpr("concat('i', id) AS item_id", "'s' AS store_id",
+                                        "array(1D) AS cells")
+    assert facts.by_series(cells).rdd.getNumPartitions() == 20
+    assert facts.by_series(cells.limit(10)).rdd.getNumPartitions() == 8

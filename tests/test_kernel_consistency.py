@@ -65,3 +65,12 @@ def test_decomposition_and_seasonality_jobs_match_dataframe_steps(spark, small_d
         assert (g.f_ratio is None) == (r.f_ratio is None)
         if r.f_ratio is not None:
             assert g.f_ratio == pytest.approx(r.f_ratio, rel=1e-6)
+
+
+def test_cleaning_alone_equals_the_first_steps_of_preparation():
+    days = np.delete(np.arange(15000, 15400), [5, 77])
+    sales = np.arange(len(days)) % 7 + np.where(days == 15200, 90.0, 0.0)
+    alone, whole = kernel.cleaned_series(days, sales), kernel.prepare_series(days, sales)
+    assert alone["spike"].any() and alone["imputed"].sum() == 2
+    for name, values in alone.items():
+        np.testing.assert_array_equal(values, getattr(whole, name))

@@ -189,6 +189,13 @@ def seasonal_component(r: np.ndarray, period: int) -> np.ndarray:
     return np.where(np.isnan(comp), 0.0, comp)
 
 
+def cleaned_series(days: np.ndarray, sales: np.ndarray) -> dict[str, np.ndarray]:
+    """The first steps of :func:`prepare_series` alone: regular grid and spike cleaning."""
+    grid, value, imputed, _ = regularize(days, sales)
+    cleaned, spike = clean_spikes(value)
+    return {"days": grid, "value": value, "imputed": imputed, "cleaned": cleaned, "spike": spike}
+
+
 def prepare_series(days: np.ndarray, sales: np.ndarray) -> PreparedSeries:
     """Regular grid, spike cleaning, level shifts, seasonality and seasonal parts."""
     grid, value, imputed, obs_days = regularize(days, sales)

@@ -426,12 +426,20 @@ def prepared_history(training: DataFrame, *columns: str) -> DataFrame:
     all), per row.
 
     One shuffle of the model input by series and one pass over each; the
-    definitions are those of the DataFrame steps in :mod:`prepare`.
+    definitions are those of the DataFrame steps in :mod:`prepare`.  Steps after the
+    spike cleaning run only if one of their columns is named.
     """
     schema = T.StructType([f for f in PREPARED_SCHEMA
                            if not columns or f.name in (*KEYS, *columns)])
 
+    cleaned_only = {"calendar_date", "value", "imputed", "cleaned", "spike"}.issuperset(
+        schema.names[2:])
+
     def prepare(days: np.ndarray, sales: np.ndarray) -> dict:
+        if cleaned_only:
+            found = kernel.cleaned_series(days, sales)
+            return {name: _EPOCH_DAY + found["days"] if name == "calendar_date" else found[name]
+                    for name in schema.names[2:]}
         p = kernel.prepare_series(days, sales)
         return {name: _EPOCH_DAY + p.days if name == "calendar_date" else
                 p.trend() if name == "trend" else getattr(p, name) for name in schema.names[2:]}
